@@ -25,6 +25,7 @@ execution splits the skewed side.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -121,33 +122,49 @@ class ConsistentLoad:
         return self.outcome(spec).where(F.col("reason").isNull()).select(
             "file", "line_no", *spec.target_order)
 
-    def run(self, targets: str | None = None, batch_id: str = "batch", stop_after: int | None = None) -> None:
+    def _load_one(self, spec: S.TableSpec, targets: str | None, batch_id: str) -> None:
+        parsed = ingest.parse_table(self.staged(spec), spec, classified=True).parsed
+        survivors = {r.parent: self.survivors(S.BY_NAME[r.parent]) for r in spec.references}
+        checked = check_table(parsed, spec, self.existing, survivors)
+        checked.write.mode("overwrite").parquet(self._outcome_path(spec))
+        if targets is not None:
+            (self.survivors(spec).drop("file", "line_no").withColumn("batch_id", F.lit(batch_id))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(f"{targets.rstrip('/')}/{spec.name}"))
+
+    def run(self, targets: str | None = None, batch_id: str = "batch", stop_after: int | None = None,
+            parallel: bool = True) -> None:
         """Load every table not yet committed; optionally append survivors to ``targets``.
 
-        ``targets`` is a folder of Parquet tables, one per operational table,
-        partitioned by ``batch_id``: a redone table replaces only its own
-        batch's partition.  ``stop_after`` ends the run after that many tables
-        have been committed in this call, as an interrupted run would.
+        Tables of one tier depend only on earlier tiers, so they are loaded as
+        concurrent Spark jobs and committed together once all of them are
+        written.  ``targets`` is a folder of Parquet tables, one per
+        operational table, partitioned by ``batch_id``: a redone table replaces
+        only its own batch's partition.  ``stop_after`` ends the run after that
+        many tables have been written in this call, as an interrupted run
+        would; the tables of an unfinished tier stay uncommitted.
         """
         self.stage()
         done = self._done()
-        written = 0
+        budget = stop_after
         for tier in S.LOAD_TIERS:
-            for spec in tier:
-                if spec.name in done:
-                    continue
-                if stop_after is not None and written >= stop_after:
-                    return
-                parsed = ingest.parse_table(self.staged(spec), spec, classified=True).parsed
-                survivors = {r.parent: self.survivors(S.BY_NAME[r.parent]) for r in spec.references}
-                checked = check_table(parsed, spec, self.existing, survivors)
-                checked.write.mode("overwrite").parquet(self._outcome_path(spec))
-                if targets is not None:
-                    (self.survivors(spec).drop("file", "line_no").withColumn("batch_id", F.lit(batch_id))
-                     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                     .partitionBy("batch_id").parquet(f"{targets.rstrip('/')}/{spec.name}"))
-                sinks.commit(self.spark, self.log, "load", spec.name)
-                written += 1
+            todo = [s for s in tier if s.name not in done]
+            if budget is not None:
+                todo, stopped = todo[:budget], len(todo) > budget
+                budget -= len(todo)
+            else:
+                stopped = False
+            if parallel and len(todo) > 1:
+                with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+                    for future in [pool.submit(self._load_one, s, targets, batch_id) for s in todo]:
+                        future.result()
+            else:
+                for spec in todo:
+                    self._load_one(spec, targets, batch_id)
+            if stopped:
+                return
+            if todo:
+                sinks.commit(self.spark, self.log, "load", *[s.name for s in todo])
 
     def outcomes(self) -> DataFrame:
         """Every read line of the twelve tables: ``table_name, file, line_no, value, reason``."""

@@ -82,6 +82,7 @@ def committed(spark: SparkSession, log_path: str, scope: str) -> set[str]:
     return {r["item"] for r in rows.collect()}
 
 
-def commit(spark: SparkSession, log_path: str, scope: str, item: str) -> None:
-    spark.createDataFrame([(scope, item)], "scope string, item string").coalesce(1) \
+def commit(spark: SparkSession, log_path: str, scope: str, *items: str) -> None:
+    """Record ``items`` as committed, all in one append."""
+    spark.createDataFrame([(scope, item) for item in items], "scope string, item string").coalesce(1) \
         .write.mode("append").parquet(log_path)
