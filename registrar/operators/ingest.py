@@ -88,6 +88,17 @@ def classify(lines: DataFrame) -> DataFrame:
     return with_clean.withColumn("fields", FX.split_fields(F.col("clean")))
 
 
+def filter_header_blank(lines: DataFrame, header: str) -> DataFrame:
+    """Drop empty lines and lines equal to ``header`` (line 1 compared without a byte-order mark)."""
+    clean = without_bom(F.col("line_no"), F.col("value"))
+    return lines.where((clean != F.lit("")) & (clean != F.lit(header)))
+
+
+def project_to_target(rows: DataFrame, spec: S.TableSpec) -> DataFrame:
+    """Target columns in target order and type, matched by name."""
+    return rows.select(*[F.col(c.name).cast(S.SPARK_TYPES[c.kind]).alias(c.name) for c in spec.target_columns])
+
+
 @dataclass
 class ParsedTable:
     """All non-dropped lines of one table: ``reason`` is NULL for accepted rows."""
@@ -122,6 +133,12 @@ def parse_table(lines: DataFrame, spec: S.TableSpec, classified: bool = False) -
     return ParsedTable(spec, parsed)
 
 
+def parse_typed_records(lines: DataFrame, spec: S.TableSpec, on_error: str = "fail") -> tuple[DataFrame, DataFrame]:
+    """``(rows, rejects)`` of one table's lines; see :func:`load_table`."""
+    table = load_table(lines, spec, on_error)
+    return table.rows, table.rejects
+
+
 def load_table(lines: DataFrame, spec: S.TableSpec, on_error: str = "quarantine") -> ParsedTable:
     """Parse one table's lines; with ``on_error="fail"`` any rejected line raises.
 

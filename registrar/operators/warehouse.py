@@ -9,6 +9,7 @@ teacher with two roles never duplicate output rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -176,8 +177,13 @@ def build_warehouse(tables: dict[str, DataFrame], school_rows: DataFrame, capaci
     """
     spark = school_rows.sparkSession
     base = f"{out_folder.rstrip('/')}/version={version}"
-    for name, df in warehouse_tables(tables, school_rows, capacities).items():
-        df.write.mode("overwrite").parquet(f"{base}/{name}")
+    built = warehouse_tables(tables, school_rows, capacities)
+    # The fifteen writes are independent jobs; running them concurrently keeps
+    # the cluster busy while small tables finish.
+    with ThreadPoolExecutor(max_workers=len(built)) as pool:
+        writes = [pool.submit(df.write.mode("overwrite").parquet, f"{base}/{name}") for name, df in built.items()]
+        for w in writes:
+            w.result()
     sinks.commit(spark, f"{out_folder.rstrip('/')}/_commits", "warehouse", version)
     reports = []
     for w in S.WAREHOUSE:
