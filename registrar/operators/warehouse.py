@@ -170,8 +170,9 @@ def build_warehouse(tables: dict[str, DataFrame], school_rows: DataFrame, capaci
                     out_folder: str, version: str) -> DataFrame:
     """Write all fifteen tables under ``out_folder/version=<version>/`` and commit the version.
 
-    The version is recorded in ``out_folder/_commits`` only after every table
-    is written, so readers of the latest committed version never see a
+    A version folder is written once (an existing one is an error, never
+    replaced).  The version is recorded in ``out_folder/_commits`` only after
+    every table is written, so readers of the latest committed version never see a
     partly replaced warehouse.  Returns ``table_name, n_rows,
     n_null_violations`` read back from the written tables.
     """
@@ -181,7 +182,7 @@ def build_warehouse(tables: dict[str, DataFrame], school_rows: DataFrame, capaci
     # The fifteen writes are independent jobs; running them concurrently keeps
     # the cluster busy while small tables finish.
     with ThreadPoolExecutor(max_workers=len(built)) as pool:
-        writes = [pool.submit(df.write.mode("overwrite").parquet, f"{base}/{name}") for name, df in built.items()]
+        writes = [pool.submit(df.write.mode("errorifexists").parquet, f"{base}/{name}") for name, df in built.items()]
         for w in writes:
             w.result()
     sinks.commit(spark, f"{out_folder.rstrip('/')}/_commits", "warehouse", version)
