@@ -168,7 +168,7 @@ def _by_kind(specs, per_spec, otherwise: Column) -> Column:
 # File kinds whose rules are compiled together into one generated method.  All
 # twelve in one ``CASE`` exceed the JVM's 64 KB method limit and Spark falls
 # back to interpreting the plan, so the kinds are split into a few branches.
-KINDS_PER_BRANCH = 4
+KINDS_PER_BRANCH = 6
 
 
 def line_outcomes(lines: DataFrame) -> DataFrame:
