@@ -230,3 +230,30 @@ def scan_line_profile(lines: DataFrame) -> DataFrame:
         "n_rejected",
         (F.col("n_lines") - F.col("n_header") - F.col("n_empty") - F.col("n_rejected")).alias("n_accepted"),
     )
+
+
+def load_into(lines: DataFrame, spec: S.TableSpec, append, quarantine: str | None = None,
+              on_error: str = "fail") -> dict[str, int]:
+    """Load one table's lines into an existing target: parse, check, quarantine, append.
+
+    ``append`` receives the accepted rows in target order and type, for
+    example ``lambda rows: sinks.append_jdbc(rows, url, '"Employee"', props)``.
+    In fail mode nothing is written when any line is rejected; in quarantine
+    mode the rejects go to ``quarantine`` and the accepted rows are appended.
+    The parsed lines are cached for the two writes and released afterwards.
+    """
+    from registrar import sinks
+
+    table = parse_table(lines, spec)
+    table.parsed.persist()
+    try:
+        counts = {r["reason"]: r["n"] for r in table.rejects.groupBy("reason").agg(F.count("*").alias("n")).collect()}
+        if on_error == "fail" and counts:
+            raise LoadRejected(spec.name, counts)
+        if counts and quarantine is not None:
+            sinks.write_quarantine(table.rejects, quarantine)
+        rows = project_to_target(table.rows, spec)
+        append(rows)
+        return {"n_loaded": table.rows.count(), "n_rejected": sum(counts.values())}
+    finally:
+        table.parsed.unpersist()

@@ -194,3 +194,13 @@ def build_warehouse(tables: dict[str, DataFrame], school_rows: DataFrame, capaci
                        .select(F.lit(w.name).alias("table_name"), "n_rows",
                                F.col("n_null_violations").cast("long")))
     return reduce(DataFrame.unionByName, reports)
+
+
+def current_warehouse(spark, out_folder: str) -> dict[str, DataFrame]:
+    """The tables of the latest committed warehouse version (never a partial build)."""
+    versions = sinks.committed(spark, f"{out_folder.rstrip('/')}/_commits", "warehouse")
+    if not versions:
+        raise FileNotFoundError(f"no committed warehouse version under {out_folder}")
+    latest = max(versions, key=lambda v: (len(v), v))
+    base = f"{out_folder.rstrip('/')}/version={latest}"
+    return {w.name: spark.read.parquet(f"{base}/{w.name}") for w in S.WAREHOUSE}

@@ -55,3 +55,39 @@ def test_filter_header_blank(spark):
     lines = spark.createDataFrame([("f", 1, "\ufeffa,b"), ("f", 2, ""), ("f", 3, "a,b"), ("f", 4, " "), ("f", 5, "A,B")],
                                   "file string, line_no bigint, value string")
     assert [r["line_no"] for r in ingest.filter_header_blank(lines, "a,b").orderBy("line_no").collect()] == [4, 5]
+
+
+def test_load_into_parquet_fail_and_quarantine(spark, tmp_path):
+    target = str(tmp_path / "teacher")
+    spark.createDataFrame([], "user_id int, credentials string").write.parquet(target)
+    lines = spark.createDataFrame(
+        [("inbox/x/teacher.csv", 1, "user_id,credentials"), ("inbox/x/teacher.csv", 2, "5,PhD"),
+         ("inbox/x/teacher.csv", 3, "x,MSc")], "file string, line_no bigint, value string")
+    with pytest.raises(ingest.LoadRejected):
+        ingest.load_into(lines, S.TEACHER, lambda rows: sinks.append_parquet(rows, target))
+    assert spark.read.parquet(target).count() == 0
+    counts = ingest.load_into(lines, S.TEACHER, lambda rows: sinks.append_parquet(rows, target),
+                              quarantine=str(tmp_path / "q"), on_error="quarantine")
+    assert counts == {"n_loaded": 1, "n_rejected": 1}
+    assert [tuple(r) for r in spark.read.parquet(target).collect()] == [(5, "PhD")]
+    assert [r["reason"] for r in spark.read.parquet(str(tmp_path / "q")).collect()] == ["user_id"]
+
+
+def test_warehouse_version_is_visible_only_when_committed(spark, tmp_path):
+    from registrar.operators import warehouse
+    from registrar.plans.loading import batch_lines
+    from registrar.sources import Tables
+    from tests.conftest import data_folder
+    folder = data_folder("sf0.001")
+    t = Tables(spark, folder)
+    schools = ingest.parse_table(batch_lines(spark, folder), S.SCHOOL).rows
+    caps = t.rooms.select("room_id").distinct().selectExpr("room_id", "20 AS capacity")
+    out = str(tmp_path / "wh")
+    with pytest.raises(FileNotFoundError):
+        warehouse.current_warehouse(spark, out)
+    report = warehouse.build_warehouse(t.typed(), schools, caps, out, version="1")
+    assert report.count() == 15
+    current = warehouse.current_warehouse(spark, out)
+    assert current["user"].count() == t.people.count()
+    with pytest.raises(Exception):
+        warehouse.build_warehouse(t.typed(), schools, caps, out, version="1")
