@@ -7,8 +7,8 @@ table partitioned by epoch; rewriting an epoch replaces that partition, so a
 replayed micro-batch is idempotent.  The current value of a group is its row
 from the latest epoch, read with one aggregation (:func:`latest`).
 
-No watermark is set: the contracts here allow no row to be dropped for being
-late, so state is kept for every group.
+No watermark is set: counts must include every row however late it arrives,
+so state is kept for every group.
 """
 
 from __future__ import annotations

@@ -6,6 +6,7 @@ from registrar import specs as S
 from registrar.operators import consistent
 
 LONG_NAME = "D" * 51
+# Made-up raw lines for the test (names, emails and passwords are invented).
 FILES = {
     "school_table.csv": ["school_id,location,name", "1,Main,A", "1,Main,B", "2,Annex,C"],
     "department.csv": ["department_id,name,user_id", f"3,{LONG_NAME},5", "4,Math,1"],
@@ -103,6 +104,7 @@ def test_half_written_table_is_replaced(spark, tmp_path):
 
 
 def test_upsert_users(spark):
+    # made-up people rows for the test
     people = spark.createDataFrame(
         [(1, "A", "a", None, None, None, "p", 1, False), (1, "A", "a", None, None, None, "p", 1, False),
          (2, "B", "b", None, None, None, "p", 1, False), (None, "N", "n", None, None, None, "p", None, None)],

@@ -8,6 +8,7 @@ from registrar.sources import scan_csv_lines
 
 
 def test_line_numbers_across_splits(spark, tmp_path):
+    # made-up people, emails and passwords for the test
     files = {
         "a/users.csv": ["\ufeff" + S.USERS.header] + [f"{i},F{i},L{i},e{i}@x.org,M,,pw{i},1,false" for i in range(1, 400)],
         "b/users.csv": [S.USERS.header, "", "5,Zoë,Łena,z@x.org,F,bio,pw,2,TRUE", S.USERS.header],
@@ -31,6 +32,7 @@ def test_line_numbers_across_splits(spark, tmp_path):
 
 
 def test_render_then_load_is_identity(spark, tmp_path):
+    # made-up people for the test
     rows = [(1, "Ada", "Lovelace", "ada@x.org", "F", "", "pw1", 3, True),
             (2, "Zoë", "Ng ", "z@x.org", "F", "about", "pw2", 4, False)]
     text = [S.USERS.header] + [",".join(str(v).lower() if isinstance(v, bool) else str(v) for v in r) for r in rows]

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns exactly the rows DuckDB computes from it."""
+"""Every job with SQL beside it returns exactly the rows DuckDB computes from that SQL."""
 
 from __future__ import annotations
 
@@ -22,6 +22,6 @@ def job(name: str):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(p.stem for p in SQL.glob("*.sql")))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_sql(spark, name, folder):
     path = data_folder(folder)
     assert_same_rows(job(name)(spark, path), (SQL / f"{name}.sql").read_text(), path)

@@ -20,6 +20,7 @@ def derby(spark, statements):
 
 
 def test_jdbc_append_to_existing_quoted_table(spark):
+    # made-up staff rows for the test
     url, conn = derby(spark, ['CREATE TABLE "Employee" (user_id INT, phone_number VARCHAR(20), '
                               'title VARCHAR(255), role CHAR(1))'])
     lines = spark.createDataFrame(
