@@ -257,3 +257,10 @@ def load_into(lines: DataFrame, spec: S.TableSpec, append, quarantine: str | Non
         return {"n_loaded": table.rows.count(), "n_rejected": sum(counts.values())}
     finally:
         table.parsed.unpersist()
+
+
+def reject_reason_summary(lines: DataFrame) -> DataFrame:
+    """Per file kind and rejection reason: rejected lines and the files they occur in."""
+    return (quarantine_bad_lines(lines).withColumn("kind", file_kind(F.col("file")))
+            .groupBy("kind", "reason")
+            .agg(F.count("*").alias("n_lines"), F.count_distinct("file").alias("n_files")))

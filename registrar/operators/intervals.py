@@ -174,3 +174,22 @@ def invalid_time_ranges(sessions: DataFrame, bookings: DataFrame) -> DataFrame:
 
     return flagged(sessions, "sessions", F.lit(None).cast("long")).unionByName(
         flagged(bookings, "session_bookings", F.col("room_id").cast("long")))
+
+
+def unmatched_signups_per_room(signups: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Per room: sign-ups at a moment no booking of the room covers, and their share.
+
+    A sign-up without a covering booking means a student was registered in a
+    room while nothing was scheduled there, a sign of a wrong room or time.
+    """
+    s = (signups.where(F.col("room_id").isNotNull() & F.col("datetime").isNotNull())
+         .groupBy(F.col("room_id").cast("long").alias("room_id"), "datetime")
+         .agg(F.count("*").alias("_n")))
+    covered = moment_sessions(signups, bookings).select("room_id", "datetime").distinct() \
+        .withColumn("_covered", F.lit(True))
+    flagged = s.join(covered, ["room_id", "datetime"], "left")
+    out = flagged.groupBy("room_id").agg(
+        F.sum("_n").alias("n_signups"),
+        F.coalesce(F.sum(F.when(F.col("_covered").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("n_unmatched"))
+    return out.select("room_id", F.col("n_signups").cast("long"), "n_unmatched",
+                      (F.col("n_unmatched") / F.col("n_signups")).alias("unmatched_share"))

@@ -165,3 +165,9 @@ def grade_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted grade for every plausible grade row, a fifth held out from training."""
     t = Tables(spark, folder)
     return learning.grade_prediction(t.grades, t.session_ratings, t.sessions, t.people)
+
+
+def unmatched_signups_per_room(spark: SparkSession, folder: str) -> DataFrame:
+    """Per room: sign-ups at moments no booking covers, and their share of the room's sign-ups."""
+    t = Tables(spark, folder)
+    return intervals.unmatched_signups_per_room(t.room_signups, t.session_bookings)

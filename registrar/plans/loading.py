@@ -90,3 +90,8 @@ def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
 def scan_line_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per raw file: header, empty, blank, data, rejected and accepted line counts."""
     return ingest.scan_line_profile(batch_lines(spark, folder))
+
+
+def reject_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected raw lines per file kind and reason, with the number of files they occur in."""
+    return ingest.reject_reason_summary(batch_lines(spark, folder))
