@@ -3,44 +3,67 @@
 Spark has no interval join, and joining on ``room_id`` alone would compare
 every sign-up of a busy room with every booking of that room.  Each booking
 is instead listed under the time buckets it covers, and the join key becomes
-``(room_id, bucket)`` with the exact interval test as a filter:
-
-* short bookings (at most ``SHORT_DAYS`` days) use one-day buckets, so a
-  booking adds at most ``SHORT_DAYS + 1`` rows;
-* longer bookings use ``LONG_BUCKET_DAYS``-day buckets, so even a booking
-  spanning centuries adds a few hundred rows, and a sign-up finds it with one
-  more equi-join.
-
-Nothing is capped: every booking is found by exactly one of the two joins.
+``(room_id, bucket)`` with the exact interval test as a filter.  Bucket width
+follows the booking's length, in three levels:
+
+* up to two days: hour buckets (at most 50 rows per booking), so a bucket
+  holds only the bookings active in that hour, however busy the room;
+* up to a month: day buckets (at most 33 rows);
+* longer: 365-day buckets, so even a booking spanning centuries adds a few
+  hundred rows.
+
+Every booking has exactly one level and a sign-up finds it in one bucket of
+that level.  Nothing is capped.  Buckets are computed from calendar fields,
+so they do not depend on the session time zone.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SHORT_DAYS = 7
-LONG_BUCKET_DAYS = 365
+HOUR, DAY, SPAN = 0, 1, 2
+LEVELS = (HOUR, DAY, SPAN)
+MAX_HOUR_BUCKETS = 48
+MAX_DAY_BUCKETS = 32
+SPAN_DAYS = 365
 
 
 def _day(ts: Column) -> Column:
     return F.unix_date(F.to_date(ts))
 
 
-def _bucketed_bookings(bookings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Bookings with a usable interval, exploded into (short, long) bucket rows."""
+def bucket(ts: Column, level: int) -> Column:
+    """The bucket of an instant at a level (hour, day or 365-day), as a long."""
+    day = _day(ts).cast("long")
+    if level == HOUR:
+        return day * 24 + F.hour(ts)
+    if level == DAY:
+        return day
+    return F.floor(day / SPAN_DAYS).cast("long")
+
+
+def booking_level(start: Column, end: Column) -> Column:
+    return (F.when(bucket(end, HOUR) - bucket(start, HOUR) <= MAX_HOUR_BUCKETS, F.lit(HOUR))
+            .when(bucket(end, DAY) - bucket(start, DAY) <= MAX_DAY_BUCKETS, F.lit(DAY))
+            .otherwise(F.lit(SPAN)))
+
+
+def usable_bookings(bookings: DataFrame) -> DataFrame:
+    """Bookings with a room and a forward interval, with ``level``."""
     b = bookings.where(F.col("room_id").isNotNull() & F.col("end_time").isNotNull()
                        & F.col("start_time").isNotNull() & (F.col("end_time") > F.col("start_time")))
-    b = b.select(F.col("session_id").cast("long").alias("session_id"),
-                 F.col("room_id").cast("long").alias("room_id"),
-                 "start_time", "end_time",
-                 _day(F.col("start_time")).alias("_d0"), _day(F.col("end_time")).alias("_d1"))
-    short = b.where(F.col("_d1") - F.col("_d0") <= SHORT_DAYS)
-    long_ = b.where(F.col("_d1") - F.col("_d0") > SHORT_DAYS)
-    short = short.select("*", F.explode(F.sequence("_d0", "_d1")).alias("bucket"))
-    long_ = long_.select("*", F.explode(F.sequence(
-        F.floor(F.col("_d0") / LONG_BUCKET_DAYS), F.floor(F.col("_d1") / LONG_BUCKET_DAYS))).alias("bucket"))
-    return short, long_
+    return b.select(F.col("session_id").cast("long").alias("session_id"),
+                    F.col("room_id").cast("long").alias("room_id"), "start_time", "end_time",
+                    booking_level(F.col("start_time"), F.col("end_time")).alias("level"))
+
+
+def listed_at(bookings: DataFrame, level: int) -> DataFrame:
+    """Bookings exploded into every bucket of ``level`` they cover (column ``bucket``)."""
+    return bookings.select("*", F.explode(F.sequence(
+        bucket(F.col("start_time"), level), bucket(F.col("end_time"), level))).alias("bucket"))
 
 
 def moment_sessions(signups: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -51,20 +74,17 @@ def moment_sessions(signups: DataFrame, bookings: DataFrame) -> DataFrame:
     matched once whatever its number of sign-ups.
     """
     moments = (signups.where(F.col("room_id").isNotNull() & F.col("datetime").isNotNull())
-               .select(F.col("room_id").cast("long").alias("room_id"), "datetime").distinct()
-               .withColumn("_d", _day(F.col("datetime"))))
-    short, long_ = _bucketed_bookings(bookings)
+               .select(F.col("room_id").cast("long").alias("room_id"), "datetime").distinct())
+    usable = usable_bookings(bookings)
     cover = (F.col("start_time") <= F.col("datetime")) & (F.col("datetime") < F.col("end_time"))
-    keep = ["room_id", "datetime", "session_id"]
-    by_day = (moments.withColumnRenamed("_d", "bucket")
-              .join(short.select("room_id", "bucket", "session_id", "start_time", "end_time"),
-                    ["room_id", "bucket"])
-              .where(cover).select(*keep))
-    by_span = (moments.withColumn("bucket", F.floor(F.col("_d") / LONG_BUCKET_DAYS)).drop("_d")
-               .join(long_.select("room_id", "bucket", "session_id", "start_time", "end_time"),
-                     ["room_id", "bucket"])
-               .where(cover).select(*keep))
-    return by_day.unionByName(by_span)
+    parts = []
+    for level in LEVELS:
+        listed = listed_at(usable.where(F.col("level") == level), level).select(
+            "room_id", "bucket", "session_id", "start_time", "end_time")
+        parts.append(moments.withColumn("bucket", bucket(F.col("datetime"), level))
+                     .join(listed, ["room_id", "bucket"]).where(cover)
+                     .select("room_id", "datetime", "session_id"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def signup_session_match(signups: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -110,57 +130,36 @@ def _overlap(a: str, b: str) -> Column:
         F.col(f"{b}.start_time") < F.col(f"{a}.end_time"))
 
 
-def _pair_columns(a: str, b: str) -> list[Column]:
-    return [F.col(f"{a}.room_id").alias("room_id"),
-            F.col(f"{a}.session_id").alias("session_id_a"), F.col(f"{a}.start_time").alias("start_a"),
-            F.col(f"{a}.end_time").alias("end_a"),
-            F.col(f"{b}.session_id").alias("session_id_b"), F.col(f"{b}.start_time").alias("start_b"),
-            F.col(f"{b}.end_time").alias("end_b")]
-
-
 def booking_overlaps(bookings: DataFrame) -> DataFrame:
     """Unordered pairs of distinct bookings of one room whose intervals overlap.
 
-    A pair is reported in the bucket holding the later of the two starts, an
-    instant both bookings cover, so it is found exactly once.  Two short
-    bookings meet in day buckets; a pair with a long booking meets in the
-    coarse buckets, where every booking is also listed.
+    A pair is looked for at the coarser level of its two bookings: each
+    booking of that level meets every booking of the same or a finer level
+    listed in the same buckets.  It is kept only in the bucket holding the
+    later of the two starts, an instant both bookings cover, so each pair is
+    found exactly once.
     """
-    distinct = bookings.select("session_id", "room_id", "start_time", "end_time").distinct()
-    short, long_ = _bucketed_bookings(distinct)
-    cols = ["session_id", "room_id", "start_time", "end_time", "bucket"]
-
-    a, b = short.select(*cols).alias("a"), short.select(*cols).alias("b")
-    later_day = _day(F.greatest(F.col("a.start_time"), F.col("b.start_time")))
-    short_pairs = (a.join(b, ["room_id", "bucket"])
-                   .where(_before("a", "b") & _overlap("a", "b") & (F.col("bucket") == later_day))
-                   .select(*_pair_columns("a", "b")))
-
-    everyone = distinct.where(F.col("room_id").isNotNull() & F.col("start_time").isNotNull()
-                              & F.col("end_time").isNotNull() & (F.col("end_time") > F.col("start_time")))
-    everyone = everyone.select(
-        F.col("session_id").cast("long").alias("session_id"), F.col("room_id").cast("long").alias("room_id"),
-        "start_time", "end_time",
-        (_day(F.col("end_time")) - _day(F.col("start_time")) > SHORT_DAYS).alias("is_long"),
-        F.explode(F.sequence(F.floor(_day(F.col("start_time")) / LONG_BUCKET_DAYS),
-                             F.floor(_day(F.col("end_time")) / LONG_BUCKET_DAYS))).alias("bucket"))
-    x = long_.select(*cols).alias("x")
-    y = everyone.alias("y")
-    later_span = F.floor(_day(F.greatest(F.col("x.start_time"), F.col("y.start_time"))) / LONG_BUCKET_DAYS)
-    candidates = (x.join(y, ["room_id", "bucket"])
-                  .where(_overlap("x", "y") & (F.col("bucket") == later_span)
-                         & (~F.col("y.is_long") | _before("x", "y"))))
-    x_first = _before("x", "y")
-    long_pairs = candidates.select(
-        F.col("room_id"),
-        F.when(x_first, F.col("x.session_id")).otherwise(F.col("y.session_id")).alias("session_id_a"),
-        F.when(x_first, F.col("x.start_time")).otherwise(F.col("y.start_time")).alias("start_a"),
-        F.when(x_first, F.col("x.end_time")).otherwise(F.col("y.end_time")).alias("end_a"),
-        F.when(x_first, F.col("y.session_id")).otherwise(F.col("x.session_id")).alias("session_id_b"),
-        F.when(x_first, F.col("y.start_time")).otherwise(F.col("x.start_time")).alias("start_b"),
-        F.when(x_first, F.col("y.end_time")).otherwise(F.col("x.end_time")).alias("end_b"),
-    )
-    return short_pairs.unionByName(long_pairs)
+    distinct = usable_bookings(bookings.select("session_id", "room_id", "start_time", "end_time").distinct())
+    parts = []
+    for level in LEVELS:
+        x = listed_at(distinct.where(F.col("level") == level), level).alias("x")
+        y = listed_at(distinct.where(F.col("level") <= level), level).alias("y")
+        later = bucket(F.greatest(F.col("x.start_time"), F.col("y.start_time")), level)
+        found = (x.join(y, ["room_id", "bucket"])
+                 .where(_overlap("x", "y") & (F.col("bucket") == later)
+                        & ((F.col("y.level") < level) | _before("x", "y"))))
+        x_first = _before("x", "y")
+
+        def pick(first: str, second: str, col: str) -> Column:
+            return F.when(x_first, F.col(f"{first}.{col}")).otherwise(F.col(f"{second}.{col}"))
+
+        parts.append(found.select(
+            F.col("room_id"),
+            pick("x", "y", "session_id").alias("session_id_a"), pick("x", "y", "start_time").alias("start_a"),
+            pick("x", "y", "end_time").alias("end_a"),
+            pick("y", "x", "session_id").alias("session_id_b"), pick("y", "x", "start_time").alias("start_b"),
+            pick("y", "x", "end_time").alias("end_b")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def invalid_time_ranges(sessions: DataFrame, bookings: DataFrame) -> DataFrame:
