@@ -82,3 +82,25 @@ def test_recommendations_are_unseen_existing_sessions(spark):
         assert r["session_id"] in sessions
         per_user.setdefault(r["user_id"], []).append(r["rank"])
     assert per_user and all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 5 for v in per_user.values())
+
+
+def test_top_unseen_equals_walking_the_group_list(spark):
+    import random
+    from registrar.operators import learning
+    rng = random.Random(5)
+    ranked_rows = [(g, s, 1.0 / p, p) for g in range(3) for p, s in enumerate(rng.sample(range(100), 40), 1)]
+    members_rows = [(u, u % 3) for u in range(60)]
+    seen_rows = sorted({(u, rng.randrange(100)) for u in range(60) for _ in range(rng.randrange(0, 30))})
+    ranked = spark.createDataFrame(ranked_rows, "group int, session_id long, score double, position int")
+    members = spark.createDataFrame(members_rows, "user_id long, group int")
+    seen = spark.createDataFrame(seen_rows, "user_id long, session_id long")
+    got = sorted(tuple(r) for r in learning.top_unseen(ranked, members, seen, 5).collect())
+    seen_by = {}
+    for u, s in seen_rows:
+        seen_by.setdefault(u, set()).add(s)
+    expected = []
+    for u, g in members_rows:
+        lst = sorted((p, s, sc) for gg, s, sc, p in ranked_rows if gg == g)
+        picks = [(s, sc) for p, s, sc in lst if s not in seen_by.get(u, set())][:5]
+        expected += [(u, s, sc, i) for i, (s, sc) in enumerate(picks, 1)]
+    assert got == sorted(expected)
