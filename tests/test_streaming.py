@@ -64,3 +64,30 @@ def test_daily_signup_stream_counts_late_rows(spark, tmp_path):
         n, users = expected.get((r, t.date()), (0, set()))
         expected[(r, t.date())] = (n + 1, users | {u})
     assert got == {k: (n, len(us)) for k, (n, us) in expected.items()}
+
+
+def test_line_stream_load_in_any_order_equals_batch_load(spark, tmp_path):
+    """Raw lines arriving shuffled over three micro-batches give the batch load's report."""
+    from pyspark.sql import functions as F
+
+    from registrar.operators import consistent
+    from registrar.plans.loading import batch_lines
+    from registrar.sources import Tables
+    from tests.conftest import data_folder
+
+    folder = data_folder("sf0.001")
+    lines = batch_lines(spark, folder)
+    existing = Tables(spark, folder).typed()
+    src = str(tmp_path / "src")
+    shuffled = lines.withColumn("_part", (F.xxhash64("file", "line_no") % 3 + 3) % 3)
+    for part in range(3):
+        shuffled.where(F.col("_part") == part).drop("_part").orderBy(F.desc("line_no")).coalesce(1) \
+            .write.parquet(f"{src}/part-{part}.parquet.d")
+    stream = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1).parquet(f"{src}/*.parquet.d")
+    run = str(tmp_path / "run")
+    ST.run_to_end(ST.line_stream_load(stream, existing, run, f"{run}/checkpoint"))
+    streamed = sorted(tuple(r) for r in ST.current_load_report(spark, run).collect())
+    batch = consistent.ConsistentLoad(spark, lines, existing, str(tmp_path / "batch"))
+    batch.run()
+    assert streamed == sorted(tuple(r) for r in batch.report().collect())
+    assert spark.read.parquet(f"{run}/reports").select("epoch").distinct().count() == 3
