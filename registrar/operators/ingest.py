@@ -264,3 +264,32 @@ def reject_reason_summary(lines: DataFrame) -> DataFrame:
     return (quarantine_bad_lines(lines).withColumn("kind", file_kind(F.col("file")))
             .groupBy("kind", "reason")
             .agg(F.count("*").alias("n_lines"), F.count_distinct("file").alias("n_files")))
+
+
+def accepted_keys(lines: DataFrame) -> DataFrame:
+    """``table_name, key_values`` (bigint array, key order) of every accepted line of a keyed table.
+
+    All file kinds are handled in the same few branches as
+    :func:`line_outcomes`, so the batch is scanned once per branch rather than
+    once per table.
+    """
+    c = classify(lines)
+    clean = F.col("clean")
+    keyed = [s for s in S.OPERATIONAL if s.key]
+    groups = [keyed[i:i + KINDS_PER_BRANCH] for i in range(0, len(keyed), KINDS_PER_BRANCH)]
+    branches = []
+    for group in groups:
+        part = c.where(F.col("kind").isin([s.file_name for s in group]))
+
+        def key_of(spec):
+            reason, typed = parse_columns(spec, F.col("fields"))
+            ok = reason.isNull() & ~dropped(spec, clean)
+            return F.when(ok, F.array(*[typed[k].cast("long") for k in spec.key]))
+
+        name = _by_kind(group, lambda s: F.lit(s.name), F.lit(None))
+        branches.append(part.select(name.alias("table_name"),
+                                    _by_kind(group, key_of, F.lit(None)).alias("key_values")))
+    out = branches[0]
+    for b in branches[1:]:
+        out = out.unionAll(b)
+    return out.where(F.col("key_values").isNotNull())

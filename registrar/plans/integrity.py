@@ -39,18 +39,23 @@ def exact_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Keys of parsed batch rows repeated in the batch or already in the target table."""
+    """Keys of parsed batch rows repeated in the batch or already in the target table.
+
+    Keys of all tables come from one pass over the batch and one aggregation
+    on (table, key); target keys are the union of the typed tables' keys.
+    """
     t = Tables(spark, folder)
-    lines = batch_lines(spark, folder)
-    frames = []
-    for spec in S.OPERATIONAL:
-        if not spec.key:
-            continue
-        rows = ingest.parse_table(lines, spec).rows
-        target = t[spec.typed_table] if spec.typed_table else None
-        frames.append(integrity.key_conflicts(rows, spec.key, target)
-                      .select(F.lit(spec.name).alias("table_name"), "*"))
-    return reduce(DataFrame.unionByName, frames)
+    counts = (ingest.accepted_keys(batch_lines(spark, folder))
+              .groupBy("table_name", "key_values").agg(F.count("*").alias("n_rows")))
+    targets = [t[s.typed_table].where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in s.key]))
+               .select(F.lit(s.name).alias("table_name"),
+                       F.array(*[F.col(k).cast("long") for k in s.key]).alias("key_values"))
+               for s in S.OPERATIONAL if s.key and s.typed_table]
+    present = reduce(DataFrame.unionByName, targets).distinct().withColumn("_hit", F.lit(True))
+    flagged = counts.join(present, ["table_name", "key_values"], "left")
+    in_target = F.coalesce(F.col("_hit"), F.lit(False))
+    return flagged.where((F.col("n_rows") > 1) | in_target).select(
+        "table_name", "key_values", "n_rows", in_target.alias("in_target"))
 
 
 def foreign_key_orphans(spark: SparkSession, folder: str) -> DataFrame:
