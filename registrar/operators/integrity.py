@@ -172,41 +172,59 @@ def orphans(child: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
     )
 
 
+REFERENCES = (
+    ("rooms", "school_id", "school"),
+    ("sessions", "department_id", "departments"),
+    ("session_ratings", "session_id", "sessions"),
+    ("session_ratings", "user_id", "people"),
+    ("session_bookings", "room_id", "rooms"),
+    ("session_bookings", "session_id", "sessions"),
+    ("grades", "session_id", "sessions"),
+    ("grades", "user_id", "people"),
+    ("room_signups", "room_id", "rooms"),
+    ("room_signups", "user_id", "people"),
+    ("teacher_ratings", "teacher_id", "teachers"),
+    ("teacher_ratings", "user_id", "people"),
+)
+
+
 def foreign_key_orphans(tables: dict[str, DataFrame], school_ids: DataFrame) -> DataFrame:
     """Orphan rows and values for each of the twelve declared references.
 
     ``school_ids`` holds the building ids accepted from the batch, the only
-    source of buildings.
+    source of buildings.  Each child table is scanned once: its referencing
+    values are tagged with the parent they point to and counted per value,
+    then one anti join against the union of all parent keys finds the orphans.
     """
     parents = {
-        "school": school_ids.select(F.col(school_ids.columns[0]).alias("k")),
-        "departments": tables["departments"].select(F.col("department_id").alias("k")),
-        "people": tables["people"].select(F.col("user_id").alias("k")),
-        "teachers": tables["teachers"].select(F.col("user_id").alias("k")),
-        "sessions": tables["sessions"].select(F.col("session_id").alias("k")),
-        "rooms": tables["rooms"].select(F.col("room_id").alias("k")),
+        "school": school_ids.select(F.col(school_ids.columns[0]).alias("value")),
+        "departments": tables["departments"].select(F.col("department_id").alias("value")),
+        "people": tables["people"].select(F.col("user_id").alias("value")),
+        "teachers": tables["teachers"].select(F.col("user_id").alias("value")),
+        "sessions": tables["sessions"].select(F.col("session_id").alias("value")),
+        "rooms": tables["rooms"].select(F.col("room_id").alias("value")),
     }
-    references = [
-        ("rooms", "school_id", "school"),
-        ("sessions", "department_id", "departments"),
-        ("session_ratings", "session_id", "sessions"),
-        ("session_ratings", "user_id", "people"),
-        ("session_bookings", "room_id", "rooms"),
-        ("session_bookings", "session_id", "sessions"),
-        ("grades", "session_id", "sessions"),
-        ("grades", "user_id", "people"),
-        ("room_signups", "room_id", "rooms"),
-        ("room_signups", "user_id", "people"),
-        ("teacher_ratings", "teacher_id", "teachers"),
-        ("teacher_ratings", "user_id", "people"),
-    ]
-    frames = []
-    for child, column, parent in references:
-        keys = parents[parent].where(F.col("k").isNotNull()).distinct()
-        frames.append(orphans(tables[child], column, keys).select(
-            F.lit(child).alias("child_table"), F.lit(column).alias("child_column"),
-            F.lit(parent).alias("parent_table"), "n_orphan_rows", "n_orphan_values"))
-    return union_all(frames)
+    keys = union_all([df.select(F.lit(name).alias("parent_table"), F.col("value").cast("long"))
+                      for name, df in parents.items()]).dropna().distinct()
+    values = []
+    for child in dict.fromkeys(c for c, _, _ in REFERENCES):
+        refs = [(col, parent) for c, col, parent in REFERENCES if c == child]
+        tagged = tables[child].select(F.explode(F.array(*[
+            F.struct(F.lit(col).alias("child_column"), F.lit(parent).alias("parent_table"),
+                     F.col(col).cast("long").alias("value")) for col, parent in refs])).alias("r"))
+        values.append(tagged.select(F.lit(child).alias("child_table"), "r.*"))
+    counted = (union_all(values).where(F.col("value").isNotNull())
+               .groupBy("child_table", "child_column", "parent_table", "value").agg(F.count("*").alias("_n")))
+    missing = counted.join(keys, ["parent_table", "value"], "left_anti")
+    per_ref = missing.groupBy("child_table", "child_column").agg(
+        F.sum("_n").cast("long").alias("n_orphan_rows"), F.count("*").alias("n_orphan_values"))
+    spark = school_ids.sparkSession
+    all_refs = spark.createDataFrame(list(REFERENCES), "child_table string, child_column string, parent_table string")
+    out = all_refs.join(per_ref, ["child_table", "child_column"], "left")
+    zero = F.lit(0).cast("long")
+    return out.select("child_table", "child_column", "parent_table",
+                      F.coalesce("n_orphan_rows", zero).alias("n_orphan_rows"),
+                      F.coalesce("n_orphan_values", zero).alias("n_orphan_values"))
 
 
 def orphan_signups(signups: DataFrame, people: DataFrame, rooms: DataFrame) -> DataFrame:
