@@ -92,3 +92,14 @@ def test_warehouse_version_is_visible_only_when_committed(spark, tmp_path):
     assert current["user"].count() == t.people.count()
     with pytest.raises(Exception):
         warehouse.build_warehouse(t.typed(), schools, caps, out, version="1")
+
+
+def test_jdbc_repeated_key_fails_in_the_database(spark):
+    url, conn = derby(spark, ["CREATE TABLE teacher (user_id INT NOT NULL PRIMARY KEY, credentials VARCHAR(256))"])
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    rows = spark.createDataFrame([(1, "PhD")], "user_id int, credentials string")
+    sinks.append_jdbc(rows, url, "teacher", props)
+    with pytest.raises(Exception):
+        sinks.append_jdbc(rows, url, "teacher", props)
+    assert spark.read.jdbc(url, "teacher", properties=props).count() == 1
+    conn.close()
