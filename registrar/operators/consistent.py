@@ -89,30 +89,39 @@ class ConsistentLoad:
     conflicting keys.  ``run_folder`` is on storage every executor can reach.
     """
 
-    def __init__(self, spark: SparkSession, lines: DataFrame, existing: dict[str, DataFrame],
-                 run_folder: str):
+    def __init__(self, spark: SparkSession, lines: DataFrame | None, existing: dict[str, DataFrame],
+                 run_folder: str, staged_path: str | None = None, reuse: dict[str, str] | None = None):
+        """``staged_path`` names lines already classified by kind elsewhere (then
+        ``lines`` is not read); ``reuse`` maps table names to outcome folders of
+        an earlier load whose inputs have not changed, which are used as they are.
+        """
         self.spark = spark
         self.lines = lines
         self.existing = existing
         self.folder = run_folder.rstrip("/")
         self.log = f"{self.folder}/_commits"
+        self.staged_path = staged_path or f"{self.folder}/staged"
+        self.stage_here = staged_path is None
+        self.reuse = dict(reuse or {})
 
     def _outcome_path(self, spec: S.TableSpec) -> str:
-        return f"{self.folder}/outcomes/{spec.name}"
+        return self.reuse.get(spec.name, f"{self.folder}/outcomes/{spec.name}")
+
+    def outcome_paths(self) -> dict[str, str]:
+        return {s.name: self._outcome_path(s) for s in S.OPERATIONAL}
 
     def _done(self) -> set[str]:
-        return sinks.committed(self.spark, self.log, "load")
+        return sinks.committed(self.spark, self.log, "load") | set(self.reuse)
 
     def stage(self) -> None:
-        if "staged" in self._done():
+        if not self.stage_here or "staged" in self._done():
             return
         (ingest.classify(self.lines).drop("fields")
          .write.mode("overwrite").partitionBy("kind").parquet(f"{self.folder}/staged"))
         sinks.commit(self.spark, self.log, "load", "staged")
 
     def staged(self, spec: S.TableSpec) -> DataFrame:
-        path = f"{self.folder}/staged"
-        df = self.spark.read.parquet(path).where(F.col("kind") == spec.file_name)
+        df = self.spark.read.parquet(self.staged_path).where(F.col("kind") == spec.file_name)
         return df.withColumn("fields", ingest.FX.split_fields(F.col("clean")))
 
     def outcome(self, spec: S.TableSpec) -> DataFrame:

@@ -98,28 +98,65 @@ def grade_dedupe_stream(grades: DataFrame, sink: str, checkpoint: str) -> Stream
             .trigger(availableNow=True).start())
 
 
+def descendants(names: set[str]) -> set[str]:
+    """Operational tables whose rows depend on any of ``names`` (themselves included)."""
+    from registrar import specs as S
+
+    out = set(names)
+    for tier in S.LOAD_TIERS:
+        for spec in tier:
+            if any(r.parent in out for r in spec.references):
+                out.add(spec.name)
+    return out
+
+
 def line_stream_load(lines: DataFrame, existing: dict[str, DataFrame], folder: str,
                      checkpoint: str) -> StreamingQuery:
     """Load raw lines continuously with the rules of the consistent batch load.
 
-    Every micro-batch lands its lines (idempotently, per epoch) and reloads
-    the landed batch as a whole, so header, byte-order, key and reference
-    checks see every line regardless of arrival order, and a child whose
-    parent arrives later is loaded once the parent is accepted.  Each epoch's
-    count report is kept; the latest one is current.
+    Each micro-batch classifies only its own lines into a shared staging table
+    (partitioned by file kind and epoch, rewritten whole if the epoch is
+    replayed).  Only the tables whose files received lines, and the tables
+    that reference them, are then reloaded from all staged lines, so header,
+    byte-order, key and reference checks see every line regardless of
+    arrival order, and a child whose parent arrives later is loaded once the
+    parent is accepted.  Other tables keep the previous epoch's outcome.  A
+    manifest per epoch records which outcome folder holds each table; each
+    epoch's count report and rejected lines are kept, the latest current.
     """
+    from registrar import sinks
+    from registrar import specs as S
+    from registrar.operators import ingest
     from registrar.operators.consistent import ConsistentLoad
 
     spark = lines.sparkSession
-    landing, reports = f"{folder}/landing", f"{folder}/reports"
+    staged, reports, manifests = f"{folder}/staged", f"{folder}/reports", f"{folder}/manifests"
+    known = [s.file_name for s in S.OPERATIONAL]
+
+    def previous_outcomes(epoch: int) -> dict[str, str]:
+        if not sinks.parquet_exists(spark, manifests):
+            return {}
+        m = spark.read.parquet(manifests).where(F.col("epoch") < epoch)
+        last = m.agg(F.max("epoch")).first()[0]
+        if last is None:
+            return {}
+        return {r["table_name"]: r["path"] for r in m.where(F.col("epoch") == last).collect()}
 
     def step(batch: DataFrame, epoch: int) -> None:
-        epoch_writer(landing)(batch.select("file", "line_no", "value"), epoch)
-        landed = spark.read.parquet(landing).select("file", "line_no", "value")
-        load = ConsistentLoad(spark, landed, existing, f"{folder}/runs/epoch={epoch}")
+        classified = ingest.classify(batch.select("file", "line_no", "value")).drop("fields")
+        (classified.withColumn("epoch", F.lit(epoch).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("kind", "epoch").parquet(staged))
+        arrived = {r["kind"] for r in classified.where(F.col("kind").isin(known)).select("kind").distinct().collect()}
+        changed = descendants({S.BY_FILE[k].name for k in arrived})
+        reuse = {t: p for t, p in previous_outcomes(epoch).items() if t not in changed}
+        load = ConsistentLoad(spark, None, existing, f"{folder}/runs/epoch={epoch}",
+                              staged_path=staged, reuse=reuse)
         load.run()
         epoch_writer(reports)(load.report(), epoch)
-        load.rejects().write.mode("overwrite").parquet(f"{folder}/quarantine/epoch={epoch}")
+        epoch_writer(f"{folder}/quarantine")(load.rejects(), epoch)
+        manifest = [(name, path) for name, path in load.outcome_paths().items()]
+        epoch_writer(manifests)(spark.createDataFrame(manifest, "table_name string, path string"), epoch)
 
     return (lines.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())

@@ -91,3 +91,36 @@ def test_line_stream_load_in_any_order_equals_batch_load(spark, tmp_path):
     batch.run()
     assert streamed == sorted(tuple(r) for r in batch.report().collect())
     assert spark.read.parquet(f"{run}/reports").select("epoch").distinct().count() == 3
+
+
+def test_line_stream_load_children_before_parents(spark, tmp_path):
+    """Child files arrive first, parents later; unchanged tables are reused between epochs."""
+    from pyspark.sql import functions as F
+
+    from registrar import specs as S
+    from registrar.operators import consistent
+    from registrar.plans.loading import batch_lines
+    from registrar.sources import Tables
+    from tests.conftest import data_folder
+
+    folder = data_folder("sf0.001")
+    lines = batch_lines(spark, folder)
+    existing = Tables(spark, folder).typed()
+    src = str(tmp_path / "src")
+    kind = F.substring_index("file", "/", -1)
+    groups = [[s.file_name for s in tier] for tier in (S.LOAD_TIERS[2], S.LOAD_TIERS[0], S.LOAD_TIERS[1])]
+    groups[1].remove("teacher.csv")
+    groups.append(["teacher.csv"])
+    for n, names in enumerate(groups):
+        lines.where(kind.isin(names)).coalesce(1).write.parquet(f"{src}/part-{n}.parquet.d")
+    stream = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1).parquet(f"{src}/*.parquet.d")
+    run = str(tmp_path / "run")
+    ST.run_to_end(ST.line_stream_load(stream, existing, run, f"{run}/checkpoint"))
+    manifests = spark.read.parquet(f"{run}/manifests")
+    last = manifests.where("epoch = 3").collect()
+    reused = [r["table_name"] for r in last if "epoch=3/" not in r["path"]]
+    assert "users" in reused and "teacher" not in reused and "teacher_rating" not in reused
+    batch = consistent.ConsistentLoad(spark, lines, existing, str(tmp_path / "batch"))
+    batch.run()
+    streamed = sorted(tuple(r) for r in ST.current_load_report(spark, run).collect())
+    assert streamed == sorted(tuple(r) for r in batch.report().collect())
