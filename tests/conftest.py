@@ -20,8 +20,10 @@ TABLES = ("rooms", "departments", "people", "staff", "teachers", "sessions", "se
 
 def data_folder(name: str) -> str:
     """A data folder under TEST_DATA_DIR (``sf0.001``, ``sf0.01``, ``sf0.1``) or beside it (``odd``)."""
-    inside = DATA_ROOT / name
-    return str(inside if inside.exists() else DATA_ROOT.parent / name)
+    for path in (DATA_ROOT / name, DATA_ROOT.parent / name):
+        if path.exists():
+            return str(path)
+    pytest.skip(f"data folder {name} is not available under {DATA_ROOT}")
 
 
 @pytest.fixture(scope="session")
