@@ -285,3 +285,25 @@ def student_double_signups(signups: DataFrame) -> DataFrame:
     grouped = rows.groupBy("user_id", "datetime").agg(
         F.count("*").alias("n_rooms"), F.array_sort(F.collect_list("room_id")).alias("room_ids"))
     return grouped.where(F.col("n_rooms") >= 2)
+
+
+def signup_cohort_retention(signups: DataFrame) -> DataFrame:
+    """Monthly cohorts of students by first sign-up, and how many sign up again later.
+
+    ``cohort_month`` is a student's first sign-up month; for every later month
+    offset (0 = the first month) ``n_students`` counts the cohort's students
+    with a sign-up in that month, and ``retention`` is their share of the
+    cohort.  Student-months are made distinct first, so the joins and counts
+    work on at most one row per student and month.
+    """
+    monthly = (signups.where(F.col("user_id").isNotNull() & F.col("datetime").isNotNull())
+               .select(_long("user_id"), F.trunc(F.to_date("datetime"), "month").alias("month"))
+               .distinct())
+    first = monthly.groupBy("user_id").agg(F.min("month").alias("cohort_month"))
+    sizes = first.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
+    active = (monthly.join(first, "user_id")
+              .select("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("month_offset"))
+              .groupBy("cohort_month", "month_offset").agg(F.count("*").alias("n_students")))
+    return active.join(sizes, "cohort_month").select(
+        "cohort_month", "month_offset", "n_students", "cohort_size",
+        (F.col("n_students") / F.col("cohort_size")).alias("retention"))

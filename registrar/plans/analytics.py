@@ -171,3 +171,8 @@ def unmatched_signups_per_room(spark: SparkSession, folder: str) -> DataFrame:
     """Per room: sign-ups at moments no booking covers, and their share of the room's sign-ups."""
     t = Tables(spark, folder)
     return intervals.unmatched_signups_per_room(t.room_signups, t.session_bookings)
+
+
+def signup_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly cohorts of students by first sign-up and their later monthly activity."""
+    return summaries.signup_cohort_retention(Tables(spark, folder).room_signups)
