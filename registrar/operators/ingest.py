@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from registrar import sinks
 from registrar import specs as S
 from registrar.functions import fields as FX
 
@@ -242,8 +243,8 @@ def load_into(lines: DataFrame, spec: S.TableSpec, append, quarantine: str | Non
     mode the rejects go to ``quarantine`` and the accepted rows are appended.
     The parsed lines are cached for the two writes and released afterwards.
     """
-    from registrar import sinks
-
+    if on_error not in ("fail", "quarantine"):
+        raise ValueError(f"on_error must be 'fail' or 'quarantine', not {on_error!r}")
     table = parse_table(lines, spec)
     table.parsed.persist()
     try:
