@@ -11,43 +11,53 @@ from registrar.sources import Tables
 
 
 def wh_user(spark: SparkSession, folder: str) -> DataFrame:
+    """People with a status naming their subtype (worker or student)."""
     return W.wh_user(Tables(spark, folder).people)
 
 
 def wh_worker(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per staff member with phone and teacher and organizer flags."""
     return W.wh_worker(Tables(spark, folder).staff)
 
 
 def wh_organizer(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids of staff with an organizer role row."""
     return W.wh_organizer(Tables(spark, folder).staff)
 
 
 def wh_department(spark: SparkSession, folder: str) -> DataFrame:
+    """Departments with the running user as organizer."""
     return W.wh_department(Tables(spark, folder).departments)
 
 
 def wh_teacher(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per teacher with title, credentials and department."""
     t = Tables(spark, folder)
     return W.wh_teacher(t.teachers, t.staff, t.people)
 
 
 def wh_student(spark: SparkSession, folder: str) -> DataFrame:
+    """People who are not employees, with their department."""
     return W.wh_student(Tables(spark, folder).people)
 
 
 def wh_teacher_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Teacher ratings keyed by student and teacher, integers widened."""
     return W.wh_teacher_rating(Tables(spark, folder).teacher_ratings)
 
 
 def wh_session(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions without type and times, integers widened."""
     return W.wh_session(Tables(spark, folder).sessions)
 
 
 def wh_student_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Grades keyed by student and session, integers widened."""
     return W.wh_student_grades(Tables(spark, folder).grades)
 
 
 def wh_session_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Session ratings keyed by session and student, integers widened."""
     return W.wh_session_rating(Tables(spark, folder).session_ratings)
 
 
@@ -57,17 +67,21 @@ def wh_school(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wh_room(spark: SparkSession, folder: str) -> DataFrame:
+    """Rooms with every integer widened."""
     return W.wh_room(Tables(spark, folder).rooms)
 
 
 def classrooms(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids of rooms used for teaching."""
     t = Tables(spark, folder)
     return W.classroom_ids(t.rooms, t.session_bookings, t.room_signups)
 
 
 def wh_student_registration(spark: SparkSession, folder: str) -> DataFrame:
+    """Sign-ups keyed by student and classroom (NULL when the room is no classroom)."""
     return W.wh_student_registration(Tables(spark, folder).room_signups, classrooms(spark, folder))
 
 
 def wh_session_registration(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings keyed by session and classroom (NULL when the room is no classroom)."""
     return W.wh_session_registration(Tables(spark, folder).session_bookings, classrooms(spark, folder))
