@@ -11,8 +11,9 @@ The job runs in the load tiers of the operational schema (parents first):
    parent's surviving batch rows nor among existing parent keys
    (``missing_<column>``).  Rejection propagates to children.
 3. Each table's outcome (every read line with its reason, NULL when loaded)
-   is written to the run folder and committed in a commit log; children read
-   their parents' survivors from there, which also cuts the lineage.
+   is written to the run folder and committed in a commit log.  A parent also
+   writes its key set (surviving batch keys plus existing keys) once, and
+   every child joins against that; the written tables also cut the lineage.
 
 A run that stops part way is restarted with the same run folder: committed
 tables are skipped, an uncommitted table is redone, and its rows replace any
@@ -47,9 +48,25 @@ def _existing_keys(existing: DataFrame, cols, names) -> DataFrame:
             .dropna().distinct())
 
 
+PARENTS = {r.parent for s in S.OPERATIONAL for r in s.references}
+
+
+def parent_key_set(survivors: DataFrame, spec: S.TableSpec, existing: dict[str, DataFrame]) -> DataFrame:
+    """Distinct keys a child may reference: surviving batch rows plus existing target rows (column ``k``)."""
+    (column,) = spec.key
+    keys = survivors.select(F.col(column).cast("long").alias("k"))
+    if spec.typed_table and spec.typed_table in existing:
+        keys = keys.unionByName(existing[spec.typed_table].select(F.col(column).cast("long").alias("k")))
+    return keys.dropna().distinct()
+
+
 def check_table(parsed: DataFrame, spec: S.TableSpec, existing: dict[str, DataFrame],
-                survivors: dict[str, DataFrame]) -> DataFrame:
-    """Add the final ``reason`` to one table's parsed lines (NULL when the row is loaded)."""
+                parent_keys: dict[str, DataFrame]) -> DataFrame:
+    """Add the final ``reason`` to one table's parsed lines (NULL when the row is loaded).
+
+    ``parent_keys`` maps each referenced table to its key set (column ``k``),
+    as built by :func:`parent_key_set`.
+    """
     join_cols = list(dict.fromkeys(list(spec.key) + [r.column for r in spec.references]))
     checked = parsed.select("*", *[F.col(c).cast("long").alias(_k(c)) for c in join_cols])
     reasons: list[Column] = [F.col("reason")]
@@ -68,13 +85,8 @@ def check_table(parsed: DataFrame, spec: S.TableSpec, existing: dict[str, DataFr
         reasons.append(F.when(F.col("__in_target"), F.lit("key_exists")))
     order = {name: i for i, name in enumerate(spec.target_order)}
     for ref in sorted(spec.references, key=lambda r: order[r.column]):
-        parent = S.BY_NAME[ref.parent]
         flag = f"__has_{ref.column}"
-        keys = survivors[ref.parent].select(F.col(ref.parent_column).cast("long").alias(_k(ref.column)))
-        if parent.typed_table and parent.typed_table in existing:
-            keys = keys.unionByName(_existing_keys(existing[parent.typed_table], [ref.parent_column],
-                                                   [_k(ref.column)]))
-        keys = keys.dropna().distinct().withColumn(flag, F.lit(True))
+        keys = parent_keys[ref.parent].select(F.col("k").alias(_k(ref.column)), F.lit(True).alias(flag))
         checked = checked.join(keys, _k(ref.column), "left")
         reasons.append(F.when(F.col(flag).isNull(), F.lit(f"missing_{ref.column}")))
     return checked.select("file", "line_no", "value", F.coalesce(*reasons).alias("reason"),
@@ -107,6 +119,12 @@ class ConsistentLoad:
     def _outcome_path(self, spec: S.TableSpec) -> str:
         return self.reuse.get(spec.name, f"{self.folder}/outcomes/{spec.name}")
 
+    def _keys_path(self, spec: S.TableSpec) -> str:
+        return self._outcome_path(spec) + "__keys"
+
+    def parent_keys(self, spec: S.TableSpec) -> DataFrame:
+        return self.spark.read.parquet(self._keys_path(spec))
+
     def outcome_paths(self) -> dict[str, str]:
         return {s.name: self._outcome_path(s) for s in S.OPERATIONAL}
 
@@ -133,9 +151,14 @@ class ConsistentLoad:
 
     def _load_one(self, spec: S.TableSpec, targets: str | None, batch_id: str) -> None:
         parsed = ingest.parse_table(self.staged(spec), spec, classified=True).parsed
-        survivors = {r.parent: self.survivors(S.BY_NAME[r.parent]) for r in spec.references}
-        checked = check_table(parsed, spec, self.existing, survivors)
+        keys = {r.parent: self.parent_keys(S.BY_NAME[r.parent]) for r in spec.references}
+        checked = check_table(parsed, spec, self.existing, keys)
         checked.write.mode("overwrite").parquet(self._outcome_path(spec))
+        if spec.name in PARENTS:
+            # Written once here, read by every child: a large parent such as
+            # users is not rescanned for each table that references it.
+            parent_key_set(self.survivors(spec), spec, self.existing).write.mode("overwrite") \
+                .parquet(self._keys_path(spec))
         if targets is not None:
             (self.survivors(spec).drop("file", "line_no").withColumn("batch_id", F.lit(batch_id))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
