@@ -7,6 +7,8 @@ every loader works on either.
 Line numbers are computed without sending a file through one task: each scan
 split numbers its rows locally, the per-split row counts (one row per split)
 are turned into offsets with a small window, and the offsets are joined back.
+Row ids come from the scan itself (partition index and position), so they are
+the same whenever a lost partition is recomputed from the same files.
 """
 
 from __future__ import annotations
