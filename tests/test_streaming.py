@@ -124,3 +124,27 @@ def test_line_stream_load_children_before_parents(spark, tmp_path):
     batch.run()
     streamed = sorted(tuple(r) for r in ST.current_load_report(spark, run).collect())
     assert streamed == sorted(tuple(r) for r in batch.report().collect())
+
+
+def test_daily_signup_stream_with_watermark_matches_in_time_rows(spark, tmp_path):
+    """With an allowed lateness the counts equal the batch counts when no row is later than it."""
+    import datetime as dt
+    schema = "user_id long, room_id long, datetime timestamp_ntz"
+    base = dt.datetime(2022, 3, 1, 23, 30)
+    rows = [(u % 5, u % 2, base + dt.timedelta(hours=u)) for u in range(80)]
+    src = str(tmp_path / "src")
+    write_parts(spark, rows, schema, src, "a", 4)
+    sink, ck = str(tmp_path / "sink"), str(tmp_path / "ck")
+    old_zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        ST.run_to_end(ST.signup_daily_stream(stream_of(spark, src, schema), sink, ck, allowed_lateness="3 days"))
+        got = {(r["room_id"], r["day"]): (r["n_signups"], r["n_students"])
+               for r in ST.signup_daily_counts(spark, sink).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old_zone)
+    expected = {}
+    for u, r, t in rows:
+        n, users = expected.get((r, t.date()), (0, set()))
+        expected[(r, t.date())] = (n + 1, users | {u})
+    assert got == {k: (n, len(us)) for k, (n, us) in expected.items()}
