@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import SparkSession
+
 from registrar.plans import analytics, consistent, integrity, loading, streams, warehouse
 from registrar.runtime import build_session
 
@@ -39,13 +41,15 @@ def main(argv=None) -> None:
         return
     if args.job not in registry or not args.folder:
         parser.error(f"unknown job or missing folder; known jobs: {', '.join(sorted(registry))}")
+    started_here = SparkSession.getActiveSession() is None
     spark = build_session(args.master)
     result = registry[args.job](spark, args.folder)
     if args.out:
         result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
-    spark.stop()
+    if started_here:
+        spark.stop()
 
 
 if __name__ == "__main__":
