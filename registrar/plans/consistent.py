@@ -11,7 +11,7 @@ from registrar.runtime import run_folder
 from registrar.sources import Tables
 
 
-def consistent_load(spark: SparkSession, folder: str, targets: str | None = None) -> consistent.ConsistentLoad:
+def _run_consistent_load(spark: SparkSession, folder: str, targets: str | None = None) -> consistent.ConsistentLoad:
     """Run the consistent load of the folder's batch into a new run folder."""
     load = consistent.ConsistentLoad(spark, batch_lines(spark, folder), Tables(spark, folder).typed(),
                                      run_folder(spark, "consistent-load"))
@@ -26,14 +26,14 @@ def load_consistent_dataset(spark: SparkSession, folder: str) -> DataFrame:
     rejected line is kept with its reason.
     """
     run = run_folder(spark, "consistent-targets")
-    load = consistent_load(spark, folder, targets=f"{run}/targets")
+    load = _run_consistent_load(spark, folder, targets=f"{run}/targets")
     load.rejects().write.mode("overwrite").parquet(f"{run}/quarantine")
     return load.report()
 
 
 def consistent_load_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Each batch line the consistent load rejects, with the first rule it breaks."""
-    return consistent_load(spark, folder).rejects()
+    return _run_consistent_load(spark, folder).rejects()
 
 
 def upsert_users_batch(spark: SparkSession, folder: str) -> DataFrame:
