@@ -27,8 +27,9 @@ def load_consistent_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """
     run = run_folder(spark, "consistent-targets")
     load = _run_consistent_load(spark, folder, targets=f"{run}/targets")
-    load.rejects().write.mode("overwrite").parquet(f"{run}/quarantine")
-    return load.report()
+    load.rejects().write.parquet(f"{run}/quarantine")
+    load.report().write.parquet(f"{run}/report")
+    return spark.read.parquet(f"{run}/report")
 
 
 def consistent_load_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from registrar import sinks
 from registrar import specs as S
 from registrar.operators import ingest
 from registrar.sources import read_source_lines, table_path
@@ -18,68 +19,90 @@ def batch_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_source_lines(spark, table_path(folder, "source_lines"))
 
 
-def _load(spark: SparkSession, folder: str, spec: S.TableSpec) -> DataFrame:
-    return ingest.load_table(batch_lines(spark, folder), spec).rows
+def _load(spark: SparkSession, folder: str, spec: S.TableSpec, target: str | None = None,
+          quarantine: str | None = None, on_error: str = "quarantine") -> DataFrame:
+    """Accepted rows of one table's lines (``file, line_no`` and target columns).
 
+    With ``target`` (an existing Parquet table folder) the accepted rows are
+    also appended to it, never creating it, and rejects go to ``quarantine``;
+    in fail mode nothing is written when any line is rejected.
+    """
+    lines = batch_lines(spark, folder)
+    if target is not None:
+        ingest.load_into(lines, spec, lambda rows: sinks.append_parquet(rows, target), quarantine, on_error)
+    return ingest.load_table(lines, spec).rows
 
-def load_school(spark: SparkSession, folder: str) -> DataFrame:
+
+def load_school(spark: SparkSession, folder: str, target: str | None = None,
+                quarantine: str | None = None, on_error: str = "quarantine") -> DataFrame:
     """Buildings from ``school_table.csv`` lines."""
-    return _load(spark, folder, S.SCHOOL)
+    return _load(spark, folder, S.SCHOOL, target, quarantine, on_error)
 
 
-def load_department(spark: SparkSession, folder: str) -> DataFrame:
+def load_department(spark: SparkSession, folder: str, target: str | None = None,
+                    quarantine: str | None = None, on_error: str = "quarantine") -> DataFrame:
     """Departments from ``department.csv`` lines."""
-    return _load(spark, folder, S.DEPARTMENT)
+    return _load(spark, folder, S.DEPARTMENT, target, quarantine, on_error)
 
 
-def load_users(spark: SparkSession, folder: str) -> DataFrame:
+def load_users(spark: SparkSession, folder: str, target: str | None = None,
+               quarantine: str | None = None, on_error: str = "quarantine") -> DataFrame:
     """Students and staff from ``users.csv`` lines."""
-    return _load(spark, folder, S.USERS)
+    return _load(spark, folder, S.USERS, target, quarantine, on_error)
 
 
-def load_employee(spark: SparkSession, folder: str) -> DataFrame:
+def load_employee(spark: SparkSession, folder: str, target: str | None = None,
+                  quarantine: str | None = None, on_error: str = "quarantine") -> DataFrame:
     """Staff contact and role rows from ``employees.csv`` lines; repeats are kept."""
-    return _load(spark, folder, S.EMPLOYEE)
+    return _load(spark, folder, S.EMPLOYEE, target, quarantine, on_error)
 
 
-def load_teacher(spark: SparkSession, folder: str) -> DataFrame:
+def load_teacher(spark: SparkSession, folder: str, target: str | None = None,
+                 quarantine: str | None = None, on_error: str = "quarantine") -> DataFrame:
     """Teaching credentials from ``teacher.csv`` lines."""
-    return _load(spark, folder, S.TEACHER)
+    return _load(spark, folder, S.TEACHER, target, quarantine, on_error)
 
 
-def load_room(spark: SparkSession, folder: str) -> DataFrame:
+def load_room(spark: SparkSession, folder: str, target: str | None = None,
+              quarantine: str | None = None, on_error: str = "quarantine") -> DataFrame:
     """Rooms from ``room_table.csv`` lines, integers checked against smallint."""
-    return _load(spark, folder, S.ROOM)
+    return _load(spark, folder, S.ROOM, target, quarantine, on_error)
 
 
-def load_session(spark: SparkSession, folder: str) -> DataFrame:
+def load_session(spark: SparkSession, folder: str, target: str | None = None,
+                 quarantine: str | None = None, on_error: str = "quarantine") -> DataFrame:
     """Classes from ``session_table.csv`` lines, ``type`` moved after ``keywords``."""
-    return _load(spark, folder, S.SESSION)
+    return _load(spark, folder, S.SESSION, target, quarantine, on_error)
 
 
-def load_teacher_rating(spark: SparkSession, folder: str) -> DataFrame:
+def load_teacher_rating(spark: SparkSession, folder: str, target: str | None = None,
+                        quarantine: str | None = None, on_error: str = "quarantine") -> DataFrame:
     """Ratings of teachers from ``teacher_rating.csv`` lines, rating as smallint."""
-    return _load(spark, folder, S.TEACHER_RATING)
+    return _load(spark, folder, S.TEACHER_RATING, target, quarantine, on_error)
 
 
-def load_session_rating(spark: SparkSession, folder: str) -> DataFrame:
+def load_session_rating(spark: SparkSession, folder: str, target: str | None = None,
+                        quarantine: str | None = None, on_error: str = "quarantine") -> DataFrame:
     """Ratings of sessions from ``session_rating.csv`` lines."""
-    return _load(spark, folder, S.SESSION_RATING)
+    return _load(spark, folder, S.SESSION_RATING, target, quarantine, on_error)
 
 
-def load_session_registration(spark: SparkSession, folder: str) -> DataFrame:
+def load_session_registration(spark: SparkSession, folder: str, target: str | None = None,
+                              quarantine: str | None = None, on_error: str = "quarantine") -> DataFrame:
     """Room bookings from ``session_registration.csv`` lines, ``session_id`` first."""
-    return _load(spark, folder, S.SESSION_REGISTRATION)
+    return _load(spark, folder, S.SESSION_REGISTRATION, target, quarantine, on_error)
 
 
-def load_student_grades(spark: SparkSession, folder: str) -> DataFrame:
+def load_student_grades(spark: SparkSession, folder: str, target: str | None = None,
+                        quarantine: str | None = None, on_error: str = "quarantine") -> DataFrame:
     """Grades from ``student_grades.csv`` lines, grade as smallint."""
-    return _load(spark, folder, S.STUDENT_GRADES)
+    return _load(spark, folder, S.STUDENT_GRADES, target, quarantine, on_error)
 
 
-def load_student_registration(spark: SparkSession, folder: str) -> DataFrame:
+def load_student_registration(spark: SparkSession, folder: str, target: str | None = None,
+                              quarantine: str | None = None, on_error: str = "quarantine") -> DataFrame:
     """Room sign-ups from ``student_registration.csv`` lines."""
-    return _load(spark, folder, S.STUDENT_REGISTRATION)
+    return _load(spark, folder, S.STUDENT_REGISTRATION, target, quarantine, on_error)
 
 
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:

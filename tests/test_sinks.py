@@ -103,3 +103,19 @@ def test_jdbc_repeated_key_fails_in_the_database(spark):
         sinks.append_jdbc(rows, url, "teacher", props)
     assert spark.read.jdbc(url, "teacher", properties=props).count() == 1
     conn.close()
+
+
+def test_load_plan_appends_to_existing_target(spark, tmp_path):
+    from registrar.plans import loading
+    from tests.conftest import data_folder
+    folder = data_folder("sf0.01")
+    target = str(tmp_path / "session")
+    spark.createDataFrame([], ingest.project_to_target(
+        loading.load_session(spark, folder), S.SESSION).schema).write.parquet(target)
+    rows = loading.load_session(spark, folder, target=target, quarantine=str(tmp_path / "q"))
+    assert spark.read.parquet(target).count() == rows.count() > 0
+    assert spark.read.parquet(str(tmp_path / "q")).count() == \
+        loading.quarantine_bad_lines(spark, folder).where("file LIKE '%/session_table.csv'").count()
+    with pytest.raises(ingest.LoadRejected):
+        loading.load_session(spark, folder, target=target, on_error="fail")
+    assert spark.read.parquet(target).count() == rows.count()
