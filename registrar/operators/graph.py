@@ -1,13 +1,12 @@
-"""Connected components of students who sign up for the same room at the same moment.
-
-Linking every pair of students of a moment would grow with the square of a
-busy moment's size, so the graph is kept bipartite: students on one side,
-moments ``(room_id, datetime)`` on the other, one edge per distinct sign-up.
-Labels start as the student's own id and move as minimums across edges, with
-a shortcut step (a student takes the label of its label) that halves the
-remaining distance each round.  Each round's labels are checkpointed to the
-shared checkpoint folder, so lineage stays short and a lost executor only
-recomputes the last round.
+"""Connected components, and the clusters of students who meet at room sign-ups.
+
+Components are found by repeatedly hanging every node's neighbours on the
+smallest node it sees, first the larger neighbours, then the smaller ones.
+Each step keeps the components and turns them towards stars around their
+smallest node, in a number of rounds that grows with the logarithm of the
+graph, also for long chains numbered in any order.  Each round's edges are
+written to the shared checkpoint folder, so a lost executor only recomputes
+the current round.
 """
 
 from __future__ import annotations
@@ -15,45 +14,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registrar.runtime import checkpoint_root
-
-
-def signup_edges(signups: DataFrame) -> DataFrame:
-    return (signups.where(F.col("user_id").isNotNull() & F.col("room_id").isNotNull()
-                          & F.col("datetime").isNotNull())
-            .select(F.col("user_id").cast("long").alias("user_id"),
-                    F.col("room_id").cast("long").alias("room_id"), "datetime")
-            .distinct())
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``user_id, component_id`` (the smallest user id of the component) from student-moment edges."""
-    checkpoint_root(edges.sparkSession)
-    edges = edges.checkpoint()
-    labels = edges.select("user_id").distinct().withColumn("label", F.col("user_id")).checkpoint()
-    for _ in range(max_rounds):
-        per_moment = (edges.join(labels, "user_id")
-                      .groupBy("room_id", "datetime").agg(F.min("label").alias("m_label")))
-        pulled = (edges.join(per_moment, ["room_id", "datetime"])
-                  .groupBy("user_id").agg(F.min("m_label").alias("label")))
-        step = labels.alias("o").join(pulled.alias("n"), "user_id").select(
-            "user_id", F.least(F.col("o.label"), F.col("n.label")).alias("label"))
-        parent = step.select(F.col("user_id").alias("_l"), F.col("label").alias("_pl"))
-        shortcut = step.join(parent, step.label == parent._l, "left").select(
-            "user_id", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"))
-        new_labels = shortcut.checkpoint()
-        changed = (new_labels.alias("n").join(labels.alias("o"), "user_id")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = new_labels
-        if not changed:
+from registrar.runtime import materialize, run_folder
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node, component`` for every node of the links between columns ``a`` and ``b``.
+
+    The component is its smallest node.  Links with a NULL end are ignored;
+    a node linked only with itself is its own component.
+    """
+    folder = run_folder(links.sparkSession, "components")
+    links = materialize(links.where("a IS NOT NULL AND b IS NOT NULL").distinct(), folder, "links")
+    edges = links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+    state, step = None, 0
+    while True:
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        larger = (both.join(lowest, "u").where("v > u")
+                  .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        lowest = larger.groupBy("u").agg(F.min("v").alias("m"))
+        smaller = (larger.join(lowest, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                   .unionByName(lowest.select("u", F.col("m").alias("v"))).distinct())
+        edges = materialize(smaller, folder, f"round-{step}")
+        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if now == state:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select("user_id", F.col("label").alias("component_id"))
+        state, step = now, step + 1
+    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    return (nodes.join(edges, nodes.node == edges.u, "left")
+            .select("node", F.coalesce("v", "node").alias("component")))
+
+
+def signup_links(signups: DataFrame) -> DataFrame:
+    """Each student linked with the smallest student of every room and moment they share.
+
+    Linking every pair of students of a moment would grow with the square of
+    a busy moment's size; these links join the same students.
+    """
+    rows = (signups.where("user_id IS NOT NULL AND room_id IS NOT NULL AND datetime IS NOT NULL")
+            .select(F.col("user_id").cast("long").alias("a"), "room_id", "datetime").distinct())
+    first = rows.groupBy("room_id", "datetime").agg(F.min("a").alias("b"))
+    return rows.join(first, ["room_id", "datetime"]).select("a", "b")
 
 
 def student_room_components(signups: DataFrame) -> DataFrame:
     """Each student with its component id and component size."""
-    components = connected_components(signup_edges(signups))
+    components = connected_components(signup_links(signups)).select(
+        F.col("node").alias("user_id"), F.col("component").alias("component_id"))
     sizes = components.groupBy("component_id").agg(F.count("*").alias("component_size"))
     return components.join(sizes, "component_id").select("user_id", "component_id", "component_size")

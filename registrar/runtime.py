@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on: adaptive execution re-plans joins from
 # real sizes (broadcasting a side only once its measured size is under the
@@ -72,3 +72,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder for one run of a job, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write a step of a job as Parquet in its run folder and read it back.
+
+    This cuts lineage: a lost executor costs at most the steps after the last
+    written one, and adaptive execution knows the written table's real size.
+    """
+    path = f"{folder}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
