@@ -169,44 +169,51 @@ def _ranges(found: list[tuple]) -> pa.RecordBatch:
                                       names=["id", "version", "from", "to"])
 
 
-@F.arrow_udf(T.StructType([T.StructField("kept", T.BinaryType()), T.StructField("n_removed", T.LongType()),
-                           T.StructField("n_spans", T.LongType())]))
-def _without(text: pa.Array, ranges: pa.Array) -> pa.Array:
-    kept, removed, spans = [], [], []
-    for own, listed in zip(text, ranges):
-        data = own.as_buffer() if own.is_valid else b""
-        parts, at, count, gone = [], 0, 0, 0
-        end = -1
-        pairs = listed.values.flatten() if listed.is_valid else None
-        if pairs is not None and len(listed):
-            starts, stops = (x.to_numpy() for x in pairs)
-            order = np.argsort(starts, kind="stable")
-            for a, b in zip(starts[order].tolist(), stops[order].tolist()):
-                if a > end:
-                    parts.append(bytes(data[max(at, 0):a]))
-                    count += 1
-                    gone += b - a
-                    end = b
-                elif b > end:
-                    gone += b - end
-                    end = b
-                at = end
-        parts.append(bytes(data[at:]))
-        kept.append(b"".join(parts))
-        removed.append(gone)
-        spans.append(count)
-    return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, pa.int64()),
-                                       pa.array(spans, pa.int64())], ["kept", "n_removed", "n_spans"])
+_CUT = T.StructType([T.StructField("kept", T.BinaryType()), T.StructField("n_removed", T.LongType()),
+                     T.StructField("n_spans", T.LongType())])
+
+
+def _merged(starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The maximal runs covered by some ranges."""
+    if len(starts):
+        order = np.argsort(starts, kind="stable")
+        starts, reach = starts[order], np.maximum.accumulate(ends[order])
+        gaps = np.flatnonzero(starts[1:] > reach[:-1])
+        yield from zip(starts[np.append(0, gaps + 1)].tolist(), reach[np.append(gaps, len(reach) - 1)].tolist())
+
+
+def _without(whole_characters: bool):
+    @F.arrow_udf(_CUT)
+    def cut(text: pa.Array, ranges: pa.Array) -> pa.Array:
+        kept, removed, spans = [], [], []
+        for own, listed in zip(text, ranges):
+            data = own.as_buffer().to_pybytes() if own.is_valid else b""
+            parts, at, count, gone = [], 0, 0, 0
+            found = [x.to_numpy() for x in listed.values.flatten()] if listed.is_valid else [np.zeros(0, int)] * 2
+            for a, b in _merged(*found):
+                while whole_characters and a < b and data[a] & 0xC0 == 0x80:
+                    a += 1
+                while whole_characters and a < b < len(data) and data[b] & 0xC0 == 0x80:
+                    b -= 1
+                parts.append(data[at:a])
+                at, count, gone = b, count + (a < b), gone + b - a
+            kept.append(b"".join([*parts, data[at:]]))
+            removed.append(gone)
+            spans.append(count)
+        return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, pa.int64()),
+                                           pa.array(spans, pa.int64())], _CUT.names)
+    return cut
 
 
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                    length: int = 100) -> DataFrame:
+                    length: int = 100, whole_characters: bool = False) -> DataFrame:
     """The documents with three more columns: ``kept`` (binary), ``n_removed`` and ``n_spans``.
 
     `kept` is the text's UTF-8 bytes without every byte that lies in a string
     of `length` bytes which also starts earlier: in a document with a smaller
     id, or before in the same one.  Matches never cross documents and are
-    judged on the input.  `length` is between 40 and 128.
+    judged on the input.  `length` is between 40 and 128.  With
+    `whole_characters`, a character of which only some bytes repeat stays.
 
     NULL texts are empty; a NULL id comes before all others.  Rows equal in id
     and text are one document; different texts under one id are separate
@@ -226,7 +233,7 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
               .repartition("key").sortWithinPartitions("key", "segment", "id", "version", "place")
               .mapInArrow(_compare(length), "id long, version int, `from` long, `to` long")
               .groupBy("id", "version").agg(F.collect_list(F.struct("from", "to")).alias("ranges")))
-    cut = keyed.join(ranges, ["id", "version"], "left").withColumn("cut", _without("text", "ranges"))
+    cut = keyed.join(ranges, ["id", "version"], "left").withColumn("cut", _without(whole_characters)("text", "ranges"))
     restored: dict[str, Column] = {id_column: F.expr(f"nullif(id, {_NO_ID})"), text_column: F.col("text")}
     restored |= {c: F.col(f"others.`{c}`") for c in others}
     return cut.select(*[restored[c].alias(c) for c in docs.columns if c in restored],

@@ -18,7 +18,8 @@ SLICE_BYTES = 1 << 20
 
 _RANDOM = np.random.default_rng(20240229)
 _BYTE_VALUES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]
+_WORD_VALUES = _BYTE_VALUES.copy()
+_WORD_VALUES[65:91] = _BYTE_VALUES[97:123]
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
 _BASE = 0x9E3779B97F4A7C15
@@ -69,12 +70,28 @@ def slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int,
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and start of every word of some texts, and the number of words before each text.
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = _BYTE_VALUES) -> np.ndarray:
+    """The hash of each of some consecutive, disjoint ranges of bytes.
 
-    Long inputs are hashed in blocks that end at a word's end, so temporary
-    arrays stay small however long one text is.
+    They are hashed in blocks that end where a range ends, so temporary arrays
+    stay small however long the data is.
     """
+    hashes = np.empty(len(starts), np.uint64)
+    first = 0
+    while first < len(starts):
+        last = max(int(np.searchsorted(ends, starts[first] + SLICE_BYTES, "right")), first + 1)
+        a, b = int(starts[first]), int(ends[last - 1])
+        powers, inverses = _power_tables(b - a + 1)
+        sums = np.zeros(b - a + 1, np.uint64)
+        np.cumsum(values[data[a:b]] * powers[:b - a], out=sums[1:])
+        s, e = starts[first:last] - a, ends[first:last] - a
+        hashes[first:last] = mix((sums[e] - sums[s]) * inverses[s])
+        first = last
+    return hashes
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and start of every word of some texts, and the number of words before each text."""
     size = len(data)
     if not size:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
@@ -88,18 +105,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     closes[:-1] &= ~inside[1:]
     closes[heads[1:] - 1] = inside[heads[1:] - 1]
     ends = np.flatnonzero(closes) + 1
-    hashes = np.empty(len(starts), np.uint64)
-    first = 0
-    while first < len(starts):
-        last = max(int(np.searchsorted(ends, starts[first] + SLICE_BYTES, "right")), first + 1)
-        a, b = int(starts[first]), int(ends[last - 1])
-        powers, inverses = _power_tables(b - a + 1)
-        sums = np.zeros(b - a + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[data[a:b]] * powers[:b - a], out=sums[1:])
-        s, e = starts[first:last] - a, ends[first:last] - a
-        hashes[first:last] = mix((sums[e] - sums[s]) * inverses[s])
-        first = last
-    return hashes, starts, np.searchsorted(starts, offsets)
+    return range_hashes(data, starts, ends, _WORD_VALUES), starts, np.searchsorted(starts, offsets)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.ndarray]:
