@@ -4,9 +4,9 @@
    segment's key is the smallest hash of the 32-byte strings inside its
    windows, so equal windows have equal keys wherever they stand.  Keys held by
    a single segment of the corpus cannot repeat and end here.
-2. The other segments meet by key.  Equal segments are neighbours after a sort:
-   the first stays, the rest are repeats as a whole.  What is left fills shards
-   of about a megabyte.
+2. The other segments meet by key; each task sends the bytes of equal segments
+   once.  Equal segments are neighbours after a sort: the first stays, the rest
+   are repeats as a whole.  What is left fills shards of about a megabyte.
 3. A shard's suffix array and common prefixes show the windows that occur more
    than once; all but the earliest are repeats.
 4. Repeated ranges return to their documents, which are cut once.
@@ -24,10 +24,11 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from registrar.llm.suffixes import common_prefixes, suffix_array
-from registrar.llm.words import mix, slices, utf8_column
+from registrar.llm.words import mix, range_hashes, slices, utf8_column
 
 GRAM = 32
 SHARD_BYTES = 1 << 20
+REMEMBERED = 1 << 20
 _SPREAD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 _PLACE_BITS = 22
 _NO_ID = -2**63
@@ -84,8 +85,9 @@ def _cut(length: int):
 
 
 def _fetch(length: int):
-    """The bytes of each listed segment of each text."""
+    """A hash of each listed segment of each text, and its bytes unless this task has sent equal ones."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: set[int] = set()
         for batch in batches:
             data, offsets = utf8_column(batch.column("text"))
             lists = batch.column("segments")
@@ -98,12 +100,22 @@ def _fetch(length: int):
                 sizes = (place[a:b] & 127) + length - 1
                 ends = np.concatenate(([0], np.cumsum(sizes)))
                 picked = data[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], sizes)]
-                segments = pa.Array.from_buffers(pa.binary(), b - a, [None, pa.py_buffer(ends.astype(np.int32)),
-                                                                     pa.py_buffer(picked)])
+                hashes = range_hashes(picked, ends[:-1], ends[1:]).view(np.int64)
+                new = np.zeros(b - a, bool)
+                for i, value in enumerate(hashes.tolist()):
+                    if value not in sent:
+                        new[i] = True
+                        sent.add(value)
+                if len(sent) > REMEMBERED:
+                    sent.clear()
+                ends = np.concatenate(([0], np.cumsum(np.where(new, sizes, 0)))).astype(np.int32)
+                segments = pa.Array.from_buffers(pa.binary(), b - a, [
+                    pa.py_buffer(np.packbits(new, bitorder="little")), pa.py_buffer(ends),
+                    pa.py_buffer(picked[np.repeat(new, sizes)])])
                 taken = pa.array(rows)
                 yield pa.RecordBatch.from_arrays(
-                    [key.slice(a, b - a), segments, batch.column("id").take(taken), batch.column("version").take(taken),
-                     pa.array(place[a:b])], names=["key", "segment", "id", "version", "place"])
+                    [key.slice(a, b - a), pa.array(hashes), segments, batch.column("id").take(taken), batch.column("version").take(taken),
+                     pa.array(place[a:b])], names=["key", "hash", "segment", "id", "version", "place"])
     return run
 
 
@@ -136,26 +148,26 @@ def repeated_windows(segments: list[bytes], owners: list[tuple], length: int) ->
 
 def _compare(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segments: list[bytes] = []
+        segments: list[bytes | None] = []
         owners: list[tuple] = []
-        size, key, owner = 0, None, None
+        size, key, kind, owner = 0, None, None, None
         for batch in batches:
             found = []
-            columns = (batch.column(c).to_pylist() for c in ("key", "segment", "id", "version", "place"))
-            for own_key, segment, number, version, place in zip(*columns):
-                same = own_key == key
-                if not same and size >= SHARD_BYTES:
+            columns = (batch.column(c).to_pylist() for c in ("key", "hash", "segment", "id", "version", "place"))
+            for own_key, own_kind, segment, number, version, place in zip(*columns):
+                if own_key != key and size >= SHARD_BYTES:
                     found += repeated_windows(segments, owners, length)
                     segments, owners, size = [], [], 0
                 now = (number, version, place >> 7)
-                if same and segment == segments[-1]:
-                    if now != owner:
-                        found.append((*now, now[2] + len(segment)))
-                else:
-                    segments.append(segment)
+                if own_key != key or own_kind != kind:
+                    segments.append(None)
                     owners.append(now)
+                elif now != owner:
+                    found.append((*now, now[2] + (place & 127) + length - 1))
+                if segments[-1] is None and segment is not None:
+                    segments[-1] = segment
                     size += len(segment)
-                key, owner = own_key, now
+                key, kind, owner = own_key, own_kind, now
             yield _ranges(found)
         if segments:
             yield _ranges(repeated_windows(segments, owners, length))
@@ -229,8 +241,8 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     shared = (segments.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1")
               .groupBy("id", "version").agg(F.collect_list(F.struct("key", "place")).alias("segments")))
     ranges = (texts.join(shared, ["id", "version"]).select("id", "version", "text", "segments")
-              .mapInArrow(_fetch(length), "key long, segment binary, id long, version int, place long")
-              .repartition("key").sortWithinPartitions("key", "segment", "id", "version", "place")
+              .mapInArrow(_fetch(length), "key long, hash long, segment binary, id long, version int, place long")
+              .repartition("key").sortWithinPartitions("key", "hash", "id", "version", "place")
               .mapInArrow(_compare(length), "id long, version int, `from` long, `to` long")
               .groupBy("id", "version").agg(F.collect_list(F.struct("from", "to")).alias("ranges")))
     cut = keyed.join(ranges, ["id", "version"], "left").withColumn("cut", _without(whole_characters)("text", "ranges"))
