@@ -1,24 +1,28 @@
 """Near-duplicate documents: MinHash bands, Bayesian pruning, exact confirmation.
 
-1. Every text becomes its set of word shingles, a MinHash signature and 25
-   band keys.  Texts with the same set collapse to the smallest id, so a group
-   of exact copies costs one row per task.
-2. Documents that share a band key are candidates.  Inside a bucket, members
-   are compared with a few pivots at a time; a member already connected with a
-   pivot is not compared again.  Every pair of a bucket that is still
-   unconnected is compared in some pass, so no link between components is lost
-   and a bucket of near copies never costs all its pairs.
-3. A candidate's signatures are compared in batches.  After each batch the pair
-   is dropped if the probability that its similarity reaches the threshold is
-   below `miss` given the matches so far.
-4. Pairs that survive are confirmed on their full shingle sets, and confirmed
+1. Every text becomes its set of word shingles, a MinHash signature and 40 band
+   keys.  Texts with the same set collapse to the smallest id, so a group of
+   exact copies costs one row per task.
+2. Documents that share a band key are candidates.  A candidate can only reach
+   the threshold if enough of its shingles occur in other candidates and the
+   other set is about as large; both remove loose relatives of large groups
+   before any pair is formed.
+3. Each member of a bucket is first compared with the bucket's smallest one, which
+   joins most near copies.  Buckets whose members are then still in different
+   components are compared in blocks of bounded size.  Tasks compare the
+   signatures of unconnected members in place and return only likely links, so no
+   link between components is lost and pairs are never listed.
+4. A candidate pair's signatures are compared in batches.  After each batch the
+   pair is dropped if the probability that its similarity reaches the threshold
+   is below `miss` given the matches so far.
+5. Pairs that survive are confirmed on their full shingle sets, and confirmed
    links are joined to connected components.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import comb
+from math import comb, log
 
 import numpy as np
 import pyarrow as pa
@@ -26,40 +30,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from registrar.llm.urls import build_filter, possibly_listed
 from registrar.llm.words import mix, shingle_sets, slices, utf8_column
 from registrar.operators.graph import connected_components
 from registrar.runtime import materialize, run_folder
 
-BANDS, ROWS = 25, 5
-SIGNATURE = 128
-BATCH = 32
+BANDS, MOST_ROWS = 40, 8
+HASHES = BANDS * MOST_ROWS
+BATCH = 40
+BLOCK = 2048
 MEMBERS_PER_TASK_GROUP = 256
 
 _random = np.random.default_rng(19970611)
-_SHIFTS = _random.integers(0, 2**32, SIGNATURE, dtype=np.uint32)
-_FACTORS = _random.integers(0, 2**31, SIGNATURE, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_SHIFTS = _random.integers(0, 2**32, HASHES, dtype=np.uint32)
+_FACTORS = _random.integers(0, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
-def minimum_hashes(sets: list[np.ndarray]) -> np.ndarray:
-    """The MinHash signature of each non-empty set, one row each."""
+def band_rows(percent: int, miss: float) -> int:
+    """The most hashes per band that miss a pair at the threshold with a probability of at most `miss`."""
+    fitting = [r for r in range(1, MOST_ROWS + 1) if (1 - (percent / 100)**r)**BANDS <= miss]
+    return max(fitting, default=1)
+
+
+def minimum_hashes(sets: list[np.ndarray], count: int) -> np.ndarray:
+    """The first `count` minimum hashes of each non-empty set, one row each."""
     lengths = np.array([len(s) for s in sets])
     heads = np.concatenate(([0], np.cumsum(lengths)[:-1]))
     values = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
-    out = np.empty((len(sets), SIGNATURE), np.uint32)
-    for k in range(SIGNATURE):
+    out = np.empty((len(sets), count), np.uint32)
+    for k in range(count):
         out[:, k] = np.minimum.reduceat((values ^ _SHIFTS[k]) * _FACTORS[k], heads)
     return out
 
 
-def band_keys(signatures: np.ndarray) -> np.ndarray:
+def band_keys(signatures: np.ndarray, rows: int) -> np.ndarray:
     """One 64-bit key per band of each signature."""
     keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(signatures), 1))
-    for i in range(ROWS):
-        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + signatures[:, i:BANDS * ROWS:ROWS])
+    for i in range(rows):
+        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + signatures[:, i:BANDS * rows:rows])
     return keys.view(np.int64)
 
 
-def _describe(width: int):
+def _describe(width: int, rows: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8_column(batch.column(1))
@@ -70,12 +82,12 @@ def _describe(width: int):
                 signatures: list[bytes | None] = [None] * (b - a)
                 bands: list[np.ndarray | None] = [None] * (b - a)
                 if full:
-                    found = minimum_hashes([sets[i] for i in full])
-                    keys = band_keys(found)
+                    found = minimum_hashes([sets[i] for i in full], HASHES)
+                    keys = band_keys(found, rows)
                     for row, i in enumerate(full):
                         low[i] = np.add.reduce(mix(sets[i])).view(np.int64)
                         high[i] = np.bitwise_xor.reduce(mix(~sets[i])).view(np.int64)
-                        signatures[i] = found[row].astype(np.uint16).tobytes()
+                        signatures[i] = found[row].astype(np.uint8).tobytes()
                         bands[i] = keys[row]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(a, b - a), pa.array([len(s) for s in sets], pa.int64()),
@@ -85,15 +97,29 @@ def _describe(width: int):
     return run
 
 
+def _shingles(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = utf8_column(batch.column("text"))
+            for a, b in slices(offsets):
+                sets = shingle_sets(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], width)
+                owners = np.repeat(np.arange(a, b), [len(s) for s in sets])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").take(pa.array(owners)), pa.array(np.concatenate(sets).view(np.int64))],
+                    names=["id", "shingle"])
+    return run
+
+
 def needed_matches(percent: int, miss: float) -> list[int]:
     """For each batch of signature values, the fewest matches that keep a candidate.
 
     With a uniform prior, the similarity after m matches in n values follows a
     Beta(m + 1, n - m + 1) distribution; its mass above t equals the
     probability that a binomial of n + 1 trials with chance t is at most m.
+    Signatures keep 8 bits of each hash; chance matches only keep more pairs.
     """
     t, needed = percent / 100, []
-    for n in range(BATCH, SIGNATURE + 1, BATCH):
+    for n in range(BATCH, HASHES + 1, BATCH):
         mass, m = 0.0, -1
         while mass < miss and m < n:
             m += 1
@@ -107,7 +133,7 @@ def _promising(needed: list[int]):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, SIGNATURE)
+            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, HASHES)
                            for c in ("left", "right"))
             alive, matches = np.arange(batch.num_rows), np.zeros(batch.num_rows, np.int64)
             for step, least in enumerate(needed):
@@ -118,6 +144,58 @@ def _promising(needed: list[int]):
     return run
 
 
+def _compare_blocks(needed: list[int]):
+    """Likely links among the unconnected members of sorted groups, each one block or two blocks of a bucket."""
+    def likely(members: list[tuple[int, int, bytes]]) -> Iterator[tuple[int, int]]:
+        ids, components = (np.array([m[i] for m in members]) for i in (0, 1))
+        values = np.frombuffer(b"".join(m[2] for m in members), np.uint8).reshape(-1, HASHES)
+        for i in range(len(members) - 1):
+            others = i + 1 + np.flatnonzero(components[i + 1:] != components[i])
+            matches = np.zeros(len(others), np.int64)
+            for step, least in enumerate(needed):
+                part = slice(step * BATCH, (step + 1) * BATCH)
+                matches += np.count_nonzero(values[others, part] == values[i, part], axis=1)
+                others, matches = others[matches >= least], matches[matches >= least]
+                if not len(others):
+                    break
+            for j in others.tolist():
+                yield max(ids[i], ids[j]), min(ids[i], ids[j])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, members = None, []
+        for batch in batches:
+            found: set[tuple[int, int]] = set()
+            keys = zip(*(batch.column(c).to_pylist() for c in ("band", "low", "high")))
+            rows = zip(*(batch.column(c).to_pylist() for c in ("id", "component", "signature")))
+            for key, row in zip(keys, rows):
+                if key != group:
+                    found.update(likely(members))
+                    group, members = key, []
+                members.append(row)
+            yield _pairs(found)
+        yield _pairs(set(likely(members)))
+    return run
+
+
+def _pairs(found: set[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
+
+def likely_links(buckets: DataFrame, components: DataFrame, described: DataFrame, percent: int, miss: float) -> DataFrame:
+    """Candidate pairs ``a, b`` of different components inside the buckets, after pruning by signatures."""
+    rows = buckets.join(components, buckets.id == components.node).select("band", "id", "rank", "component")
+    open_ = (rows.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"),
+                                      F.max("rank").alias("last")).where("least != most"))
+    own, last = F.floor(F.col("rank") / BLOCK), F.floor(F.col("last") / BLOCK)
+    dealt = (rows.join(open_, "band").select("band", "id", "component", own.alias("own"),
+                                             F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("other")))
+    return (dealt.join(described.select("id", "signature"), "id")
+            .select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                    "id", "component", "signature")
+            .repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
+            .mapInArrow(_compare_blocks(needed_matches(percent, miss)), "a long, b long").distinct())
+
+
 def _confirm(width: int, percent: int):
     """Confirm the links of sorted groups, each a pivot's text followed by the texts to compare with it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,18 +219,20 @@ def _confirm(width: int, percent: int):
     return run
 
 
-def confirmed_links(pairs: DataFrame, described: DataFrame, texts: DataFrame, width: int, percent: int,
-                    miss: float) -> DataFrame:
-    """The pairs ``a, b`` whose shingle sets are similar enough, after pruning by signatures.
+def pivot_links(pairs: DataFrame, described: DataFrame, percent: int, miss: float) -> DataFrame:
+    """The pairs ``a, b`` that their signatures do not rule out."""
+    left = described.select(F.col("id").alias("a"), F.col("signature").alias("left"))
+    right = described.select(F.col("id").alias("b"), F.col("signature").alias("right"))
+    return (pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
+            .mapInArrow(_promising(needed_matches(percent, miss)), "a long, b long"))
+
+
+def confirmed_links(likely: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose full shingle sets are similar enough.
 
     Each member's text travels once per pivot.  Pivots with many members are
     spread over several groups, each with its own copy of the pivot's text.
     """
-    left = described.select(F.col("id").alias("a"), F.col("signature").alias("left"))
-    right = described.select(F.col("id").alias("b"), F.col("signature").alias("right"))
-    likely = (pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
-              .mapInArrow(_promising(needed_matches(percent, miss)), "a long, b long"))
-    likely = materialize(likely, run_folder(pairs.sparkSession, "candidates"), "pairs")
     sizes = likely.groupBy("b").agg(F.ceil(F.count("*") / MEMBERS_PER_TASK_GROUP).alias("parts"))
     parted = likely.join(sizes, "b").select("a", "b", F.expr("pmod(xxhash64(a), parts)").alias("part"))
     wanted = parted.select("a", "b", "part", F.col("a").alias("id")).unionByName(
@@ -164,8 +244,16 @@ def confirmed_links(pairs: DataFrame, described: DataFrame, texts: DataFrame, wi
             .mapInArrow(_confirm(width, percent), "a long, b long"))
 
 
+def _buckets(members: DataFrame) -> DataFrame:
+    """The band keys that several members share, with each member's rank and the first member."""
+    band = Window.partitionBy("band")
+    ranked = members.select("id", "band", F.count("*").over(band).alias("size"), F.min("id").over(band).alias("first"),
+                            (F.row_number().over(band.orderBy("id")) - 1).alias("rank"))
+    return ranked.where("size > 1").select("id", "band", "first", "rank")
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5,
-                    percent: int = 80, miss: float = 1e-6) -> DataFrame:
+                    percent: int = 80, miss: float = 1e-5) -> DataFrame:
     """One row per document: id, ``n_shingles``, ``component_id``, ``kept``.
 
     Documents are linked when 100 times the shared shingles are at least
@@ -179,46 +267,39 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     spark = docs.sparkSession
     folder = run_folder(spark, "near-duplicates")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    described = materialize(texts.mapInArrow(_describe(words), (
+    described = materialize(texts.mapInArrow(_describe(words, band_rows(percent, miss)), (
         "id long, n_shingles long, low long, high long, signature binary, bands array<long>")), folder, "described")
     filled = described.where("n_shingles > 0 AND id IS NOT NULL")
     first = filled.groupBy("low", "high").agg(F.min("id").alias("b"))
-    copies = filled.select("low", "high", F.col("id").alias("a")).join(first, ["low", "high"]).select("a", "b")
-    links = materialize(copies, folder, "copies")
-    distinct = links.select(F.col("b").alias("id")).distinct()
-    members = (filled.join(distinct, "id", "left_semi").select("id", F.explode("bands").alias("band")).distinct())
-    in_band = Window.partitionBy("band")
-    buckets = materialize(
-        members.withColumn("size", F.count("*").over(in_band)).where("size > 1")
-        .withColumn("rank", F.row_number().over(in_band.orderBy("id")) - 1), folder, "buckets")
-    signatures = filled.join(distinct, "id", "left_semi").dropDuplicates(["id"]).select("id", "signature")
-    total = buckets.count()
-    low, high, step = 0, 1, 0
-    while total:
-        if low:
-            components = connected_components(links)
-            open_ = buckets.join(components, buckets.id == components.node).drop("node")
-            counts = open_.where(f"rank >= {low}").groupBy("band", "component").agg(F.count("*").alias("n"))
-            pending = counts.groupBy("band").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("same"))
-            pending = pending.where("all * all > same")
-            left = pending.agg(F.sum((F.col("all") * F.col("all") - F.col("same")) / 2)).first()[0]
-            if not left:
-                break
-            # Few enough to compare at once; else go on with more pivots per bucket.
-            high = 2**31 - 1 if left <= 4 * total else high * 4
-            open_ = materialize(open_.join(pending.select("band"), "band", "left_semi"), folder, f"open-{step}")
-        else:
-            open_ = buckets.withColumn("component", F.col("id"))
-        pivots = open_.where(f"rank >= {low} AND rank < {high}").select(
-            "band", F.col("id").alias("b"), F.col("rank").alias("pivot"), F.col("component").alias("other"))
-        pairs = (open_.join(pivots, "band").where("rank > pivot AND component != other")
-                 .select(F.col("id").alias("a"), "b").distinct())
-        found = materialize(confirmed_links(pairs, signatures, texts, words, percent, miss), folder, f"links-{step}")
-        links = links.unionByName(found)
-        low, step = high, step + 1
-        if low == 2**31 - 1:
-            break
+    links = materialize(filled.select("low", "high", F.col("id").alias("a")).join(first, ["low", "high"]).select("a", "b"),
+                        folder, "copies")
+    members = (filled.join(links.select(F.col("b").alias("id")).distinct(), "id", "left_semi")
+               .select("id", F.explode("bands").alias("band")).distinct())
+    buckets = materialize(_buckets(members), folder, "related")
+    related = materialize(buckets.select("id").distinct(), folder, "related-ids")
+    # The filter's size is bounded; it keeps the texts of unrelated documents out of the shuffle.
+    listed = possibly_listed(spark.sparkContext.broadcast(build_filter(related.select(F.xxhash64("id").alias("key")))))
+    texts = materialize(texts.where("id IS NOT NULL").where(listed(F.xxhash64("id"))).join(related, "id", "left_semi"),
+                        folder, "texts")
+    shared = (texts.mapInArrow(_shingles(words), "id long, shingle long")
+              .withColumn("n", F.count("*").over(Window.partitionBy("shingle"))).where("n > 1")
+              .groupBy("id").agg(F.count("*").alias("shared")))
+    able = materialize(filled.join(shared, "id").where(F.col("shared") * 100 >= F.col("n_shingles") * percent)
+                       .select("id", "n_shingles", "signature"), folder, "able").dropDuplicates(["id"])
+    # Similar sets have similar sizes: each bucket is cut into overlapping classes of sizes within the threshold.
+    size_class = F.floor(F.log("n_shingles") / F.lit(-log(percent / 100 - 1e-9))).cast("long")
+    members = (buckets.join(able.select("id", "n_shingles"), "id")
+               .withColumn("class", F.explode(F.array(size_class, size_class + 1)))
+               .select("id", F.xxhash64("band", "class").alias("band")))
+    buckets = materialize(_buckets(members), folder, "buckets")
+    pairs = buckets.where("rank > 0").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
+    likely = materialize(pivot_links(pairs, able, percent, miss), folder, "pivot-pairs")
+    links = links.unionByName(materialize(confirmed_links(likely, texts, words, percent), folder, "pivot-links"))
     components = connected_components(links)
+    likely = materialize(likely_links(buckets, components, able, percent, miss), folder, "block-pairs")
+    found = materialize(confirmed_links(likely, texts, words, percent), folder, "block-links")
+    if found.head(1):
+        components = connected_components(links.unionByName(found))
     return (described.join(components, described.id == components.node, "left")
             .select(F.col("id").alias(id_column), "n_shingles",
                     F.coalesce("component", "id").alias("component_id"),

@@ -73,6 +73,15 @@ def _listed(table):
     return test
 
 
+def possibly_listed(table):
+    """A column function: whether a 64-bit key may be in a broadcast filter.  Keys that are listed always are."""
+    @F.arrow_udf(T.BooleanType())
+    def test(keys: pa.Array) -> pa.Array:
+        blocks, bits = _blocks(keys.to_numpy(zero_copy_only=False), len(table.value))
+        return pa.array(((table.value[blocks] & bits) == bits).all(1))
+    return test
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, url_column: str = "url", default: str = "allow") -> DataFrame:
     """The pages with ``host``, ``path``, ``rule`` and ``verdict``; columns of these names are replaced.
 
