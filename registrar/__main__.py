@@ -33,7 +33,7 @@ def main(argv=None) -> None:
     parser.add_argument("folder", nargs="?", help="folder holding the tables as <name>.parquet")
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", help="Spark master; by default the one given to spark-submit")
     args = parser.parse_args(argv)
     registry = jobs()
     if args.job == "list":

@@ -26,7 +26,7 @@ execution splits the skewed side.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -164,18 +164,21 @@ class ConsistentLoad:
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id").parquet(f"{targets.rstrip('/')}/{spec.name}"))
 
-    def run(self, targets: str | None = None, batch_id: str = "batch", stop_after: int | None = None,
+    def run(self, targets: str | None = None, batch_id: str | None = None, stop_after: int | None = None,
             parallel: bool = True) -> None:
         """Load every table not yet committed; optionally append survivors to ``targets``.
 
         Tables of one tier depend only on earlier tiers, so they are loaded as
-        concurrent Spark jobs and committed together once all of them are
-        written.  ``targets`` is a folder of Parquet tables, one per
+        concurrent Spark jobs; each is committed as soon as it is written, so a
+        restart repeats only unfinished tables.  ``targets`` is a folder of Parquet tables, one per
         operational table, partitioned by ``batch_id``: a redone table replaces
-        only its own batch's partition.  ``stop_after`` ends the run after that
+        only its own batch's partition.  ``batch_id`` is required with
+        ``targets``, as two batches under one id would replace each other.  ``stop_after`` ends the run after that
         many tables have been written in this call, as an interrupted run
-        would; the tables of an unfinished tier stay uncommitted.
+        would.
         """
+        if targets is not None and not batch_id:
+            raise ValueError("a load into targets needs a batch_id of its own")
         self.stage()
         done = self._done()
         budget = stop_after
@@ -188,15 +191,16 @@ class ConsistentLoad:
                 stopped = False
             if parallel and len(todo) > 1:
                 with ThreadPoolExecutor(max_workers=len(todo)) as pool:
-                    for future in [pool.submit(self._load_one, s, targets, batch_id) for s in todo]:
+                    running = {pool.submit(self._load_one, s, targets, batch_id): s.name for s in todo}
+                    for future in as_completed(running):
                         future.result()
+                        sinks.commit(self.spark, self.log, "load", running[future])
             else:
                 for spec in todo:
                     self._load_one(spec, targets, batch_id)
+                    sinks.commit(self.spark, self.log, "load", spec.name)
             if stopped:
                 return
-            if todo:
-                sinks.commit(self.spark, self.log, "load", *[s.name for s in todo])
 
     def outcomes(self) -> DataFrame:
         """Every read line of the twelve tables: ``table_name, file, line_no, value, reason``."""

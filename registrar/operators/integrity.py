@@ -278,10 +278,13 @@ class MappingRefused(Exception):
 
 
 def check_mapping(mapping: DataFrame, parent_keys: DataFrame) -> None:
-    """Refuse a key mapping whose old keys repeat or whose new keys already exist."""
+    """Refuse a key mapping whose old or new keys repeat or whose new keys already exist."""
     repeated = mapping.groupBy("old_key").count().where(F.col("count") > 1).limit(1).count()
     if repeated:
         raise MappingRefused("an old key maps more than once")
+    merged = mapping.distinct().groupBy("new_key").count().where(F.col("count") > 1).limit(1).count()
+    if merged:
+        raise MappingRefused("two old keys map to one new key")
     existing = parent_keys.select(F.col(parent_keys.columns[0]).cast("long").alias("new_key")).distinct()
     clash = mapping.select(F.col("new_key").cast("long")).join(existing, "new_key", "left_semi")
     if clash.limit(1).count():

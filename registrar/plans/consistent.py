@@ -15,7 +15,7 @@ def _run_consistent_load(spark: SparkSession, folder: str, targets: str | None =
     """Run the consistent load of the folder's batch into a new run folder."""
     load = consistent.ConsistentLoad(spark, batch_lines(spark, folder), Tables(spark, folder).typed(),
                                      run_folder(spark, "consistent-load"))
-    load.run(targets=targets)
+    load.run(targets=targets, batch_id=load.folder.rsplit("/", 1)[-1])
     return load
 
 

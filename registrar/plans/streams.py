@@ -11,7 +11,7 @@ from registrar.streaming import streams as ST
 
 def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     schema = read_table(spark, folder, name).schema
-    return ST.file_stream(spark, folder, f"{name}.parquet", schema)
+    return ST.table_stream(spark, folder, name, schema)
 
 
 def rating_stream_teacher_average(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,15 +30,14 @@ SCALE_SETTINGS = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "registrar",
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app: str = "registrar",
                   extra: dict | None = None) -> SparkSession:
-    builder = (
-        SparkSession.builder.master(master)
-        .appName(app)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.driver.memory", "8g")
-    )
+    """A session with the settings above; master and shuffle partitions stay as submitted unless given."""
+    builder = SparkSession.builder.appName(app).config("spark.ui.enabled", "false")
+    if master:
+        builder = builder.master(master).config("spark.driver.memory", "8g")
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**SCALE_SETTINGS, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

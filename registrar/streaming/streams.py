@@ -7,9 +7,8 @@ table partitioned by epoch; rewriting an epoch replaces that partition, so a
 replayed micro-batch is idempotent.  The current value of a group is its row
 from the latest epoch, read with one aggregation (:func:`latest`).
 
-By default no watermark is set: counts must include every row however late
-it arrives, so state is kept for every group.  The daily sign-up stream takes
-an optional allowed lateness that bounds its state with a watermark.
+No watermark is set: counts must include every row however late it arrives,
+so state is kept for every group.
 """
 
 from __future__ import annotations
@@ -31,6 +30,11 @@ def file_stream(spark: SparkSession, folder: str, file_glob: str, schema: Struct
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
+    """A stream of the table ``<name>.parquet`` of a folder, whether it is one file or a folder of files."""
+    return spark.readStream.schema(schema).parquet(f"{folder.rstrip('/')}/{{{name}.parquet}}")
+
+
 def epoch_writer(sink: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, epoch: int) -> None:
         (batch.withColumn("epoch", F.lit(epoch).cast("long"))
@@ -72,37 +76,11 @@ def teacher_rating_averages(spark: SparkSession, sink: str) -> DataFrame:
                       (F.col("rating_sum") / F.col("n_ratings")).cast("double").alias("avg_rating"))
 
 
-def wall_clock_instant(ts: Column) -> Column:
-    """A wall-clock ``timestamp_ntz`` as the instant with the same reading in UTC.
-
-    Watermarks need an instant type; computing it from calendar fields keeps
-    day boundaries independent of the session time zone.
-    """
-    seconds = (F.unix_date(F.to_date(ts)).cast("long") * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60
-               + F.second(ts))
-    micros = seconds * 1_000_000 + (F.date_format(ts, "SSSSSS").cast("long"))
-    return F.timestamp_micros(micros)
-
-
-def signup_daily_stream(signups: DataFrame, sink: str, checkpoint: str,
-                        allowed_lateness: str | None = None) -> StreamingQuery:
-    """Keep sign-up counts per (room, day, student) up to date.
-
-    By default no row is ever dropped and state is kept for every day.  With
-    ``allowed_lateness`` (for example ``"14 days"``), a watermark lets Spark
-    drop the state of days that can no longer change, bounding state for a
-    feed that runs for years; rows arriving later than that are not counted.
-    """
+def signup_daily_stream(signups: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+    """Keep sign-up counts per (room, day, student) up to date; no row is dropped, however late it arrives."""
     rows = signups.where(F.col("room_id").isNotNull() & F.col("datetime").isNotNull())
-    ids = [F.col("room_id").cast("long").alias("room_id"), F.col("user_id").cast("long").alias("user_id")]
-    if allowed_lateness is None:
-        agg = rows.groupBy(ids[0], F.to_date("datetime").alias("day"), ids[1]).agg(F.count("*").alias("n"))
-    else:
-        timed = rows.withColumn("_at", wall_clock_instant(F.col("datetime"))).withWatermark("_at", allowed_lateness)
-        windowed = timed.groupBy(ids[0], F.window("_at", "1 day").alias("_w"), ids[1]).agg(F.count("*").alias("n"))
-        agg = windowed.select(
-            "room_id", F.date_from_unix_date(F.floor(F.unix_seconds(F.col("_w.start")) / 86400).cast("int"))
-            .alias("day"), "user_id", "n")
+    agg = (rows.groupBy(F.col("room_id").cast("long").alias("room_id"), F.to_date("datetime").alias("day"),
+                        F.col("user_id").cast("long").alias("user_id")).agg(F.count("*").alias("n")))
     return _start(agg, sink, checkpoint)
 
 

@@ -25,7 +25,8 @@ def test_cascade_counts_and_orphans(spark):
     assert tuple(after) == tuple(before) == (1, 1)
 
 
-@pytest.mark.parametrize("pairs", [[(1, 100), (1, 101)], [(1, 2)]], ids=["old_twice", "new_exists"])
+@pytest.mark.parametrize("pairs", [[(1, 100), (1, 101)], [(1, 2)], [(1, 90), (2, 90)]],
+                         ids=["old_twice", "new_exists", "new_twice"])
 def test_cascade_refuses(spark, pairs):
     mapping = spark.createDataFrame(pairs, "old_key long, new_key long")
     with pytest.raises(integrity.MappingRefused):

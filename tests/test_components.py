@@ -46,3 +46,11 @@ def test_components_match_union_find(spark):
     got = {r["user_id"]: (r["component_id"], r["component_size"])
            for r in graph.student_room_components(df).collect()}
     assert got == union_find(rows)
+
+
+def test_long_chain_in_falling_order(spark):
+    order = [1, *range(300, 1, -1)]
+    base = dt.datetime(2022, 1, 1)
+    rows = [(u, i, base) for i, pair in enumerate(zip(order, order[1:])) for u in pair]
+    df = spark.createDataFrame(rows, "user_id long, room_id long, datetime timestamp")
+    assert {tuple(r)[1:] for r in graph.student_room_components(df).collect()} == {(1, 300)}

@@ -126,8 +126,8 @@ def test_line_stream_load_children_before_parents(spark, tmp_path):
     assert streamed == sorted(tuple(r) for r in batch.report().collect())
 
 
-def test_daily_signup_stream_with_watermark_matches_in_time_rows(spark, tmp_path):
-    """With an allowed lateness the counts equal the batch counts when no row is later than it."""
+def test_daily_signup_stream_counts_wall_clock_days(spark, tmp_path):
+    """The counts equal the batch counts in any session time zone."""
     import datetime as dt
     schema = "user_id long, room_id long, datetime timestamp_ntz"
     base = dt.datetime(2022, 3, 1, 23, 30)
@@ -138,7 +138,7 @@ def test_daily_signup_stream_with_watermark_matches_in_time_rows(spark, tmp_path
     old_zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     try:
-        ST.run_to_end(ST.signup_daily_stream(stream_of(spark, src, schema), sink, ck, allowed_lateness="3 days"))
+        ST.run_to_end(ST.signup_daily_stream(stream_of(spark, src, schema), sink, ck))
         got = {(r["room_id"], r["day"]): (r["n_signups"], r["n_students"])
                for r in ST.signup_daily_counts(spark, sink).collect()}
     finally:
@@ -148,3 +148,16 @@ def test_daily_signup_stream_with_watermark_matches_in_time_rows(spark, tmp_path
         n, users = expected.get((r, t.date()), (0, set()))
         expected[(r, t.date())] = (n + 1, users | {u})
     assert got == {k: (n, len(us)) for k, (n, us) in expected.items()}
+
+
+def test_table_streams_read_files_and_folders(spark, tmp_path):
+    from registrar.plans import streams
+
+    rows = spark.createDataFrame([(u, 7, u % 5) for u in range(40)], "user_id long, teacher_id long, rating int")
+    rows.toPandas().to_parquet(tmp_path / "single.parquet")
+    (tmp_path / "file").mkdir()
+    (tmp_path / "single.parquet").rename(tmp_path / "file" / "teacher_ratings.parquet")
+    rows.repartition(3).write.parquet(str(tmp_path / "folder" / "teacher_ratings.parquet"))
+    found = [[tuple(r) for r in streams.rating_stream_teacher_average(spark, str(tmp_path / kind)).collect()]
+             for kind in ("file", "folder")]
+    assert found == [[(7, 40, 2.0)]] * 2
