@@ -6,7 +6,11 @@ import math
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from registrar.operators import learning
 from registrar.plans import analytics
+from registrar.sources import Tables
 from tests.conftest import data_folder, duck
 
 
@@ -60,7 +64,11 @@ def test_heavy_rooms_bounds(spark, folder):
 
 def test_grade_prediction_beats_the_mean_on_held_out_rows(spark, folder):
     out = analytics.grade_prediction(spark, folder)
-    rows = [(r["grade"], r["predicted_grade"], r["held_out"]) for r in out.collect()]
+    everything = out.collect()
+    assert len(everything) == spark.read.parquet(f"{folder}/grades.parquet").count()
+    assert all(r["predicted_grade"] is not None for r in everything)
+    rows = [(r["grade"], r["predicted_grade"], r["held_out"]) for r in everything
+            if r["grade"] is not None and 0 <= r["grade"] <= 10]
     train = [g for g, _, h in rows if not h]
     test = [(g, p) for g, p, h in rows if h]
     mean = sum(train) / len(train)
@@ -70,6 +78,26 @@ def test_grade_prediction_beats_the_mean_on_held_out_rows(spark, folder):
     assert rmse_model < rmse_mean
 
 
+def test_held_out_grades_change_no_prediction(spark):
+    t = Tables(spark, data_folder("sf0.001"))
+    others = (t.session_ratings, t.sessions, t.people)
+    changed = t.grades.withColumn("grade", F.when(learning.held_out(), 0).otherwise(F.col("grade")))
+    before, after = (sorted((r["user_id"] or -1, r["session_id"] or -1, round(r["predicted_grade"], 6))
+                            for r in learning.grade_prediction(g, *others).collect()) for g in (t.grades, changed))
+    assert before == after
+
+
+def test_recommendations_for_ids_beyond_32_bits(spark):
+    # made-up ratings for the test: two tastes, each student misses one session
+    big = 1 << 40
+    ratings = [(big + u, big + s, 5 if s % 2 == u % 2 else 1) for u in range(40) for s in range(8) if s != u % 8]
+    ratings = spark.createDataFrame(ratings, "user_id long, session_id long, rating int")
+    grades = spark.createDataFrame([], "user_id long, session_id long, grade int")
+    sessions = ratings.select("session_id").distinct()
+    found = learning.session_recommendations(ratings, grades, sessions, k=1, students_per_group=10).collect()
+    assert {(r["user_id"] - big, r["session_id"] - big) for r in found} == {(u, u % 8) for u in range(40)} and len(found) == 40
+
+
 def test_recommendations_are_unseen_existing_sessions(spark):
     folder = data_folder("sf0.01")
     recs = analytics.session_recommendations(spark, folder)
@@ -86,7 +114,6 @@ def test_recommendations_are_unseen_existing_sessions(spark):
 
 def test_top_unseen_equals_walking_the_group_list(spark):
     import random
-    from registrar.operators import learning
     rng = random.Random(5)
     ranked_rows = [(g, s, 1.0 / p, p) for g in range(3) for p, s in enumerate(rng.sample(range(100), 40), 1)]
     members_rows = [(u, u % 3) for u in range(60)]
