@@ -1,13 +1,17 @@
-"""Run one job over a data folder: ``python -m registrar <job> <folder> [--out PATH] [--show N]``.
+"""Run one job over a data folder: ``python -m registrar <job> <folder> [--options FILE] [--out PATH]``.
 
 Jobs are the functions of :mod:`registrar.plans` (``load_users``,
 ``room_utilization``, ``load_consistent_dataset``, ...).  With ``--out`` the
-result is written as Parquet to a new folder; otherwise rows are shown.
+result is written as Parquet to a new folder; otherwise rows are shown.  A
+JSON file given with ``--options`` holds the job's keyword arguments, such as a
+load's target, so that passwords stay off the command line.
 """
 
 from __future__ import annotations
 
 import argparse
+import json
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -30,7 +34,8 @@ def jobs() -> dict:
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="registrar")
     parser.add_argument("job", help="job name, or 'list'")
-    parser.add_argument("folder", nargs="?", help="folder holding the tables as <name>.parquet")
+    parser.add_argument("folder", nargs="?", help="folder holding the tables as <name>.parquet; for loads also CSV files")
+    parser.add_argument("--options", help="JSON file of the job's keyword arguments")
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--master", help="Spark master; by default the one given to spark-submit")
@@ -43,7 +48,8 @@ def main(argv=None) -> None:
         parser.error(f"unknown job or missing folder; known jobs: {', '.join(sorted(registry))}")
     started_here = SparkSession.getActiveSession() is None
     spark = build_session(args.master)
-    result = registry[args.job](spark, args.folder)
+    options = json.loads(Path(args.options).read_text()) if args.options else {}
+    result = registry[args.job](spark, args.folder, **options)
     if args.out:
         result.write.parquet(args.out)
     else:

@@ -105,8 +105,8 @@ def classroom_ids(rooms: DataFrame, bookings: DataFrame, signups: DataFrame) ->
 
 
 def wh_classroom(classrooms: DataFrame, capacities: DataFrame) -> DataFrame:
-    """Classrooms with a capacity from ``capacities(room_id, capacity)``."""
-    caps = capacities.select(_long("room_id"), _long("capacity"))
+    """Classrooms with a capacity from ``capacities(room_id, capacity)``, the smallest of a room's several ones."""
+    caps = capacities.groupBy(_long("room_id")).agg(F.min("capacity").cast("long").alias("capacity"))
     return classrooms.join(caps, "room_id", "left").select(
         F.col("room_id").alias("classroom_id"), "room_id", "capacity")
 

@@ -1,18 +1,45 @@
-"""Warehouse jobs over a data folder's typed tables."""
+"""Warehouse jobs over a data folder's typed tables.
+
+Jobs whose required columns can hold NULLs log a warning with the number of
+NULLs per column.
+"""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from registrar import specs as S
 from registrar.operators import ingest, warehouse as W
 from registrar.plans.loading import batch_lines
+from registrar.runtime import run_folder
 from registrar.sources import Tables
 
+log = logging.getLogger(__name__)
+
+
+def _reported(rows: DataFrame, name: str) -> DataFrame:
+    for found in W.null_report(rows, name).collect():
+        log.warning("%s.%s holds %d NULLs but is required", name, found["column_name"], found["n_null"])
+    return rows
+
+
+def build_warehouse(spark: SparkSession, folder: str, out: str | None = None, version: str = "1",
+                    capacities: DataFrame | None = None) -> DataFrame:
+    """Build all fifteen tables as a new version under `out`, by default a new folder under the shared checkpoint folder.
+
+    Seats per room come from `capacities` or else the table ``room_capacities``.
+    """
+    t, out = Tables(spark, folder), out or run_folder(spark, "warehouse")
+    log.info("the warehouse goes to %s", out)
+    schools = ingest.parse_table(batch_lines(spark, folder), S.SCHOOL).rows
+    return W.build_warehouse(t.typed(), schools, t.room_capacities if capacities is None else capacities, out, version)
+
 
 def wh_user(spark: SparkSession, folder: str) -> DataFrame:
     """People with a status naming their subtype (worker or student)."""
-    return W.wh_user(Tables(spark, folder).people)
+    return _reported(W.wh_user(Tables(spark, folder).people), "user")
 
 
 def wh_worker(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,13 +54,13 @@ def wh_organizer(spark: SparkSession, folder: str) -> DataFrame:
 
 def wh_department(spark: SparkSession, folder: str) -> DataFrame:
     """Departments with the running user as organizer."""
-    return W.wh_department(Tables(spark, folder).departments)
+    return _reported(W.wh_department(Tables(spark, folder).departments), "department")
 
 
 def wh_teacher(spark: SparkSession, folder: str) -> DataFrame:
     """One row per teacher with title, credentials and department."""
     t = Tables(spark, folder)
-    return W.wh_teacher(t.teachers, t.staff, t.people)
+    return _reported(W.wh_teacher(t.teachers, t.staff, t.people), "teacher")
 
 
 def wh_student(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,9 +106,11 @@ def classrooms(spark: SparkSession, folder: str) -> DataFrame:
 
 def wh_student_registration(spark: SparkSession, folder: str) -> DataFrame:
     """Sign-ups keyed by student and classroom (NULL when the room is no classroom)."""
-    return W.wh_student_registration(Tables(spark, folder).room_signups, classrooms(spark, folder))
+    rows = W.wh_student_registration(Tables(spark, folder).room_signups, classrooms(spark, folder))
+    return _reported(rows, "student_registration")
 
 
 def wh_session_registration(spark: SparkSession, folder: str) -> DataFrame:
     """Bookings keyed by session and classroom (NULL when the room is no classroom)."""
-    return W.wh_session_registration(Tables(spark, folder).session_bookings, classrooms(spark, folder))
+    rows = W.wh_session_registration(Tables(spark, folder).session_bookings, classrooms(spark, folder))
+    return _reported(rows, "session_registration")

@@ -9,6 +9,7 @@ only when nothing is rejected (fail mode) or write the rejects apart
 
 from __future__ import annotations
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -18,12 +19,26 @@ class MissingTarget(Exception):
     pass
 
 
+def _sql_state(spark: SparkSession, error: Exception) -> str:
+    """The SQLSTATE of the database error behind a failed read, empty if there is none."""
+    cause = getattr(error, "java_exception", None) or getattr(error, "_origin", None)
+    while cause is not None:
+        if is_instance_of(spark.sparkContext._gateway, cause, "java.sql.SQLException"):
+            return cause.getSQLState() or ""
+        cause = cause.getCause()
+    return ""
+
+
 def jdbc_table_exists(spark: SparkSession, url: str, table: str, properties: dict) -> bool:
+    """Whether the table can be read; a refused connection or login raises its own error."""
     try:
         spark.read.jdbc(url, f"(SELECT * FROM {table} WHERE 1 = 0) probe", properties=properties).schema
         return True
-    except Exception:
-        return False
+    except Exception as error:
+        # Class 42 covers names the database does not know.
+        if _sql_state(spark, error).startswith("42"):
+            return False
+        raise
 
 
 def append_jdbc(rows: DataFrame, url: str, table: str, properties: dict,
@@ -61,6 +76,14 @@ def append_parquet(rows: DataFrame, path: str, create: bool = False) -> None:
     rows.write.mode("append").parquet(path)
 
 
+def append(rows: DataFrame, target: str, table: str, properties: dict | None = None) -> None:
+    """Append to `table` of the database at `target` if that is a ``jdbc:`` URL, else to the Parquet folder `target`."""
+    if target.startswith("jdbc:"):
+        append_jdbc(rows, target, table, properties or {})
+    else:
+        append_parquet(rows, target)
+
+
 def write_quarantine(rejects: DataFrame, path: str) -> None:
     """Write rejected lines apart from loaded data, one folder per file kind.
 

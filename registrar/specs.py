@@ -52,6 +52,11 @@ class TableSpec:
     typed_table: str | None = None
     extra: dict = field(default_factory=dict)
 
+    @property
+    def sql_name(self) -> str:
+        """The table's name in SQL statements, quotes included where the database needs them."""
+        return self.extra.get("sql_name", self.name)
+
     @property
     def header(self) -> str:
         return ",".join(c.name for c in self.columns)
@@ -124,6 +129,7 @@ USERS = TableSpec(
 
 EMPLOYEE = TableSpec(
     name="Employee",
+    extra={"sql_name": '"Employee"'},
     file_name="employees.csv",
     columns=_cols(
         ("user_id", INT),

@@ -43,6 +43,31 @@ def test_jdbc_append_never_creates(spark):
     conn.close()
 
 
+def test_refused_connection_is_not_a_missing_table(spark):
+    df = spark.createDataFrame([(1,)], "user_id int")
+    with pytest.raises(Exception) as raised:
+        sinks.append_jdbc(df, "jdbc:derby:memory:absent", "teacher", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    assert not isinstance(raised.value, sinks.MissingTarget)
+
+
+def test_load_csv_file_into_database_table(spark, tmp_path):
+    from registrar.plans import loading
+    # made-up staff rows for the test
+    url, conn = derby(spark, ['CREATE TABLE "Employee" (user_id INT, phone_number VARCHAR(20), '
+                              'title VARCHAR(255), role CHAR(1))'])
+    source = tmp_path / "employees.csv"
+    source.write_text(S.EMPLOYEE.header + "\n7,555,lecturer,t\nx,555,lecturer,t\n")
+    options = {"target": url, "properties": {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}}
+    for chosen in ({}, options):
+        with pytest.raises(ingest.LoadRejected):
+            loading.load_employee(spark, str(source), on_error="fail", **chosen)
+    loading.load_employee(spark, str(source), quarantine=str(tmp_path / "q"), **options)
+    back = spark.read.jdbc(url, '"Employee"', properties=options["properties"]).collect()
+    assert [tuple(r) for r in back] == [(7, "555", "lecturer", "t")]
+    assert [(r["line_no"], r["value"]) for r in spark.read.parquet(str(tmp_path / "q")).collect()] == [(3, "x,555,lecturer,t")]
+    conn.close()
+
+
 def test_parquet_append_needs_existing_target(spark, tmp_path):
     df = spark.createDataFrame([(1, "a")], "user_id int, credentials string")
     with pytest.raises(sinks.MissingTarget):
