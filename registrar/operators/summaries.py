@@ -92,6 +92,28 @@ def student_grade_average(grades: DataFrame) -> DataFrame:
     )
 
 
+def student_transcripts(grades: DataFrame, people: DataFrame, sessions: DataFrame, departments: DataFrame) -> DataFrame:
+    """Per student of ``grades``: names, and the graded sessions in order of time with title, department and grade.
+
+    Repeated grades count once; two grades in one session are two entries.
+    A student without a known grade has no entries.
+    """
+    graded = grades.select(_long("user_id"), _long("session_id"), "grade").distinct()
+    named = departments.select("department_id", F.col("name").alias("department"))
+    held = (sessions.join(named, "department_id", "left")
+            .select(_long("session_id"), "title", "department", "start_time"))
+    entry = F.struct("session_id", "title", "department", "start_time", "grade")
+    placed = F.struct(F.col("start_time").isNull().alias("undated"), "start_time", "session_id", "grade", entry.alias("entry"))
+    listed = (graded.join(held, "session_id", "left").groupBy("user_id")
+              .agg(F.avg("grade").alias("mean_grade"),
+                   F.sort_array(F.collect_list(F.when(F.col("grade").isNotNull(), placed))).alias("placed"))
+              .select("user_id", "mean_grade", F.col("placed.entry").alias("entries")))
+    names = people.groupBy(_long("user_id")).agg(F.min("first_name").alias("first_name"), F.min("last_name").alias("last_name"))
+    n_sessions = F.size(F.array_compact(F.array_distinct("entries.session_id"))).cast("long")
+    return listed.join(names, "user_id", "left").select(
+        "user_id", "first_name", "last_name", n_sessions.alias("n_sessions"), "mean_grade", "entries")
+
+
 def _grades_per_pair(grades: DataFrame) -> DataFrame:
     """Non-NULL grades reduced to one row per (session_id, user_id)."""
     return (grades.where(F.col("grade").isNotNull())

@@ -24,6 +24,12 @@ def student_grade_average(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.student_grade_average(Tables(spark, folder).grades)
 
 
+def student_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per student: names and every graded session with title, department, time and grade."""
+    t = Tables(spark, folder)
+    return summaries.student_transcripts(t.grades, t.people, t.sessions, t.departments)
+
+
 def department_grade_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per department: grades, students, sessions and mean grade."""
     t = Tables(spark, folder)
