@@ -14,7 +14,9 @@
    link between components is lost and pairs are never listed.
 4. A candidate pair's signatures are compared in batches.  After each batch the
    pair is dropped if the probability that its similarity reaches the threshold
-   is below `miss` given the matches so far.
+   is below `miss` given the matches so far.  Blocks also hold each member's
+   smallest shingle hashes, which are the full set of most texts: pairs that
+   stay just below the threshold end there instead of fetching both texts.
 5. Pairs that survive are confirmed on their full shingle sets, and confirmed
    links are joined to connected components.
 """
@@ -23,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from math import comb, log
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +42,8 @@ BANDS, MOST_ROWS = 40, 8
 HASHES = BANDS * MOST_ROWS
 BATCH = 40
 BLOCK = 2048
+#: Shingle hashes that a block holds of each member.
+SMALLEST = 1024
 MEMBERS_PER_TASK_GROUP = 256
 
 _random = np.random.default_rng(19970611)
@@ -110,6 +115,39 @@ def _shingles(width: int):
     return run
 
 
+def _smallest_hashes(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = utf8_column(batch.column("text"))
+            for a, b in slices(offsets):
+                sets = shingle_sets(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], width)
+                smallest = [(s[:SMALLEST] >> np.uint64(32)).astype(np.uint32).tobytes() for s in sets]
+                yield pa.RecordBatch.from_arrays([batch.column("id").slice(a, b - a), pa.array(smallest, pa.binary())],
+                                                 names=["id", "smallest"])
+    return run
+
+
+def possibly_similar(own: np.ndarray, others: list[np.ndarray], percent: int, miss: float) -> np.ndarray:
+    """Which of the others' smallest shingle hashes allow the similarity with one's own.
+
+    Sets of fewer than `SMALLEST` hashes are complete and decide exactly.  Of
+    longer ones only the hashes up to the smaller last one are known on both
+    sides; they are a random sample of the union, and a pair is dropped when
+    its chance to reach the threshold is below `miss`.
+    """
+    unlimited, share = np.uint32(2**32 - 1), percent / 100
+    lengths = np.array([len(o) for o in others])
+    hashes, owners = np.concatenate(others), np.repeat(np.arange(len(others)), lengths)
+    limits = np.where(lengths < SMALLEST, unlimited, [o[-1] for o in others])
+    limits = np.minimum(limits, own[-1] if len(own) == SMALLEST else unlimited)
+    known = hashes <= limits[owners]
+    same = known & (own[np.minimum(np.searchsorted(own, hashes), len(own) - 1)] == hashes)
+    shared = np.bincount(owners[same], minlength=len(others))
+    union = np.bincount(owners[known], minlength=len(others)) + np.searchsorted(own, limits, "right") - shared
+    doubt = -NormalDist().inv_cdf(miss) * np.sqrt(share * (1 - share) * union) + 1
+    return 100 * (shared + np.where(limits < unlimited, doubt, 0)) >= percent * union
+
+
 def needed_matches(percent: int, miss: float) -> list[int]:
     """For each batch of signature values, the fewest matches that keep a candidate.
 
@@ -144,11 +182,14 @@ def _promising(needed: list[int]):
     return run
 
 
-def _compare_blocks(needed: list[int]):
+def _compare_blocks(percent: int, miss: float):
     """Likely links among the unconnected members of sorted groups, each one block or two blocks of a bucket."""
-    def likely(members: list[tuple[int, int, bytes]]) -> Iterator[tuple[int, int]]:
+    needed = needed_matches(percent, miss)
+
+    def likely(members: list[tuple[int, int, bytes, bytes]]) -> Iterator[tuple[int, int]]:
         ids, components = (np.array([m[i] for m in members]) for i in (0, 1))
         values = np.frombuffer(b"".join(m[2] for m in members), np.uint8).reshape(-1, HASHES)
+        smallest = [np.frombuffer(m[3], np.uint32) for m in members]
         for i in range(len(members) - 1):
             others = i + 1 + np.flatnonzero(components[i + 1:] != components[i])
             matches = np.zeros(len(others), np.int64)
@@ -158,6 +199,8 @@ def _compare_blocks(needed: list[int]):
                 others, matches = others[matches >= least], matches[matches >= least]
                 if not len(others):
                     break
+            if len(others):
+                others = others[possibly_similar(smallest[i], [smallest[j] for j in others], percent, miss)]
             for j in others.tolist():
                 yield max(ids[i], ids[j]), min(ids[i], ids[j])
 
@@ -166,7 +209,7 @@ def _compare_blocks(needed: list[int]):
         for batch in batches:
             found: set[tuple[int, int]] = set()
             keys = zip(*(batch.column(c).to_pylist() for c in ("band", "low", "high")))
-            rows = zip(*(batch.column(c).to_pylist() for c in ("id", "component", "signature")))
+            rows = zip(*(batch.column(c).to_pylist() for c in ("id", "component", "signature", "smallest")))
             for key, row in zip(keys, rows):
                 if key != group:
                     found.update(likely(members))
@@ -182,18 +225,21 @@ def _pairs(found: set[tuple[int, int]]) -> pa.RecordBatch:
 
 
 def likely_links(buckets: DataFrame, components: DataFrame, described: DataFrame, percent: int, miss: float) -> DataFrame:
-    """Candidate pairs ``a, b`` of different components inside the buckets, after pruning by signatures."""
+    """Candidate pairs ``a, b`` of different components inside the buckets, after pruning.
+
+    `described` has the ``signature`` and the ``smallest`` hashes of each ``id``.
+    """
     rows = buckets.join(components, buckets.id == components.node).select("band", "id", "rank", "component")
     open_ = (rows.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"),
                                       F.max("rank").alias("last")).where("least != most"))
     own, last = F.floor(F.col("rank") / BLOCK), F.floor(F.col("last") / BLOCK)
     dealt = (rows.join(open_, "band").select("band", "id", "component", own.alias("own"),
                                              F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("other")))
-    return (dealt.join(described.select("id", "signature"), "id")
+    return (dealt.join(described.select("id", "signature", "smallest"), "id")
             .select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                    "id", "component", "signature")
+                    "id", "component", "signature", "smallest")
             .repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
-            .mapInArrow(_compare_blocks(needed_matches(percent, miss)), "a long, b long").distinct())
+            .mapInArrow(_compare_blocks(percent, miss), "a long, b long").distinct())
 
 
 def _confirm(width: int, percent: int):
@@ -296,7 +342,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     likely = materialize(pivot_links(pairs, able, percent, miss), folder, "pivot-pairs")
     links = links.unionByName(materialize(confirmed_links(likely, texts, words, percent), folder, "pivot-links"))
     components = connected_components(links)
-    likely = materialize(likely_links(buckets, components, able, percent, miss), folder, "block-pairs")
+    smallest = texts.mapInArrow(_smallest_hashes(words), "id long, smallest binary").dropDuplicates(["id"])
+    likely = materialize(likely_links(buckets, components, able.join(smallest, "id"), percent, miss), folder, "block-pairs")
     found = materialize(confirmed_links(likely, texts, words, percent), folder, "block-links")
     if found.head(1):
         components = connected_components(links.unionByName(found))

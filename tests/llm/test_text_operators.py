@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from registrar.llm import bpe
 from registrar.llm.contamination import common_subsequence, contaminated_documents
-from registrar.llm.neardup import near_duplicates
+from registrar.llm.neardup import SMALLEST, near_duplicates, possibly_similar
 from registrar.llm.repeats import without_repeats
 from registrar.llm.suffixes import common_prefixes, suffix_array
 
@@ -124,3 +124,16 @@ def test_empty_tables(docs):
     none = docs.where(F.lit(False))
     assert near_duplicates(none).count() == 0
     assert without_repeats(none).count() == 0
+
+
+def test_smallest_shingle_hashes_never_rule_out_a_similar_pair():
+    rng = np.random.default_rng(11)
+    for size in (3, 90, 900, 20_000):
+        own = np.sort(rng.choice(2**32, size, replace=False).astype(np.uint32))
+        others = [np.sort(np.concatenate((own[rng.random(size) < share], rng.integers(0, 2**32, size // 20, np.uint32))))
+                  for share in np.linspace(0.5, 1, 30) if size * share > 2]
+        similar = [100 * len(np.intersect1d(own, o)) >= 85 * len(np.union1d(own, o)) for o in others]
+        possible = possibly_similar(own[:SMALLEST], [o[:SMALLEST] for o in others], 85, 1e-5)
+        assert possible[similar].all()
+        assert size >= SMALLEST or possible.tolist() == similar
+        assert not possible[0]
