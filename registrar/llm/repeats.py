@@ -2,11 +2,10 @@
 
 1. Each text is cut into segments of consecutive windows of `length` bytes.  A
    segment's key is the smallest hash of the 32-byte strings inside its
-   windows, so equal windows have equal keys wherever they stand.  Keys held by
-   a single segment of the corpus cannot repeat and end here.
-2. The other segments meet by key; each task sends the bytes of equal segments
-   once.  Equal segments are neighbours after a sort: the first stays, the rest
-   are repeats as a whole.  What is left fills shards of about a megabyte.
+   windows, so equal windows have equal keys wherever they stand.
+2. Segments meet by key, as hashes.  Of equal segments the first stays and the
+   rest are repeats as a whole.  Only different segments under one key can still
+   share a window: their bytes are fetched and fill shards of about a megabyte.
 3. A shard's suffix array and common prefixes show the windows that occur more
    than once; all but the earliest are repeats.
 4. Repeated ranges return to their documents, which are cut once.
@@ -28,14 +27,15 @@ from registrar.llm.words import mix, range_hashes, slices, utf8_column
 
 GRAM = 32
 SHARD_BYTES = 1 << 20
-REMEMBERED = 1 << 20
 _SPREAD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 _PLACE_BITS = 22
+#: Keys keep 48 bits: a chance match only brings segments together that then differ.
+_KEY_SHIFT = np.uint64(16)
 _NO_ID = -2**63
 
 
-def _segments(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys, first windows and window counts of the segments of some bytes (fewer than 2^22)."""
+def _segments(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Keys, hashes, first windows and window counts of the segments of some bytes (fewer than 2^22)."""
     size = len(data)
     padded = np.concatenate((data, np.zeros(8, np.uint8))).astype(np.uint64)
     chunks = padded[:size].copy()
@@ -56,7 +56,9 @@ def _segments(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np
         lowest = np.minimum(lowest[:reach - span], lowest[span - reach:])
     places = (lowest & np.uint64((1 << _PLACE_BITS) - 1)).astype(np.int64)
     firsts = np.concatenate(([0], np.flatnonzero(places[1:] != places[:-1]) + 1))
-    return grams[places[firsts]].view(np.int64), firsts, np.diff(np.append(firsts, len(places)))
+    counts = np.diff(np.append(firsts, len(places)))
+    hashes = range_hashes(data, firsts, firsts + counts + length - 1)
+    return (grams[places[firsts]] >> _KEY_SHIFT).view(np.int64), hashes.view(np.int64), firsts, counts
 
 
 def _cut(length: int):
@@ -64,61 +66,71 @@ def _cut(length: int):
         for batch in batches:
             data, offsets = utf8_column(batch.column("text"))
             for first, last in slices(offsets):
-                rows, keys, firsts, counts = [], [], [], []
+                rows, keys, hashes, places = [], [], [], []
                 block = SHARD_BYTES
                 for row in range(first, last):
                     a, b = int(offsets[row]), int(offsets[row + 1])
                     for start in range(a, b - length + 1, block):
-                        key, at, windows = _segments(data[start:min(start + block + length - 1, b)], length)
+                        key, own, at, windows = _segments(data[start:min(start + block + length - 1, b)], length)
                         rows.append(np.full(len(key), row))
                         keys.append(key)
-                        firsts.append(at + (start - a))
-                        counts.append(windows)
+                        hashes.append(own)
+                        places.append((at + (start - a)) * 128 + windows)
                 if rows:
                     taken = pa.array(np.concatenate(rows))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(keys)), batch.column("id").take(taken),
-                         batch.column("version").take(taken),
-                         pa.array(np.concatenate(firsts) * 128 + np.concatenate(counts))],
-                        names=["key", "id", "version", "place"])
+                        [pa.array(np.concatenate(keys)), pa.array(np.concatenate(hashes)), batch.column("id").take(taken),
+                         batch.column("version").take(taken), pa.array(np.concatenate(places))],
+                        names=["key", "hash", "id", "version", "place"])
     return run
 
 
+def _merged(starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The maximal runs covered by some ranges."""
+    if len(starts):
+        order = np.argsort(starts, kind="stable")
+        starts, reach = starts[order], np.maximum.accumulate(ends[order])
+        gaps = np.flatnonzero(starts[1:] > reach[:-1])
+        yield from zip(starts[np.append(0, gaps + 1)].tolist(), reach[np.append(gaps, len(reach) - 1)].tolist())
+
+
 def _fetch(length: int):
-    """A hash of each listed segment of each text, and its bytes unless this task has sent equal ones."""
+    """The bytes of each text's listed segments, and the merged ranges of those without a key, which are repeats."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent: set[int] = set()
         for batch in batches:
             data, offsets = utf8_column(batch.column("text"))
             lists = batch.column("segments")
             bounds, found = lists.offsets.to_numpy(), lists.values
-            key, place = found.field("key"), found.field("place").to_numpy()
+            place = found.field("place").to_numpy()
+            begins, stops = place >> 7, (place >> 7) + (place & 127) + length - 1
+            open_ = found.field("key").is_valid().to_numpy(zero_copy_only=False)
             for first, last in slices(offsets):
-                a, b = int(bounds[first]), int(bounds[last])
-                rows = np.repeat(np.arange(first, last), np.diff(bounds[first:last + 1]))
-                starts = (place[a:b] >> 7) + offsets[rows]
-                sizes = (place[a:b] & 127) + length - 1
+                at = int(bounds[first]) + np.flatnonzero(open_[bounds[first]:bounds[last]])
+                rows = np.searchsorted(bounds, at, "right") - 1
+                sizes = stops[at] - begins[at]
                 ends = np.concatenate(([0], np.cumsum(sizes)))
-                picked = data[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], sizes)]
-                hashes = range_hashes(picked, ends[:-1], ends[1:]).view(np.int64)
-                new = np.zeros(b - a, bool)
-                for i, value in enumerate(hashes.tolist()):
-                    if value not in sent:
-                        new[i] = True
-                        sent.add(value)
-                if len(sent) > REMEMBERED:
-                    sent.clear()
-                ends = np.concatenate(([0], np.cumsum(np.where(new, sizes, 0)))).astype(np.int32)
-                segments = pa.Array.from_buffers(pa.binary(), b - a, [
-                    pa.py_buffer(np.packbits(new, bitorder="little")), pa.py_buffer(ends),
-                    pa.py_buffer(picked[np.repeat(new, sizes)])])
-                taken = pa.array(rows)
-                yield pa.RecordBatch.from_arrays(
-                    [key.slice(a, b - a), pa.array(hashes), segments, batch.column("id").take(taken), batch.column("version").take(taken),
-                     pa.array(place[a:b])], names=["key", "hash", "segment", "id", "version", "place"])
+                picked = data[np.arange(ends[-1]) + np.repeat(begins[at] + offsets[rows] - ends[:-1], sizes)]
+                segments = pa.Array.from_buffers(pa.binary(), len(at), [
+                    None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(picked)])
+                yield _rows(batch, rows, found.field("key").take(pa.array(at)), segments, begins[at], stops[at])
+                runs = []
+                for row in range(first, last):
+                    own = slice(bounds[row], bounds[row + 1])
+                    runs += [(row, *x) for x in _merged(begins[own][~open_[own]], stops[own][~open_[own]])]
+                if runs:
+                    rows, *ranges = np.array(runs).T
+                    yield _rows(batch, rows, batch.column("id").take(pa.array(rows)), pa.nulls(len(runs), pa.binary()), *ranges)
     return run
 
 
+def _rows(batch: pa.RecordBatch, rows: np.ndarray, keys: pa.Array, segments: pa.Array, begins: np.ndarray,
+          stops: np.ndarray) -> pa.RecordBatch:
+    taken = pa.array(rows)
+    return pa.RecordBatch.from_arrays(
+        [keys, segments, batch.column("id").take(taken), batch.column("version").take(taken), pa.array(begins), pa.array(stops)],
+        names=["key", "segment", "id", "version", "from", "to"])
+
+
 def repeated_windows(segments: list[bytes], owners: list[tuple], length: int) -> list[tuple]:
     """``(id, version, from, to)`` of the byte ranges of some distinct segments that occur earlier among them."""
     order = sorted(range(len(segments)), key=owners.__getitem__)
@@ -148,26 +160,25 @@ def repeated_windows(segments: list[bytes], owners: list[tuple], length: int) ->
 
 def _compare(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segments: list[bytes | None] = []
+        segments: list[bytes] = []
         owners: list[tuple] = []
-        size, key, kind, owner = 0, None, None, None
+        size, key = 0, None
         for batch in batches:
             found = []
-            columns = (batch.column(c).to_pylist() for c in ("key", "hash", "segment", "id", "version", "place"))
-            for own_key, own_kind, segment, number, version, place in zip(*columns):
+            columns = (batch.column(c).to_pylist() for c in ("key", "segment", "id", "version", "from", "to"))
+            for own_key, segment, number, version, begin, stop in zip(*columns):
+                if segment is None:
+                    found.append((number, version, begin, stop))
+                    continue
                 if own_key != key and size >= SHARD_BYTES:
                     found += repeated_windows(segments, owners, length)
                     segments, owners, size = [], [], 0
-                now = (number, version, place >> 7)
-                if own_key != key or own_kind != kind:
-                    segments.append(None)
-                    owners.append(now)
-                elif now != owner:
-                    found.append((*now, now[2] + (place & 127) + length - 1))
-                if segments[-1] is None and segment is not None:
-                    segments[-1] = segment
+                owner = (number, version, begin)
+                if own_key != key or owner != owners[-1]:
+                    segments.append(segment)
+                    owners.append(owner)
                     size += len(segment)
-                key, kind, owner = own_key, own_kind, now
+                key = own_key
             yield _ranges(found)
         if segments:
             yield _ranges(repeated_windows(segments, owners, length))
@@ -185,15 +196,6 @@ _CUT = T.StructType([T.StructField("kept", T.BinaryType()), T.StructField("n_rem
                      T.StructField("n_spans", T.LongType())])
 
 
-def _merged(starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int]]:
-    """The maximal runs covered by some ranges."""
-    if len(starts):
-        order = np.argsort(starts, kind="stable")
-        starts, reach = starts[order], np.maximum.accumulate(ends[order])
-        gaps = np.flatnonzero(starts[1:] > reach[:-1])
-        yield from zip(starts[np.append(0, gaps + 1)].tolist(), reach[np.append(gaps, len(reach) - 1)].tolist())
-
-
 def _without(whole_characters: bool):
     @F.arrow_udf(_CUT)
     def cut(text: pa.Array, ranges: pa.Array) -> pa.Array:
@@ -237,12 +239,16 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
                         F.hash(text_column).alias("version"), F.col(text_column).alias("text"),
                         *([F.struct(*[F.col(f"`{c}`") for c in others]).alias("others")] if others else []))
     texts = keyed.select("id", "version", "text")
-    segments = texts.mapInArrow(_cut(length), "key long, id long, version int, place long")
-    shared = (segments.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1")
+    segments = texts.mapInArrow(_cut(length), "key long, hash long, id long, version int, place long")
+    equal, related = Window.partitionBy("key", "hash"), Window.partitionBy("key")
+    # Rows equal in id and text are one document: their equal segments share a rank.
+    met = (segments.withColumn("rank", F.rank().over(equal.orderBy("id", "version", "place")))
+           .withColumn("differ", F.min("hash").over(related) != F.max("hash").over(related)))
+    shared = (met.where("rank > 1 OR differ").withColumn("key", F.when(F.col("rank") == 1, F.col("key")))
               .groupBy("id", "version").agg(F.collect_list(F.struct("key", "place")).alias("segments")))
     ranges = (texts.join(shared, ["id", "version"]).select("id", "version", "text", "segments")
-              .mapInArrow(_fetch(length), "key long, hash long, segment binary, id long, version int, place long")
-              .repartition("key").sortWithinPartitions("key", "hash", "id", "version", "place")
+              .mapInArrow(_fetch(length), "key long, segment binary, id long, version int, `from` long, `to` long")
+              .repartition("key").sortWithinPartitions("key", "id", "version", "from")
               .mapInArrow(_compare(length), "id long, version int, `from` long, `to` long")
               .groupBy("id", "version").agg(F.collect_list(F.struct("from", "to")).alias("ranges")))
     cut = keyed.join(ranges, ["id", "version"], "left").withColumn("cut", _without(whole_characters)("text", "ranges"))

@@ -71,7 +71,7 @@ def slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int,
 
 
 def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = _BYTE_VALUES) -> np.ndarray:
-    """The hash of each of some consecutive, disjoint ranges of bytes.
+    """The hash of each of some ranges of bytes, whose starts and ends both ascend.
 
     They are hashed in blocks that end where a range ends, so temporary arrays
     stay small however long the data is.
