@@ -3,7 +3,8 @@
 1. Document frequencies of hashed words are counted over all documents.
 2. The benchmark's passages, of up to 64 words, become TF-IDF vectors.  A randomized SVD, whose
    products Spark computes from the passages and sums by word, gives the latent
-   space in which they differ.
+   space in which they differ.  A space has as many dimensions as passages, at
+   most `RANK`, so none of them fades; further passages get a space of their own.
 3. Every text is read as overlapping passages of 16 words.  A passage whose
    known words are too small a part of it to reach the cosine threshold is
    dropped; the others are compared with the benchmark in the latent space.
@@ -21,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrar.llm.words import slices, utf8_column, word_hashes
@@ -114,6 +115,20 @@ def read_items(benchmark: DataFrame, id_column: str, text_column: str, answer_co
         yield block()
 
 
+@dataclass
+class Space:
+    """The latent space of up to `RANK` passages.
+
+    `rows` has the basis row of each word of the block's vocabulary, -1 for
+    words of other spaces, and ends in -1 for unknown words.
+    """
+
+    rows: np.ndarray
+    basis: np.ndarray
+    latent: np.ndarray
+    owners: np.ndarray
+
+
 def _hashed(text: str) -> np.ndarray:
     data = np.frombuffer(text.encode(), np.uint8)
     return word_hashes(data, np.array([0, len(data)]))[0]
@@ -165,9 +180,27 @@ def common_subsequence(left: np.ndarray, right: np.ndarray) -> int:
     return int(row[-1])
 
 
+def _near(space: Space, places: np.ndarray, factors: np.ndarray, weight: np.ndarray, start: np.ndarray, end: np.ndarray,
+          norm: np.ndarray) -> Iterator[tuple[int, int, float]]:
+    """Passages of some texts near an item in its latent space: the passage's number, the item's and the cosine."""
+    rows = space.rows[places]
+    inside = np.concatenate(([0], np.cumsum(np.where(rows >= 0, weight, 0))))
+    # The cosine with any item is at most the known words' part of the passage.
+    likely = np.flatnonzero(inside[end] - inside[start] >= COSINE**2 * np.maximum(norm, 1e-9))
+    for first in range(0, len(likely), 512):
+        part = likely[first:first + 512]
+        at = start[part][:, None] + np.arange(PASSAGE)
+        inner = np.minimum(at, len(rows) - 1)
+        own = np.where(at < end[part][:, None], rows[inner], -1)
+        vectors = np.einsum("ij,ijk->ik", np.where(own >= 0, factors[inner], 0).astype(np.float32), space.basis[own])
+        cosines = vectors @ space.latent.T / np.sqrt(np.maximum(norm[part], 1e-9))[:, None]
+        near, passage = np.nonzero(cosines >= COSINE)
+        yield from zip(part[near].tolist(), space.owners[passage].tolist(), cosines[near, passage].tolist())
+
+
 def _search(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        idf, known, basis, items, latent = shared.value
+        idf, known, spaces, items = shared.value
         squares = idf.astype(np.float64) ** 2
         for batch in batches:
             data, offsets = utf8_column(batch.column("text"))
@@ -180,7 +213,6 @@ def _search(shared):
                 places = known[terms]
                 weight = squares[terms]
                 whole = np.concatenate(([0], np.cumsum(weight)))
-                inside = np.concatenate(([0], np.cumsum(np.where(places >= 0, weight, 0))))
                 counts = np.diff(firsts)
                 passages = np.maximum(-(-(counts - STEP) // STEP), 1) * (counts > 0)
                 owner = np.repeat(np.arange(b - a), passages)
@@ -188,31 +220,21 @@ def _search(shared):
                 start = firsts[owner] + order * STEP
                 end = np.minimum(start + PASSAGE, firsts[owner + 1])
                 norm = whole[end] - whole[start]
-                # The cosine with any item is at most the known words' part of the passage.
-                likely = np.flatnonzero(inside[end] - inside[start] >= COSINE**2 * np.maximum(norm, 1e-9))
-                for first in range(0, len(likely), 512):
-                    part = likely[first:first + 512]
-                    at = start[part][:, None] + np.arange(PASSAGE)
-                    own = np.where(at < end[part][:, None], places[np.minimum(at, len(words) - 1)], -1)
-                    factors = np.where(own >= 0, idf[terms[np.minimum(at, len(words) - 1)]], 0).astype(np.float32)
-                    vectors = np.einsum("ij,ijk->ik", factors, basis[own])
-                    cosines = vectors @ latent.T / np.sqrt(np.maximum(norm[part], 1e-9))[:, None]
-                    near, passage = np.nonzero(cosines >= COSINE)
-                    pairs: dict[tuple[int, int], float] = {}
-                    for i, j in zip(near.tolist(), passage.tolist()):
-                        key = (int(part[i]), int(items.owners[j]))
-                        pairs[key] = max(pairs.get(key, 0.0), float(cosines[i, j]))
-                    for (i, item), cosine in pairs.items():
-                        own_words = items.words[item]
-                        low = max(int(start[i]) - len(own_words), int(firsts[owner[i]]))
-                        around = words[low:min(int(end[i]) + len(own_words), int(firsts[owner[i] + 1]))]
-                        share = common_subsequence(own_words, around) / len(own_words)
-                        if share < COMMON:
-                            continue
-                        answer = common_subsequence(items.answers[item], around) / max(len(items.answers[item]), 1)
-                        if share >= VERBATIM or answer >= ANSWER:
-                            rows.append(a + int(owner[i]))
-                            found.append((items.ids[item], cosine, share, answer))
+                pairs: dict[tuple[int, int], float] = {}
+                for space in spaces:
+                    for i, item, cosine in _near(space, places, idf[terms], weight, start, end, norm):
+                        pairs[i, item] = max(pairs.get((i, item), 0.0), cosine)
+                for (i, item), cosine in pairs.items():
+                    own_words = items.words[item]
+                    low = max(int(start[i]) - len(own_words), int(firsts[owner[i]]))
+                    around = words[low:min(int(end[i]) + len(own_words), int(firsts[owner[i] + 1]))]
+                    share = common_subsequence(own_words, around) / len(own_words)
+                    if share < COMMON:
+                        continue
+                    answer = common_subsequence(items.answers[item], around) / max(len(items.answers[item]), 1)
+                    if share >= VERBATIM or answer >= ANSWER:
+                        rows.append(a + int(owner[i]))
+                        found.append((items.ids[item], cosine, share, answer))
             columns = list(zip(*found)) or [(), (), (), ()]
             kinds = (pa.int64(), pa.float64(), pa.float64(), pa.float64())
             yield pa.RecordBatch.from_arrays(
@@ -240,13 +262,9 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, id_column: str
         vocabulary = np.unique(_terms(np.concatenate(items.words)))
         known = np.full(1 << TERM_BITS, -1, np.int32)
         known[vocabulary] = np.arange(len(vocabulary))
-        sparse = [(i, *_sparse(known, idf, p)) for i, p in enumerate(items.passages)]
-        passages = spark.createDataFrame(
-            pa.table({"number": [x[0] for x in sparse], "terms": pa.array([x[1] for x in sparse], pa.list_(pa.int64())),
-                      "weights": pa.array([x[2] for x in sparse], pa.list_(pa.float32()))}))
-        basis = latent_basis(passages, len(vocabulary), min(RANK, len(vocabulary)))
-        latent = np.stack([np.array(w, np.float32) @ basis[t] / max(np.linalg.norm(w), 1e-9) for _, t, w in sparse])
-        shared = spark.sparkContext.broadcast((idf, known, basis, items, latent))
+        spaces = [_space(spark, [_sparse(known, idf, p) for p in items.passages[i:i + RANK]], items.owners[i:i + RANK], len(vocabulary))
+                  for i in range(0, len(items.passages), RANK)]
+        shared = spark.sparkContext.broadcast((idf, known, spaces, items))
         block = texts.mapInArrow(_search(shared), "id long, item_id long, cosine double, common double, answer double")
         found = block if found is None else found.unionByName(block)
     if found is None:
@@ -255,6 +273,20 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, id_column: str
             .agg(*[F.max(c).alias(c) for c in ("cosine", "common", "answer")]).withColumnRenamed("id", id_column))
 
 
+def _space(spark: SparkSession, sparse: list[tuple[np.ndarray, np.ndarray]], owners: np.ndarray, vocabulary: int) -> Space:
+    own = np.unique(np.concatenate([terms for terms, _ in sparse]))
+    rows = np.full(vocabulary + 1, -1, np.int32)
+    rows[own] = np.arange(len(own))
+    terms, weights = [rows[t].astype(np.int64) for t, _ in sparse], [w for _, w in sparse]
+    passages = spark.createDataFrame(
+        pa.table({"number": np.arange(len(sparse)), "terms": pa.array(terms, pa.list_(pa.int64())),
+                  "weights": pa.array(weights, pa.list_(pa.float32()))}))
+    basis = latent_basis(passages, len(own), min(RANK, len(own)))
+    return Space(rows, basis, np.stack([w @ basis[t] for t, w in zip(terms, weights)]), owners)
+
+
 def _sparse(known: np.ndarray, idf: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places in the vocabulary and the weights of a passage's words, as a vector of length 1."""
     terms, counts = np.unique(_terms(words), return_counts=True)
-    return known[terms].astype(np.int64), counts * idf[terms]
+    weights = counts * idf[terms]
+    return known[terms], (weights / max(np.linalg.norm(weights), 1e-9)).astype(np.float32)

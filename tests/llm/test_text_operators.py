@@ -120,6 +120,14 @@ def test_benchmark_items_are_found_and_clean_documents_left(spark):
     assert common_subsequence(np.array([1, 2, 3, 4]), np.array([2, 9, 4, 1])) == 2
 
 
+def test_every_copied_item_of_a_large_benchmark_is_found(spark):
+    rng = np.random.default_rng(9)
+    items = [" ".join(f"w{i}" for i in rng.integers(0, 8000, 37)) for _ in range(1100)]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = contaminated_documents(benchmark.withColumnRenamed("item_id", "doc_id"), benchmark)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(1100)}
+
+
 def test_empty_tables(docs):
     none = docs.where(F.lit(False))
     assert near_duplicates(none).count() == 0
