@@ -7,7 +7,9 @@
    rest are repeats as a whole.  Only different segments under one key can still
    share a window: their bytes are fetched and fill shards of about a megabyte.
 3. A shard's suffix array and common prefixes show the windows that occur more
-   than once; all but the earliest are repeats.
+   than once; all but the earliest are repeats.  Where one key's segments fill
+   more than a shard, each shard's remaining windows are cut again by the hashes
+   of longer strings, at last of whole windows, and meet under these keys.
 4. Repeated ranges return to their documents, which are cut once.
 """
 
@@ -17,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +28,7 @@ from pyspark.sql.window import Window
 from registrar.llm.suffixes import common_prefixes, suffix_array
 from registrar.llm.words import mix, range_hashes, slices, utf8_column
 
-GRAM = 32
+GRAM, LONGER_GRAM = 32, 64
 SHARD_BYTES = 1 << 20
 _SPREAD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 _PLACE_BITS = 22
@@ -34,27 +37,32 @@ _KEY_SHIFT = np.uint64(16)
 _NO_ID = -2**63
 
 
-def _segments(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Keys, hashes, first windows and window counts of the segments of some bytes (fewer than 2^22)."""
+def _lowest(data: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the strings of `gram` bytes in some bytes (fewer than 2^22), and the place of each window's lowest."""
     size = len(data)
     padded = np.concatenate((data, np.zeros(8, np.uint8))).astype(np.uint64)
     chunks = padded[:size].copy()
     for i in range(1, 8):
         chunks |= padded[i:size + i] << np.uint64(8 * i)
-    count = size - GRAM + 1
+    count = size - gram + 1
     grams = chunks[:count] * _SPREAD[0]
-    for i in range(1, 4):
-        grams = (grams ^ (grams >> np.uint64(29))) + chunks[8 * i:8 * i + count] * _SPREAD[i]
+    for i, at in enumerate([*range(8, gram - 8, 8), gram - 8], 1):
+        grams = (grams ^ (grams >> np.uint64(29))) + chunks[at:at + count] * _SPREAD[i % 4]
     grams = mix(grams)
     # The lowest hash in a window, and of equal ones the leftmost, names its segment.
     lowest = (grams >> np.uint64(_PLACE_BITS) << np.uint64(_PLACE_BITS)) | np.arange(count, dtype=np.uint64)
-    span, reach = length - GRAM + 1, 1
+    span, reach = length - gram + 1, 1
     while reach * 2 <= span:
         lowest = np.minimum(lowest[:-reach], lowest[reach:])
         reach *= 2
     if reach < span:
         lowest = np.minimum(lowest[:reach - span], lowest[span - reach:])
-    places = (lowest & np.uint64((1 << _PLACE_BITS) - 1)).astype(np.int64)
+    return grams, (lowest & np.uint64((1 << _PLACE_BITS) - 1)).astype(np.int64)
+
+
+def _segments(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Keys, hashes, first windows and window counts of the segments of some bytes (fewer than 2^22)."""
+    grams, places = _lowest(data, length, GRAM)
     firsts = np.concatenate(([0], np.flatnonzero(places[1:] != places[:-1]) + 1))
     counts = np.diff(np.append(firsts, len(places)))
     hashes = range_hashes(data, firsts, firsts + counts + length - 1)
@@ -131,8 +139,14 @@ def _rows(batch: pa.RecordBatch, rows: np.ndarray, keys: pa.Array, segments: pa.
         names=["key", "segment", "id", "version", "from", "to"])
 
 
-def repeated_windows(segments: list[bytes], owners: list[tuple], length: int) -> list[tuple]:
-    """``(id, version, from, to)`` of the byte ranges of some distinct segments that occur earlier among them."""
+def repeated_windows(segments: list[bytes], owners: list[tuple], length: int, open_from: int,
+                     gram: int | None) -> tuple[list[tuple], list[tuple]]:
+    """The byte ranges of some segments that occur earlier among them, and what others may still repeat.
+
+    Ranges are ``(id, version, from, to)``.  The other windows of the segments
+    from number `open_from` on return as ``(key, segment, id, version, from,
+    to)``, cut by the lowest hash of the strings of `gram` bytes in them.
+    """
     order = sorted(range(len(segments)), key=owners.__getitem__)
     sizes = np.array([len(segments[i]) + 1 for i in order])
     heads = np.concatenate(([0], np.cumsum(sizes)))
@@ -144,52 +158,80 @@ def repeated_windows(segments: list[bytes], owners: list[tuple], length: int) ->
     suffixes = suffixes[whole[suffixes]]
     groups = np.flatnonzero(~repeats[suffixes])
     earliest = np.repeat(np.minimum.reduceat(suffixes, groups), np.diff(np.append(groups, len(suffixes))))
-    later = np.zeros(len(text) + 1, bool)
+    later = np.zeros(len(text), bool)
     later[suffixes[suffixes != earliest]] = True
-    edges = np.flatnonzero(later[1:] != later[:-1]) + 1
-    if later[0]:
-        edges = np.concatenate(([0], edges))
-    out = []
-    for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()):
-        i = int(owner[a])
-        number, version, start = owners[order[i]]
-        at = start + a - int(heads[i])
-        out.append((number, version, at, at + b - a + length - 1))
-    return out
-
-
-def _compare(length: int):
+
+    def placed(starts: np.ndarray, stops: np.ndarray) -> list[tuple]:
+        own = [owners[order[i]] for i in owner[starts].tolist()]
+        return [(number, version, begin + a, begin + b + length - 1) for (number, version, begin), a, b in
+                zip(own, (starts - heads[owner[starts]]).tolist(), (stops - heads[owner[starts]]).tolist())]
+
+    found = placed(*_runs(np.where(later, 0, -1)))
+    if open_from == len(segments):
+        return found, []
+    grams, places = _lowest(text, length, gram)
+    still = (whole & ~later & (np.array(order) >= open_from)[owner])[:len(places)]
+    starts, stops = _runs(np.where(still, places, -1))
+    keys = (grams[places[starts]] >> _KEY_SHIFT).view(np.int64).tolist()
+    cuts = [text[a:b + length - 1].tobytes() for a, b in zip(starts.tolist(), stops.tolist())]
+    return found, [(key, cut, *place) for key, cut, place in zip(keys, cuts, placed(starts, stops))]
+
+
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of equal values that are not -1."""
+    edges = np.concatenate(([0], np.flatnonzero(values[1:] != values[:-1]) + 1, [len(values)]))
+    kept = values[edges[:-1]] >= 0
+    return edges[:-1][kept], edges[1:][kept]
+
+
+def _compare(length: int, gram: int | None, shard_bytes: int):
+    """Ranges that repeat within a shard, without a segment, and segments that are to meet again.
+
+    Rows arrive sorted by key, id, version and place.  A key that fills more
+    than a shard is cut again by strings of `gram` bytes.  Without `gram`, keys
+    stand for whole windows, so a key's segments are equal and only one is held.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segments: list[bytes] = []
         owners: list[tuple] = []
-        size, key = 0, None
+        size, key, head, head_size, divided = 0, None, 0, 0, False
         for batch in batches:
-            found = []
+            open_ = batch.column("segment").is_valid()
+            yield pa.RecordBatch.from_arrays(batch.filter(pc.invert(open_)).columns, names=batch.schema.names)
+            batch = batch.filter(open_)
             columns = (batch.column(c).to_pylist() for c in ("key", "segment", "id", "version", "from", "to"))
+            found: list[tuple] = []
             for own_key, segment, number, version, begin, stop in zip(*columns):
-                if segment is None:
+                changes = own_key != key
+                owner = (number, version, begin)
+                if not changes and owner == owners[-1]:
+                    continue
+                if not changes and segment == segments[-1]:
                     found.append((number, version, begin, stop))
                     continue
-                if own_key != key and size >= SHARD_BYTES:
-                    found += repeated_windows(segments, owners, length)
-                    segments, owners, size = [], [], 0
-                owner = (number, version, begin)
-                if own_key != key or owner != owners[-1]:
-                    segments.append(segment)
-                    owners.append(owner)
-                    size += len(segment)
+                full = size >= shard_bytes or divided if changes else gram and size - head_size >= shard_bytes
+                if segments and full:
+                    open_from = 0 if divided else len(segments) if changes else head
+                    yield from _compared(*repeated_windows(segments, owners, length, open_from, gram))
+                    segments, owners, size, head_size, divided = [], [], 0, 0, not changes
+                if changes:
+                    head, head_size = len(segments), size
+                segments.append(segment)
+                owners.append(owner)
+                size += len(segment)
                 key = own_key
-            yield _ranges(found)
+            yield from _compared(found, [])
         if segments:
-            yield _ranges(repeated_windows(segments, owners, length))
+            yield from _compared(*repeated_windows(segments, owners, length, 0 if divided else len(segments), gram))
     return run
 
 
-def _ranges(found: list[tuple]) -> pa.RecordBatch:
-    columns = list(zip(*found)) or [(), (), (), ()]
-    kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64())
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                      names=["id", "version", "from", "to"])
+def _compared(found: list[tuple], still: list[tuple]) -> Iterator[pa.RecordBatch]:
+    rows = [(None, None, *x) for x in found] + still
+    if rows:
+        kinds = (pa.int64(), pa.binary(), pa.int64(), pa.int32(), pa.int64(), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
+                                         names=["key", "segment", "id", "version", "from", "to"])
 
 
 _CUT = T.StructType([T.StructField("kept", T.BinaryType()), T.StructField("n_removed", T.LongType()),
@@ -220,13 +262,14 @@ def _without(whole_characters: bool):
 
 
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                    length: int = 100, whole_characters: bool = False) -> DataFrame:
+                    length: int = 100, whole_characters: bool = False, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """The documents with three more columns: ``kept`` (binary), ``n_removed`` and ``n_spans``.
 
     `kept` is the text's UTF-8 bytes without every byte that lies in a string
     of `length` bytes which also starts earlier: in a document with a smaller
     id, or before in the same one.  Matches never cross documents and are
-    judged on the input.  `length` is between 40 and 128.  With
+    judged on the input.  `length` is between 40 and 128; a task compares about
+    `shard_bytes` (a megabyte at most) at once.  With
     `whole_characters`, a character of which only some bytes repeat stays.
 
     NULL texts are empty; a NULL id comes before all others.  Rows equal in id
@@ -246,11 +289,13 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
            .withColumn("differ", F.min("hash").over(related) != F.max("hash").over(related)))
     shared = (met.where("rank > 1 OR differ").withColumn("key", F.when(F.col("rank") == 1, F.col("key")))
               .groupBy("id", "version").agg(F.collect_list(F.struct("key", "place")).alias("segments")))
-    ranges = (texts.join(shared, ["id", "version"]).select("id", "version", "text", "segments")
-              .mapInArrow(_fetch(length), "key long, segment binary, id long, version int, `from` long, `to` long")
-              .repartition("key").sortWithinPartitions("key", "id", "version", "from")
-              .mapInArrow(_compare(length), "id long, version int, `from` long, `to` long")
-              .groupBy("id", "version").agg(F.collect_list(F.struct("from", "to")).alias("ranges")))
+    schema = "key long, segment binary, id long, version int, `from` long, `to` long"
+    pieces = (texts.join(shared, ["id", "version"]).select("id", "version", "text", "segments")
+              .mapInArrow(_fetch(length), schema))
+    for gram in (*([LONGER_GRAM] if LONGER_GRAM < length else []), length, None):
+        pieces = (pieces.repartition("key").sortWithinPartitions("key", "id", "version", "from")
+                  .mapInArrow(_compare(length, gram, shard_bytes), schema))
+    ranges = pieces.groupBy("id", "version").agg(F.collect_list(F.struct("from", "to")).alias("ranges"))
     cut = keyed.join(ranges, ["id", "version"], "left").withColumn("cut", _without(whole_characters)("text", "ranges"))
     restored: dict[str, Column] = {id_column: F.expr(f"nullif(id, {_NO_ID})"), text_column: F.col("text")}
     restored |= {c: F.col(f"others.`{c}`") for c in others}

@@ -6,10 +6,11 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from registrar.llm import bpe
+from registrar.llm import bpe, repeats
 from registrar.llm.contamination import common_subsequence, contaminated_documents
 from registrar.llm.neardup import SMALLEST, near_duplicates, possibly_similar
 from registrar.llm.repeats import without_repeats
@@ -68,6 +69,31 @@ def test_repeated_passages_match_a_scan_of_all_windows(docs):
     assert {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in found.collect()} == expected
 
 
+def test_one_line_in_ever_new_surroundings_is_compared_in_bounded_shards(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    line = "a line of a little more than seventy bytes that stands in many documents"
+
+    def letters(count: int) -> str:
+        return "".join(chr(97 + c) for c in rng.integers(0, 26, count))
+
+    ends = [letters(40) for _ in range(30)]
+    texts = [letters(90) + line + ends[i % 30][:i % 41] + letters(90) for i in range(400)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    whole = {r.doc_id: r[2:] for r in without_repeats(docs).collect()}
+    assert sum(r[1] > 0 for r in whole.values()) > 50
+    assert {r.doc_id: r[2:] for r in without_repeats(docs, shard_bytes=2000).collect()} == whole
+
+    key = pa.array([7] * 400)
+    rows = pa.RecordBatch.from_arrays(
+        [key, pa.array([t[60:200].encode() for t in texts]), pa.array(range(400)), pa.array([0] * 400, pa.int32()),
+         pa.array([60] * 400), pa.array([200] * 400)], names=["key", "segment", "id", "version", "from", "to"])
+    held = []
+    compared = repeats.repeated_windows
+    monkeypatch.setattr(repeats, "repeated_windows", lambda s, *a: held.append(sum(map(len, s))) or compared(s, *a))
+    assert sum(b.num_rows for b in repeats._compare(100, 64, 2000)(iter([rows]))) > 400
+    assert max(held) < 2200 and sum(held) == 400 * 140
+
+
 def test_repeated_rows_and_whole_characters(spark):
     rows = [(1, "é" * 100), (1, "é" * 100), (None, "unique " * 3), (2, "a" + "é" * 100)]
     found = without_repeats(spark.createDataFrame(rows, "doc_id long, text string"), whole_characters=True).collect()
