@@ -44,12 +44,16 @@ def render_turn(role: Column, text: Column) -> Column:
 
 
 def parse_turns(formatted: Column) -> Column:
-    """The turns of a formatted conversation, as an array of ``role, text, n_chars`` (the text's length as written)."""
+    """The turns of a formatted conversation, as an array of ``role, text, n_chars`` (the text's length as written).
+
+    A turn ends at its first ``<|im_end|>``.
+    """
     def turn(piece: Column) -> Column:
-        role = F.substring_index(piece, "\n", 1)
-        written = F.substring(piece, F.length(role) + 2, F.length(piece) - F.length(role) - 1 - len(END))
+        inner = F.substring_index(piece, END.rstrip(), 1)
+        role = F.substring_index(inner, "\n", 1)
+        written = F.substr(inner, F.length(role) + 2)
         return F.struct(unescape_role(role).alias("role"), unescape_text(written).alias("text"),
-                        F.greatest(F.length(written), F.lit(0)).alias("n_chars"))
+                        F.length(written).alias("n_chars"))
 
     pieces = F.split(formatted, r"<\|im_start\|>", -1)
     return F.transform(F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0))), turn)
