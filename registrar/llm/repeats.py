@@ -261,6 +261,12 @@ def _without(whole_characters: bool):
     return cut
 
 
+def dealt_by_key(pieces: DataFrame) -> DataFrame:
+    """Segments of one key in one task, in order; finished ranges, which have no key, are spread over all tasks."""
+    return (pieces.withColumn("key", F.coalesce("key", F.xxhash64("id", "version", "from")))
+            .repartition("key").sortWithinPartitions("key", "id", "version", "from"))
+
+
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     length: int = 100, whole_characters: bool = False, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """The documents with three more columns: ``kept`` (binary), ``n_removed`` and ``n_spans``.
@@ -293,8 +299,7 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     pieces = (texts.join(shared, ["id", "version"]).select("id", "version", "text", "segments")
               .mapInArrow(_fetch(length), schema))
     for gram in (*([LONGER_GRAM] if LONGER_GRAM < length else []), length, None):
-        pieces = (pieces.repartition("key").sortWithinPartitions("key", "id", "version", "from")
-                  .mapInArrow(_compare(length, gram, shard_bytes), schema))
+        pieces = dealt_by_key(pieces).mapInArrow(_compare(length, gram, shard_bytes), schema)
     ranges = pieces.groupBy("id", "version").agg(F.collect_list(F.struct("from", "to")).alias("ranges"))
     cut = keyed.join(ranges, ["id", "version"], "left").withColumn("cut", _without(whole_characters)("text", "ranges"))
     restored: dict[str, Column] = {id_column: F.expr(f"nullif(id, {_NO_ID})"), text_column: F.col("text")}

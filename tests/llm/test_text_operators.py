@@ -94,6 +94,17 @@ def test_one_line_in_ever_new_surroundings_is_compared_in_bounded_shards(spark,
     assert max(held) < 2200 and sum(held) == 400 * 140
 
 
+def test_finished_ranges_are_spread_over_the_tasks(spark):
+    rows = spark.range(400).selectExpr("CAST(NULL AS long) AS key", "id", "0 AS version", "0L AS `from`")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        counts = repeats.dealt_by_key(rows).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len(counts) == 8 and max(r["count"] for r in counts) < 100
+
+
 def test_repeated_rows_and_whole_characters(spark):
     rows = [(1, "é" * 100), (1, "é" * 100), (None, "unique " * 3), (2, "a" + "é" * 100)]
     found = without_repeats(spark.createDataFrame(rows, "doc_id long, text string"), whole_characters=True).collect()
