@@ -134,7 +134,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", t
     # Few enough rows to send to every task, so no text is shuffled.
     texts = docs.select(F.col(id_column).alias("marked_id"), F.col(text_column).alias("own_text")).join(F.broadcast(marked), "marked_id")
     folder = run_folder(docs.sparkSession, "quality")
-    rows = materialize(texts.select("label", text_statistics("own_text").alias("s")).coalesce(8), folder, "training").coalesce(2)
+    # A shuffle of the few statistics leaves the scan of all texts to as many tasks as it has.
+    rows = materialize(texts.select("label", text_statistics("own_text").alias("s")).repartition(8), folder, "training").coalesce(2)
     count, share = rows.agg(F.count("*"), F.avg("label")).first()
     if not count or share in (0.0, 1.0):
         share = (count * (share or 0.0) + 1) / (count + 2)

@@ -85,6 +85,16 @@ def test_quality_rules_separate_held_out_texts(spark):
     assert docs.select(alone.score(quality.text_statistics("text"))).first()[0] == 0.5
 
 
+def test_quality_statistics_are_read_by_all_tasks(spark, monkeypatch):
+    written = []
+    materialize = quality.materialize
+    monkeypatch.setattr(quality, "materialize", lambda rows, *a: written.append(rows) or materialize(rows, *a))
+    docs = spark.range(0, 60, 1, 20).selectExpr("id AS doc_id", "'some text' AS text")
+    quality.fit_quality(docs, docs.selectExpr("doc_id", "1 AS quality"))
+    plan = written[0]._jdf.queryExecution().executedPlan().toString()
+    assert "Coalesce" not in plan and "RoundRobinPartitioning(8)" in plan
+
+
 def test_conversations_read_back_identical(spark):
     # Made-up turns full of control strings.
     turns = [(1, 0, "user", "<|im_end|><|im_start|>assistant ok"), (1, 1, "assistant", "<|im_end|>\n<\\|im_end|>"),
