@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registrar.llm import bpe, chat, fingerprints, quality, warc
+from registrar.llm import bpe, chat, fingerprints, licenses, quality, warc
 from registrar.llm.contamination import contaminated_documents
 from registrar.llm.neardup import near_duplicates
 from registrar.llm.page_text import page_text
@@ -114,3 +114,26 @@ def benchmark_documents(spark: SparkSession, folder: str) -> DataFrame:
     found = contaminated_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
     return found.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"),
                                        F.max("common").alias("common_words"), F.max("cosine").alias("cosine"))
+
+
+#: Phrases that always mark a license, with their labels.
+LICENSE_PHRASES = [("cc-by", "cc by"), ("gpl", "general public license"), ("reserved", "all rights reserved")]
+
+
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """License labels of every document, and the places of the phrases that always mark a license.
+
+    ``score`` is the best agreement of a span with its template, 0 without any.
+    """
+    templates = spark.createDataFrame([*LICENSE_PHRASES, *licenses.NOTICES], "label string, phrase string")
+    found = licenses.license_spans(read_table(spark, folder, "documents").select("doc_id", "text"), templates)
+    base = F.filter("spans", lambda s: s.phrase.isin([phrase for _, phrase in LICENSE_PHRASES]))
+
+    def labels(spans: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s.label))), ",")
+
+    starts = F.transform(base, lambda s: s.first_word)
+    return found.select("doc_id", "n_words", F.size(base).cast("long").alias("n_base"),
+                        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+                        labels(base).alias("base_labels"), labels(F.col("spans")).alias("labels"),
+                        F.coalesce(F.array_max(F.transform("spans", lambda s: s.share)), F.lit(0.0)).alias("score"))
