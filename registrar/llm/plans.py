@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registrar.llm import bpe, chat, fingerprints, licenses, quality, warc
+from registrar.llm import bpe, chat, fingerprints, licenses, phrases, quality, warc
 from registrar.llm.contamination import contaminated_documents
 from registrar.llm.neardup import near_duplicates
 from registrar.llm.page_text import page_text
@@ -137,3 +137,8 @@ def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
                         F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
                         labels(base).alias("base_labels"), labels(F.col("spans")).alias("labels"),
                         F.coalesce(F.array_max(F.transform("spans", lambda s: s.share)), F.lit(0.0)).alias("score"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language of the documents."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
