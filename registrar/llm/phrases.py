@@ -30,7 +30,7 @@ SPARE = 4
 #: Size of the filter between the passes.
 FILTER_BITS = 1 << 27
 #: N-grams that a task holds before it summarizes them, and bytes of text that it cuts into words at once.
-HELD_GRAMS, TEXT_BYTES = 1 << 22, 1 << 22
+HELD_GRAMS, TEXT_BYTES = 1 << 21, 1 << 20
 KEY_BITS = 48
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -111,19 +111,26 @@ def _grams(batches: Iterator[pa.RecordBatch], most_words: int) -> Iterator[tuple
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Whole numbers below 2^48 byte by byte, all lowest bytes first: small numbers leave long runs of zeros."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].T.tobytes()
+    """Whole numbers in as few bytes each as the largest needs, a byte that tells how many, then all lowest bytes first."""
+    width = max((int(values.max()).bit_length() + 7) // 8, 1)
+    return bytes([width]) + values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    values = np.zeros((len(data) // 6, 8), np.uint8)
-    values[:, :6] = np.frombuffer(data, np.uint8).reshape(6, -1).T
+    width = data[0]
+    values = np.zeros(((len(data) - 1) // width, 8), np.uint8)
+    values[:, :width] = np.frombuffer(data, np.uint8, offset=1).reshape(width, -1).T
     return values.view("<u8").ravel()
 
 
+def _bounds(ranges: int) -> np.ndarray:
+    """The first key of each range, and the end of the last."""
+    return np.array([((r << KEY_BITS) + ranges - 1) // ranges for r in range(ranges + 1)], np.uint64)
+
+
 def _summarize(ranges: int, most_words: int):
     """Exact counts of the n-gram hashes of a task, per range of hashes, after a row that only tells how many there are."""
-    bounds = np.array([((r << KEY_BITS) + ranges - 1) // ranges for r in range(ranges + 1)], np.uint64)
+    bounds = _bounds(ranges)
 
     def rows(keys: np.ndarray, mass: np.ndarray) -> pa.RecordBatch:
         keys, counts = np.unique(keys, return_counts=True)
@@ -132,7 +139,7 @@ def _summarize(ranges: int, most_words: int):
         full = np.flatnonzero(cuts[:-1] < cuts[1:])
         return pa.RecordBatch.from_arrays([
             pa.array(full, pa.int32()), pa.nulls(len(full), pa.int64()),
-            pa.array([_packed(np.diff(keys[cuts[r]:cuts[r + 1]], prepend=np.uint64(0))) for r in full], pa.binary()),
+            pa.array([_packed(np.diff(keys[cuts[r]:cuts[r + 1]], prepend=bounds[r])) for r in full], pa.binary()),
             pa.array([_packed(counts[cuts[r]:cuts[r + 1]]) for r in full], pa.binary())], names=["part", "mass", "keys", "counts"])
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,7 +195,9 @@ def _frequent_bits(ranges: int, least_count: int, filter_bits: int):
 
     Rows come in the order of their ranges, those that tell a range's size first.
     """
-    def bits(part: int, summary: MisraGries) -> pa.RecordBatch:
+    bounds = _bounds(ranges)
+
+    def bits(summary: MisraGries) -> pa.RecordBatch:
         summary.settle()
         keys = summary.keys[summary.counts + summary.missed >= least_count]
         at = (keys >> np.uint64(KEY_BITS + 1 - filter_bits.bit_length())).astype(np.int64)
@@ -205,15 +214,15 @@ def _frequent_bits(ranges: int, least_count: int, filter_bits: int):
                 p, m, keys, counts = (c[row] for c in batch.columns)
                 if p.as_py() != part:
                     if summary:
-                        yield bits(part, summary)
+                        yield bits(summary)
                     part, mass, summary = p.as_py(), 0, None
                 if m.is_valid:
                     mass += m.as_py()
                     continue
                 summary = summary or MisraGries(SPARE * mass // least_count + 1)
-                summary.merge(np.cumsum(_unpacked(keys.as_py()), dtype=np.uint64), _unpacked(counts.as_py()).astype(np.int64))
+                summary.merge(bounds[part] + np.cumsum(_unpacked(keys.as_py()), dtype=np.uint64), _unpacked(counts.as_py()).astype(np.int64))
         if summary:
-            yield bits(part, summary)
+            yield bits(summary)
     return merge
 
 
