@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from registrar.operators import graph, intervals, learning, sketches, summaries
+from registrar.operators import graph, intervals, learning, planning, sketches, summaries
 from registrar.sources import Tables
 
 
@@ -182,3 +182,14 @@ def unmatched_signups_per_room(spark: SparkSession, folder: str) -> DataFrame:
 def signup_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly cohorts of students by first sign-up and their later monthly activity."""
     return summaries.signup_cohort_retention(Tables(spark, folder).room_signups)
+
+
+def room_assignment_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """A room for every booking, so that none overlap and all students signed up have a seat."""
+    t = Tables(spark, folder)
+    return planning.room_assignment_plan(t.session_bookings, t.rooms, t.room_signups, t.room_capacities)
+
+
+def exam_timetable(spark: SparkSession, folder: str) -> DataFrame:
+    """An exam slot for every session, so that no student has two exams at once."""
+    return planning.exam_timetable(Tables(spark, folder).grades)
