@@ -48,7 +48,8 @@ def not_null_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 # ---------------------------------------------------------------- domains
 
-def _domain_rules(name: str) -> list[tuple[str, str, Column]]:
+def domain_rules(name: str) -> list[tuple[str, str, Column]]:
+    """Column, rule and condition of each way in which a typed table's values can break their declared types."""
     spec = S.BY_TYPED[name]
     rules = [(c, "too_long", FX.text_too_long(F.col(c), n)) for c, n in spec.limits.items()]
     rules += [(c, "out_of_smallint", FX.outside_smallint(F.col(c))) for c in spec.smallints]
@@ -59,7 +60,7 @@ def column_domain_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Per typed table, column and rule (``too_long``, ``out_of_smallint``), the violating rows."""
     frames = []
     for name in S.TYPED_TABLES:
-        rules = _domain_rules(name)
+        rules = domain_rules(name)
         if not rules or name not in tables:
             continue
         keys = [f"{c}|{rule}" for c, rule, _ in rules]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from registrar.operators import graph, intervals, learning, planning, sketches, summaries
+from registrar.operators import grading, graph, intervals, learning, planning, sketches, summaries
 from registrar.sources import Tables
 
 
@@ -193,3 +193,8 @@ def room_assignment_plan(spark: SparkSession, folder: str) -> DataFrame:
 def exam_timetable(spark: SparkSession, folder: str) -> DataFrame:
     """An exam slot for every session, so that no student has two exams at once."""
     return planning.exam_timetable(Tables(spark, folder).grades)
+
+
+def session_grading_leniency(spark: SparkSession, folder: str) -> DataFrame:
+    """How generously each session grades, corrected for how strong its students are."""
+    return grading.session_grading_leniency(Tables(spark, folder).grades)

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrar import specs as S
-from registrar.operators import ingest, integrity
+from registrar.operators import cleaning, ingest, integrity
 from registrar.plans.loading import batch_lines
+from registrar.runtime import run_folder
 from registrar.sources import Tables
 
+log = logging.getLogger(__name__)
+
 
 def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
     """NULLs per typed table and declared NOT NULL column."""
@@ -81,3 +85,28 @@ def user_delete_blockers(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return integrity.user_delete_blockers(t.people, t.grades, t.session_ratings, t.teacher_ratings,
                                           t.room_signups)
+
+
+def merge_duplicate_people(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Merge people registered under several ids, write the eight tables that change, and report each id replaced.
+
+    `out` is by default a new folder under the shared checkpoint folder.  It also gets the table ``repeated_keys``, the
+    declared keys that repeat only because of the merge.
+    """
+    out = out or run_folder(spark, "merged-people")
+    log.info("the merged tables go to %s", out)
+    merged = cleaning.merge_duplicate_people(Tables(spark, folder).typed())
+    for name, rows in {**merged.tables, "repeated_keys": merged.repeated_keys}.items():
+        rows.write.parquet(f"{out}/{name}.parquet")
+    return merged.replaced
+
+
+def clean_operational_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Split the typed tables into rows that obey all declared rules together and others, and count them per table.
+
+    Both go to `out`, by default a new folder under the shared checkpoint folder.
+    """
+    out = out or run_folder(spark, "clean-tables")
+    log.info("the split tables go to %s", out)
+    schools = ingest.parse_table(batch_lines(spark, folder), S.SCHOOL).rows.select("school_id")
+    return cleaning.clean_tables(Tables(spark, folder).typed(), schools, out)
