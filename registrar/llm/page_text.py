@@ -1,17 +1,20 @@
 """The visible text of web pages, laid out as a browser shows it.
 
-Python's HTML tokenizer feeds a small tree builder that adds the tags which
-authors may leave out.  A walk over the tree skips what is hidden and writes
-the rest: blank lines around paragraphs, bullets and numbers of lists, and table
-cells in aligned columns.  Each page is handled alone inside an Arrow task.
+A tokenizer that reads every page once, however malformed, feeds a small tree
+builder that adds the tags which authors may leave out.  A walk over the tree skips
+what is hidden and writes the rest: blank lines around paragraphs, bullets and
+numbers of lists, and table cells in aligned columns.  Each page is handled alone
+inside an Arrow task.
 """
 
 from __future__ import annotations
 
 import re
-from html.parser import HTMLParser
+from dataclasses import dataclass
+from html import unescape
 
 import pyarrow as pa
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,12 +34,26 @@ ENDED_BY = (
     ({"tr"}, {"tr"}, {"table"}),
     ({"thead", "tbody", "tfoot"}, {"thead", "tbody", "tfoot", "caption"}, {"table"}),
 )
-WIDEST_COLUMN = 60
-DEEPEST_TABLE = 20
+#: Elements whose content holds no tags; character references count in the second set only.
+RAW, TEXT_ONLY = set("script style xmp iframe noembed noframes".split()), {"title", "textarea"}
 #: Elements nested deeper stand beside their parent, as in browsers.
 DEEPEST_ELEMENT = 512
 
 
+@dataclass(frozen=True)
+class Layout:
+    """Limits of the layout.  Text beyond them is kept, only plainer."""
+
+    #: Longer cells run over instead of widening their column.
+    widest_column: int = 60
+    #: Tables nested deeper are written as plain text.
+    deepest_table: int = 20
+    #: Columns that one cell can span.
+    most_spanned: int = 50
+    #: Spaces before an item of a nested list, besides those of its own mark.
+    deepest_indent: int = 200
+
+
 class Node:
     __slots__ = ("tag", "attributes", "children")
 
@@ -50,12 +67,83 @@ class Node:
                 or self.tag == "dialog" and "open" not in self.attributes)
 
 
-class TreeBuilder(HTMLParser):
+_NAME = re.compile(r"[^\s/>]*")
+_BETWEEN = re.compile(r"[\s/]*")
+_ATTRIBUTE = re.compile(r"=?[^\s/>=]*")
+_EQUALS = re.compile(r"\s*=\s*")
+_VALUE = re.compile(r"[^\s>]*")
+
+
+class TreeBuilder:
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.root = Node("html", {})
         self.open = [self.root]
 
+    def read(self, html: str) -> None:
+        """Build the tree of a page.  As in browsers, a tag, quoted value or comment that never ends hides what follows it."""
+        at, size = 0, len(html)
+        while at < size:
+            tag = html.find("<", at)
+            if tag != at:
+                self.handle_data(unescape(html[at:tag] if tag > 0 else html[at:]))
+                if tag < 0:
+                    return
+            after = html[tag + 1:tag + 2]
+            if after.isascii() and after.isalpha():
+                at = self._start(html, tag + 1)
+            elif after == "/" and html[tag + 2:tag + 3].isascii() and html[tag + 2:tag + 3].isalpha():
+                name = _NAME.match(html, tag + 2)
+                at = self._attributes(html, name.end(), {})
+                if at <= size:
+                    self.handle_endtag(name[0].lower())
+            elif html.startswith("<!--", tag):
+                # "<!-->" and "<!--->" are whole comments, so the end may share dashes with the beginning.
+                end = html.find("-->", tag + 2)
+                at = end + 3 if end >= 0 else size
+            elif after and after in "!?/":
+                at = html.find(">", tag) + 1 or size
+            else:
+                self.handle_data("<")
+                at = tag + 1
+
+    def _start(self, html: str, at: int) -> int:
+        """Read a start tag, and the content of elements without tags; returns where reading goes on."""
+        name, attributes = _NAME.match(html, at), {}
+        at = self._attributes(html, name.end(), attributes)
+        if at > len(html):
+            return at
+        tag = name[0].lower()
+        self.handle_starttag(tag, list(attributes.items()))
+        if tag in RAW or tag in TEXT_ONLY:
+            end = re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE).search(html, at)
+            end = end.start() if end else len(html)
+            self.handle_data(unescape(html[at:end]) if tag in TEXT_ONLY else html[at:end])
+            return end
+        return at
+
+    @staticmethod
+    def _attributes(html: str, at: int, found: dict[str, str | None]) -> int:
+        """Read attributes up to the tag's end, of repeated ones the first; returns what follows, or more than the page's length."""
+        while True:
+            at = _BETWEEN.match(html, at).end()
+            if at >= len(html):
+                return at + 1
+            if html[at] == ">":
+                return at + 1
+            name = _ATTRIBUTE.match(html, at)
+            at, value = name.end(), None
+            if equals := _EQUALS.match(html, at):
+                at = equals.end()
+                if html[at:at + 1] in ("'", '"'):
+                    end = html.find(html[at], at + 1)
+                    if end < 0:
+                        return len(html) + 1
+                    value, at = html[at + 1:end], end + 1
+                else:
+                    plain = _VALUE.match(html, at)
+                    value, at = plain[0], plain.end()
+            found.setdefault(name[0].lower(), value if value is None else unescape(value))
+
     def _end(self, tags: set[str], limits: set[str]) -> None:
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag in tags:
@@ -83,9 +171,6 @@ class TreeBuilder(HTMLParser):
         if tag not in VOID and len(self.open) < DEEPEST_ELEMENT:
             self.open.append(node)
 
-    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
-
     def handle_endtag(self, tag: str) -> None:
         if tag == "br":
             self.handle_starttag("br", [])
@@ -131,7 +216,7 @@ def _number(text: str | None, default: int) -> int:
     return int(text) if re.fullmatch(r"-?[0-9]{1,9}", text or "") else default
 
 
-def _table(table: Node, page: Page, depth: int) -> None:
+def _table(table: Node, page: Page, layout: Layout, depth: int) -> None:
     """Rows of cells in columns as wide as their text, up to a limit that long cells may exceed."""
     rows: list[list[str]] = []
     waiting: list = list(reversed(table.children))
@@ -145,9 +230,9 @@ def _table(table: Node, page: Page, depth: int) -> None:
         if node.tag == "tr":
             cells: list[str] = []
             for cell in node.children:
-                text = render(cell, depth + 1)
+                text = render(cell, layout, depth + 1)
                 if not isinstance(cell, str) and cell.tag in ("td", "th") and not cell.hidden():
-                    cells += [text] + [""] * min(_number(cell.attributes.get("colspan"), 1) - 1, 50)
+                    cells += [text] + [""] * min(_number(cell.attributes.get("colspan"), 1) - 1, layout.most_spanned)
                 elif text:
                     cells.append(text)
             rows.append(cells)
@@ -155,14 +240,14 @@ def _table(table: Node, page: Page, depth: int) -> None:
             waiting.extend(reversed(node.children))
         else:
             page.new_line()
-            if text := render(node, depth + 1):
+            if text := render(node, layout, depth + 1):
                 page.write(text)
     widths: list[int] = []
     for cells in rows:
         for i, text in enumerate(cells):
             if i == len(widths):
                 widths.append(0)
-            if len(text) <= WIDEST_COLUMN:
+            if len(text) <= layout.widest_column:
                 widths[i] = max(widths[i], len(text))
     for cells in rows:
         line = " | ".join(text.ljust(width) for text, width in zip(cells, widths)).rstrip(" |")
@@ -171,7 +256,7 @@ def _table(table: Node, page: Page, depth: int) -> None:
             page.write(line)
 
 
-def render(root: Node | str, depth: int = 0) -> str:
+def render(root: Node | str, layout: Layout, depth: int = 0) -> str:
     """The visible text of a tree; inside a table cell (`depth` over 0) on one line."""
     page = Page()
     # Steps still to take: a node with its list state, or a function that ends an element.
@@ -202,8 +287,8 @@ def render(root: Node | str, depth: int = 0) -> str:
         if block:
             page.new_line(gap)
             waiting.append(lambda gap=gap: page.new_line(gap))
-        if node.tag == "table" and depth < DEEPEST_TABLE:
-            _table(node, page, depth)
+        if node.tag == "table" and depth < layout.deepest_table:
+            _table(node, page, layout, depth)
             continue
         if node.tag in ("td", "th"):
             page.space = True
@@ -214,7 +299,7 @@ def render(root: Node | str, depth: int = 0) -> str:
             old, page.mark = page.indent, "- "
             if counter[0] is not None:
                 page.mark, counter[0] = f"{counter[0]}. ", counter[0] + 1
-            page.indent = old[:200] + " " * len(page.mark)
+            page.indent = old[:layout.deepest_indent] + " " * len(page.mark)
 
             def close(old: str = old) -> None:
                 page.indent, page.mark = old, ""
@@ -227,15 +312,16 @@ def render(root: Node | str, depth: int = 0) -> str:
     return " ".join(text.split()) if depth else text.strip("\n")
 
 
-def visible_text(html: str | None) -> str:
+def visible_text(html: str | None, layout: Layout = Layout()) -> str:
     """The visible text of one page; NULL and empty pages have none."""
     builder = TreeBuilder()
-    builder.feed(html or "")
-    builder.close()
-    return render(builder.root)
+    builder.read(html or "")
+    return render(builder.root, layout)
 
 
-@F.arrow_udf(T.StringType())
-def page_text(html: pa.Array) -> pa.Array:
+def page_text(html: Column | str, layout: Layout = Layout()) -> Column:
     """The visible text of each page, without hidden elements, scripts and the document's head."""
-    return pa.array([visible_text(page) for page in html.to_pylist()], pa.string())
+    @F.arrow_udf(T.StringType())
+    def text(pages: pa.Array) -> pa.Array:
+        return pa.array([visible_text(page, layout) for page in pages.to_pylist()], pa.string())
+    return text(html)

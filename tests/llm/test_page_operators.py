@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import time
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from registrar.llm import chat, fingerprints, quality, warc
-from registrar.llm.page_text import visible_text
+from registrar.llm.page_text import Layout, visible_text
 from registrar.llm.urls import judge_urls
 from registrar.runtime import run_folder
 
@@ -108,3 +110,25 @@ def test_conversations_read_back_identical(spark):
         assert [(t.role, t.text) for t in row.turns] == own
         assert row.learned == [t for r, t in own if r == "assistant"]
         assert row.formatted.count("<|im_start|>") == row.formatted.count("<|im_end|>") == len(own)
+
+
+@pytest.mark.parametrize("html, text", [
+    ("a<![foo]>b<![1x]>c", "abc"), ("a<!-->b<!--->c<!-- - -- > -->d", "abcd"), ("1 < 2 <3 &lt;b>", "1 < 2 <3 <b>"),
+    ("a</>b</ x>c<?x>d<!y>e", "abcde"), ('<p title="a>b">c<p/hidden>d', "c"), ("<title>a<b></title>c", "c"),
+    ("<script>if (a</b>c) '</scripts>'</SCRIPT >d", "d"), ("<textarea>a<b>&amp;</textarea>", "a<b>&"), ("", ""), (None, ""),
+])
+def test_malformed_markup(html, text):
+    assert visible_text(html) == text
+
+
+@pytest.mark.parametrize("part", ["<a ", '<a b="c', "<!-- ", "</a ", "<![", "<title>", "&", "<"])
+def test_pages_of_unclosed_tags_are_read_once(part):
+    started = time.perf_counter()
+    assert visible_text("seen<p>" + part * (1_000_000 // len(part))).startswith("seen")
+    assert time.perf_counter() - started < 10
+
+
+def test_layout_limits_are_parameters():
+    cells = "<table><tr><td>a<td>b<tr><td>" + "long " * 3 + "<td>c</table>"
+    assert visible_text(cells).split("\n")[0] == "a              | b"
+    assert visible_text(cells, Layout(widest_column=5)).split("\n")[0] == "a | b"
