@@ -224,6 +224,34 @@ class ConsistentLoad:
                 .select("file", "line_no", "table_name", "reason"))
 
 
+def loss_causes(load: ConsistentLoad) -> DataFrame:
+    """What became of each table's lines in a finished load, by cause.
+
+    ``table_name, n_read`` and, adding up to it, ``n_unparsed`` (the line itself is bad), ``n_repeated`` and ``n_existing``
+    (its key is taken), ``n_orphaned`` (a referenced row is neither in the batch nor in a table), ``n_cascaded`` (every
+    referenced row exists, but one was rejected in this batch) and ``n_loaded``.  Mending the rejected parents and loading
+    again can only save the cascaded lines.
+    """
+    reason, frames = F.col("reason"), []
+    missing = reason.startswith("missing_")
+    late = reason.isin("duplicate_key", "key_exists") | missing
+    cause = (F.when(reason.isNull(), "n_loaded").when(reason == "duplicate_key", "n_repeated")
+             .when(reason == "key_exists", "n_existing").when(missing, "n_cascaded").otherwise("n_unparsed"))
+    for spec in S.OPERATIONAL:
+        lines, unknown = load.outcome(spec), F.lit(False)
+        for i, ref in enumerate(spec.references):
+            parent = S.BY_NAME[ref.parent]
+            parsed = load.outcome(parent).where(reason.isNull() | late).select(F.col(ref.parent_column).cast("long").alias("k"))
+            known = load.parent_keys(parent).unionByName(parsed).distinct().select(F.col("k").alias(f"__k{i}"))
+            lines = lines.join(known, F.col(ref.column).cast("long") == F.col(f"__k{i}"), "left")
+            unknown = unknown | F.col(f"__k{i}").isNull()
+        frames.append(lines.select(F.when(missing & unknown, "n_orphaned").otherwise(cause).alias("cause")))
+    names = ["n_unparsed", "n_repeated", "n_existing", "n_orphaned", "n_cascaded", "n_loaded"]
+    counts = [frame.agg(F.count("*").alias("n_read"), *[F.count_if(F.col("cause") == n).alias(n) for n in names])
+              .select(F.lit(spec.name).alias("table_name"), "*") for spec, frame in zip(S.OPERATIONAL, frames)]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def target_counts(spark: SparkSession, targets: str, batch_id: str) -> DataFrame:
     """Rows each target table holds from one batch: ``table_name, n_loaded``."""
     frames = []

@@ -204,3 +204,22 @@ def current_warehouse(spark, out_folder: str) -> dict[str, DataFrame]:
     latest = max(versions, key=lambda v: (len(v), v))
     base = f"{out_folder.rstrip('/')}/version={latest}"
     return {w.name: spark.read.parquet(f"{base}/{w.name}") for w in S.WAREHOUSE}
+
+
+def row_changes(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """How the rows of each table changed: ``table_name, n_before, n_after, n_added, n_removed``.
+
+    Whole rows are compared, NULLs equal, and counted as often as they occur, so a changed row is one removed and one added.
+    Copies are counted on each task before rows are shuffled.
+    """
+    reports = []
+    for name, old in before.items():
+        columns = old.columns
+        both = old.withColumn("_old", F.lit(1)).withColumn("_new", F.lit(0)).unionByName(
+            after[name].withColumn("_old", F.lit(0)).withColumn("_new", F.lit(1)))
+        rows = both.groupBy(*columns).agg(F.sum("_old").alias("a"), F.sum("_new").alias("b"))
+        sums = {"n_before": F.sum("a"), "n_after": F.sum("b"), "n_added": F.sum(F.greatest(F.col("b") - F.col("a"), F.lit(0))),
+                "n_removed": F.sum(F.greatest(F.col("a") - F.col("b"), F.lit(0)))}
+        reports.append(rows.agg(*[F.coalesce(total, F.lit(0)).cast("long").alias(n) for n, total in sums.items()])
+                       .select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, reports)

@@ -37,6 +37,11 @@ def consistent_load_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return _run_consistent_load(spark, folder).rejects()
 
 
+def load_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the batch per table by what the consistent load did with them, telling lost parents from missing ones."""
+    return consistent.loss_causes(_run_consistent_load(spark, folder))
+
+
 def upsert_users_batch(spark: SparkSession, folder: str) -> DataFrame:
     """people after merging the batch's users: new ids inserted, existing ids replaced.
 

@@ -7,11 +7,13 @@ NULLs per column.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from registrar import specs as S
 from registrar.operators import ingest, warehouse as W
+from registrar.operators.consistent import ConsistentLoad
 from registrar.plans.loading import batch_lines
 from registrar.runtime import run_folder
 from registrar.sources import Tables
@@ -37,6 +39,30 @@ def build_warehouse(spark: SparkSession, folder: str, out: str | None = None, ve
     return W.build_warehouse(t.typed(), schools, t.room_capacities if capacities is None else capacities, out, version)
 
 
+def warehouse_reload(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load the batch consistently, rebuild the warehouse with its rows, and report how each warehouse table changed.
+
+    Under `out`, by default a new folder under the shared checkpoint folder, version 1 holds the warehouse before the batch
+    and version 2 that after it; ``required_nulls`` lists the NULLs in required columns of version 2.  Readers get version 1
+    until all tables of version 2 are written.
+    """
+    t, out = Tables(spark, folder), (out or run_folder(spark, "warehouse")).rstrip("/")
+    log.info("the warehouse goes to %s", out)
+    tables = t.typed()
+    load = ConsistentLoad(spark, batch_lines(spark, folder), tables, run_folder(spark, "consistent-load"))
+    load.run()
+    schools = load.survivors(S.SCHOOL)
+    W.build_warehouse(tables, schools.limit(0), t.room_capacities, out, "1")
+    before = W.current_warehouse(spark, out)
+    grown = {s.typed_table: tables[s.typed_table].unionByName(load.survivors(s).drop("file", "line_no"))
+             for s in S.OPERATIONAL if s.typed_table}
+    W.build_warehouse(grown, schools, t.room_capacities, out, "2")
+    after = W.current_warehouse(spark, out)
+    nulls = reduce(DataFrame.unionByName, [W.null_report(rows, name) for name, rows in after.items()])
+    nulls.write.parquet(f"{out}/required_nulls")
+    return W.row_changes(before, after)
+
+
 def wh_user(spark: SparkSession, folder: str) -> DataFrame:
     """People with a status naming their subtype (worker or student)."""
     return _reported(W.wh_user(Tables(spark, folder).people), "user")
