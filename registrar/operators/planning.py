@@ -202,10 +202,11 @@ def exam_timetable(grades: DataFrame) -> DataFrame:
         pick = pick.when(F.get(free, F.lit(0)) < F.col("slot"), F.get(free, F.lit(0)))
         picked = materialize(state.join(blocked, "session_id", "left").select("session_id", "n_students", "slot", pick.alias("pick")),
                              folder, f"picks-{step}")
-        wants = picked.where("pick IS NOT NULL")
-        if wants.isEmpty():
+        open_picks, top = picked.agg(F.count("pick"), F.max(F.greatest("slot", "pick"))).first()
+        if not open_picks:
             shared.unpersist()
             return state
+        wants = picked.where("pick IS NOT NULL")
         rank = F.struct("n_students", F.xxhash64("session_id"), "session_id")
         asked = shared.join(wants.select("session_id", "pick", rank.alias("rank")), "session_id")
         beaten = (asked.withColumn("best", F.max("rank").over(Window.partitionBy("user_id", "pick"))).where("rank < best")
@@ -214,4 +215,3 @@ def exam_timetable(grades: DataFrame) -> DataFrame:
         step += 1
         state = materialize(picked.join(beaten, "session_id", "left").select("session_id", "n_students", slot.alias("slot")),
                             folder, f"round-{step}")
-        top = state.agg(F.max("slot")).first()[0] or 0
