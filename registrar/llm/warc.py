@@ -7,7 +7,8 @@ of any size is digested, written and read without ever being held whole.
 Archives are gzip-compressed WARC 1.1 files.  A response record holds an HTTP
 message whose body uses chunked transfer coding, one line for a chunk's size
 and one block for its bytes, which Spark's text writer can stream.  A payload
-that an earlier written decision calls a copy becomes a revisit record.
+that an earlier written decision calls a copy becomes a revisit record.  The
+reader also takes archives of other programs, with bodies of any coding.
 """
 
 from __future__ import annotations
@@ -91,7 +92,14 @@ def payload_copies(chunks: DataFrame, order: Column, least_bytes: int = 0) -> Da
 
 
 def _quoted(name: Column) -> Column:
-    return F.concat(F.lit("<urn:record:"), F.url_encode(name), F.lit(">"))
+    """The record id of a name and its payload: one name may stand for several payloads."""
+    return F.concat(F.lit("<urn:record:"), F.url_encode(name), F.lit(":"), F.col("payload_digest"), F.lit(">"))
+
+
+def payload_digest(payload: Column) -> Column:
+    """The SHA-1 of a binary column in upper-case base32; ten hex digits are eight base32 digits."""
+    parts = [F.lpad(F.conv(F.substring(F.sha1(payload), at, 10), 16, 32), 8, "0") for at in (1, 11, 21, 31)]
+    return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
 def write_archive(records: DataFrame, copies: DataFrame, path: str, id_column: str, url_column: str,
@@ -100,14 +108,17 @@ def write_archive(records: DataFrame, copies: DataFrame, path: str, id_column: s
 
     `copies` comes from `payload_copies` over the same rows.  Control
     characters in a URL are dropped; a NULL URL leaves out the target line.
-    Rows with a NULL id are archived under an empty id.  Each id must belong to
-    one payload; rows that repeat id and payload are written once each.
+    Rows with a NULL id are archived under an empty id.  An id may come with
+    several payloads, each a record of its own; rows that repeat id and payload
+    are written once each, under one record id.
     """
     now = (written_at or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     key = F.coalesce(F.col(id_column).cast("string"), F.lit(""))
     known = copies.select(F.coalesce("record_id", F.lit("")).alias("key"), "payload_digest", "refers_to")
+    payload = F.coalesce(F.col(payload_column).cast("binary"), F.lit(b""))
     rows = records.select(key.alias("key"), F.regexp_replace(url_column, r"\p{Cntrl}", "").alias("url"),
-                          F.coalesce(F.col(payload_column).cast("binary"), F.lit(b"")).alias("payload")).join(known, "key")
+                          payload.alias("payload"), payload_digest(payload).alias("payload_digest"))
+    rows = rows.join(known, ["key", "payload_digest"])
     size, count = F.octet_length("payload"), _chunk_count(F.col("payload"))
     revisit = F.col("refers_to").isNotNull()
     # Each chunk takes a size line, its bytes and two line ends; a last chunk of size 0 closes the body.
@@ -143,56 +154,100 @@ ARCHIVE_SCHEMA = "record_type string, target_uri string, refers_to string, decla
 
 
 def _id_of(value: str | None) -> str | None:
-    found = re.fullmatch(r"<urn:record:(.*)>", value or "")
+    found = re.fullmatch(r"<urn:record:([^:]*):\w*>", value or "")
     return unquote(found[1].replace("+", " ")) if found else value
 
 
+class _Reader:
+    """Reads archive lines into chunk rows.
+
+    A record's block has as many bytes as its ``Content-Length`` says.  The
+    payload is the block without its HTTP header, freed from chunked coding.
+    """
+
+    def __init__(self) -> None:
+        self.part, self.fields, self.http, self.left = "start", {}, {}, 0
+        self.rows: list[tuple] = []
+
+    def read(self, line: bytes) -> None:
+        if self.part == "start":
+            if line.startswith(b"WARC/"):
+                self.part, self.fields, self.http = "fields", {}, {}
+                self.state, self.size, self.number, self.pieces, self.held = hashlib.sha1(), 0, 0, [], 0
+        elif self.part == "fields":
+            if line:
+                self._note(self.fields, line)
+            else:
+                self.left = int(self.fields.get("content-length") or 0)
+                self.part = "http" if self.fields.get("content-type", "").startswith("application/http") else "plain"
+        else:
+            # The line end belongs to the block unless the block stops before it.
+            ended = len(line) >= self.left
+            self._block(line[:self.left], b"" if ended else b"\r\n")
+            self.left -= len(line) + 2
+            if ended:
+                self._pass_on()
+                self._row(b"", True)
+                self.part = "start"
+
+    def _note(self, fields: dict[str, str], line: bytes) -> None:
+        name, _, text = line.decode("utf-8", "replace").partition(":")
+        fields[name.strip().lower()] = text.strip()
+
+    def _block(self, line: bytes, end: bytes) -> None:
+        if self.part == "http":
+            if line:
+                self._note(self.http, line)
+            else:
+                self.part = "size" if self.http.get("transfer-encoding", "").lower() == "chunked" else "plain"
+        elif self.part == "size":
+            size = re.fullmatch(rb"([0-9A-Fa-f]+)\s*(;.*)?", line)
+            if size:
+                self.wanted = int(size[1], 16)
+                self.part = "data" if self.wanted else "trailer"
+            else:  # Some programs store the decoded body below the header it was sent with.
+                self.part = "plain"
+                self._add(line + end)
+        elif self.part == "data":
+            whole = len(line) >= self.wanted
+            self._add(line[:self.wanted] if whole else line + end)
+            self.wanted -= len(line) + 2
+            if whole:
+                self.part = "size"
+        elif self.part == "plain":
+            self._add(line + end)
+
+    def _add(self, data: bytes) -> None:
+        self.pieces.append(data)
+        self.held += len(data)
+        if self.held >= CHUNK_BYTES:
+            self._pass_on()
+
+    def _pass_on(self) -> None:
+        data = b"".join(self.pieces)
+        self.pieces, self.held = [], 0
+        for at in range(0, len(data), CHUNK_BYTES):
+            part = data[at:at + CHUNK_BYTES]
+            self.state.update(part)
+            self.size += len(part)
+            self._row(part, False)
+            self.number += 1
+
+    def _row(self, data: bytes, last: bool) -> None:
+        fields = self.fields
+        self.rows.append((fields.get("warc-type"), fields.get("warc-target-uri"), _id_of(fields.get("warc-refers-to")),
+                          fields.get("warc-payload-digest", "").removeprefix("sha1:"), _id_of(fields.get("warc-record-id")),
+                          self.number, data, self.size, base32_sha1(self.state), last))
+
+
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Chunk rows from the lines of archives, each a whole file in order."""
-    fields: dict[str, str] = {}
-    part, wanted, pieces, held = "start", 0, [], 0
-    state, size, number = hashlib.sha1(), 0, 0
+    reader = _Reader()
     for batch in batches:
-        out = []
-
-        def emit(data: bytes, last: bool) -> None:
-            out.append((fields.get("warc-type"), fields.get("warc-target-uri"), _id_of(fields.get("warc-refers-to")),
-                        fields.get("warc-payload-digest", "").removeprefix("sha1:"), _id_of(fields.get("warc-record-id")),
-                        number, data, size, base32_sha1(state), last))
-
         for line in batch.column(0).to_pylist():
-            if part == "start":
-                if line.startswith(b"WARC/"):
-                    fields, part = {}, "fields"
-                    state, size, number = hashlib.sha1(), 0, 0
-            elif part == "fields":
-                name, _, text = line.decode("utf-8", "replace").partition(":")
-                if line:
-                    fields[name.lower()] = text.strip()
-                else:
-                    part = "http"
-            elif part == "http":
-                if not line:
-                    part = "size" if fields.get("warc-type") == "response" else "start"
-                    if part == "start":
-                        emit(b"", True)
-            elif part == "size":
-                wanted, pieces, held = int(line, 16), [], 0
-                part = "data"
-                if not wanted:
-                    emit(b"", True)
-                    part = "start"
-            else:
-                pieces.append(line)
-                held += len(line) + 2 * (len(pieces) > 1)
-                if held >= wanted:
-                    data = b"\r\n".join(pieces)
-                    state.update(data)
-                    size += len(data)
-                    emit(data, False)
-                    number, part = number + 1, "size"
-        yield pa.RecordBatch.from_pylist(
-            [dict(zip(_FIELDS.names, row)) for row in out], schema=_FIELDS)
+            reader.read(line)
+        yield pa.RecordBatch.from_pylist([dict(zip(_FIELDS.names, row)) for row in reader.rows], schema=_FIELDS)
+        reader.rows = []
 
 
 _FIELDS = pa.schema([("record_type", pa.string()), ("target_uri", pa.string()), ("refers_to", pa.string()),
@@ -205,18 +260,25 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The chunk table of an archive folder, with each record's type, URL, referred record and declared digest.
 
     Compressed files are read whole and in order by one task each, line by
-    line.  The last row of a record has no bytes and carries the digest of the
-    full payload; a revisit has only that row, with the digest of no bytes.
+    line; a body without carriage returns is one line.  The last row of a record
+    has no bytes and carries the digest of the full payload; a revisit has only
+    that row, with the digest of no bytes.
     """
     lines = spark.read.option("lineSep", "\r\n").text(path).select(F.col("value").cast("binary").alias("value"))
     return lines.mapInArrow(_parse, ARCHIVE_SCHEMA)
 
 
 def archived_payloads(chunks: DataFrame) -> DataFrame:
-    """One row per archived record with the length and digest of its payload, revisits resolved to their response."""
-    ends = chunks.where("is_last").select("record_id", "record_type", "refers_to", "target_uri",
-                                          F.col("bytes_so_far").alias("own_bytes"), F.col("digest_so_far").alias("own_digest"))
-    held = (ends.where("record_type = 'response'").groupBy(F.col("record_id").alias("holder"))
-            .agg(F.first("own_bytes").alias("payload_bytes"), F.first("own_digest").alias("payload_digest")))
-    return (ends.withColumn("holder", F.coalesce("refers_to", "record_id")).join(held, "holder", "left")
-            .select("record_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "target_uri"))
+    """One row per archived record with the length and digest of its payload, revisits resolved to their response.
+
+    A revisit finds its response by the id it refers to and the digest it declares.
+    """
+    revisit = F.col("record_type") == "revisit"
+    ends = chunks.where("is_last").select(
+        "record_id", "record_type", "refers_to", "target_uri", "bytes_so_far",
+        F.when(revisit, F.col("declared_digest")).otherwise(F.col("digest_so_far")).alias("payload_digest"))
+    held = (ends.where(F.col("record_type") == "response").groupBy(F.col("record_id").alias("holder"), "payload_digest")
+            .agg(F.first("bytes_so_far").alias("held_bytes")))
+    return (ends.withColumn("holder", F.when(revisit, F.col("refers_to"))).join(held, ["holder", "payload_digest"], "left")
+            .select("record_id", F.when(revisit, F.col("held_bytes")).otherwise(F.col("bytes_so_far")).alias("payload_bytes"),
+                    "payload_digest", "record_type", "refers_to", "target_uri"))
