@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 START, END = "<|im_start|>", "<|im_end|>\n"
+#: Characters in which a conversation is cut, so that reading a span does not start at its beginning.
+BLOCK_CHARS = 1 << 16
 
 
 def escape_text(text: Column) -> Column:
@@ -44,7 +46,7 @@ def render_turn(role: Column, text: Column) -> Column:
 
 
 def parse_turns(formatted: Column) -> Column:
-    """The turns of a formatted conversation, as an array of ``role, text, n_chars`` (the text's length as written).
+    """The turns of a formatted conversation, as an array of ``role, text``.
 
     A turn ends at its first ``<|im_end|>``.
     """
@@ -52,8 +54,7 @@ def parse_turns(formatted: Column) -> Column:
         inner = F.substring_index(piece, END.rstrip(), 1)
         role = F.substring_index(inner, "\n", 1)
         written = F.substr(inner, F.length(role) + 2)
-        return F.struct(unescape_role(role).alias("role"), unescape_text(written).alias("text"),
-                        F.length(written).alias("n_chars"))
+        return F.struct(unescape_role(role).alias("role"), unescape_text(written).alias("text"))
 
     pieces = F.split(formatted, r"<\|im_start\|>", -1)
     return F.transform(F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0))), turn)
@@ -94,12 +95,19 @@ def format_conversations(turns: DataFrame, learn_from: str = "assistant") -> Dat
 def read_conversations(formatted: DataFrame) -> DataFrame:
     """``conv_id, turns, learned`` from formatted conversations: the turns, and each text under the loss mask.
 
-    A text under the mask is NULL if its span's length is not the length of the turn's text.
+    The mask decides alone: each span is cut out of `formatted` and unescaped,
+    whatever turn it covers.  A span that starts behind the end is NULL.
     """
-    read = formatted.withColumn("turns", parse_turns(F.col("formatted")))
+    count = F.floor(F.length("formatted") / BLOCK_CHARS).cast("int")
+    block = F.transform(F.sequence(F.lit(0), count),
+                        lambda i: F.substr("formatted", i * BLOCK_CHARS + 1, F.lit(BLOCK_CHARS)))
+    read = formatted.select("conv_id", "formatted", "loss_spans", parse_turns(F.col("formatted")).alias("turns"),
+                            block.alias("blocks"))
 
     def under(span: Column) -> Column:
-        turn = F.element_at("turns", span["turn"])
-        return F.when(turn["n_chars"] == span["end"] - span["start"], turn["text"])
+        first, last = (F.floor(span[end] / BLOCK_CHARS).cast("int") for end in ("start", "end"))
+        around = F.array_join(F.slice("blocks", first + 1, last - first + 1), "")
+        text = F.substr(around, (span["start"] - first * BLOCK_CHARS + 1).cast("int"), (span["end"] - span["start"]).cast("int"))
+        return F.when(first < F.size("blocks"), unescape_text(text))
 
     return read.select("conv_id", "formatted", "turns", F.transform("loss_spans", under).alias("learned"))
