@@ -1,8 +1,8 @@
 """Document fingerprints that add up over paragraphs.
 
 A paragraph (a line of the text) is hashed to a wide vector: 16 lanes of 64
-bits from the whole paragraph, and 256 lanes of 32 bits that count its 12-byte
-strings with random signs.  A document's fingerprint is the sum of its
+bits, which are its SHAKE-128 digest of 1,024 bits, and 256 lanes of 32 bits
+that count its 12-byte strings with random signs.  A document's fingerprint is the sum of its
 paragraphs' vectors modulo 2^64 and 2^32.  It does not depend on their order,
 and a paragraph is inserted or deleted by adding or subtracting its vector.
 The first lanes decide equality, the counts measure likeness.
@@ -10,6 +10,8 @@ The first lanes decide equality, the counts measure likeness.
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -19,7 +21,20 @@ from registrar.llm.words import mix, range_hashes, slices, utf8_column
 
 EXACT, NEAR, GRAM = 16, 256, 12
 SIZE = EXACT * 8 + NEAR * 4
-_LANES = mix(np.arange(1, EXACT + 1, dtype=np.uint64))
+#: Paragraphs whose digests are held at once.
+DIGESTS = 1 << 14
+
+
+def _digest_sums(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
+    """The sums of the paragraphs' digests per text, lane by lane."""
+    sums, view = np.zeros((count, EXACT), np.uint64), memoryview(np.ascontiguousarray(data))
+    for first in range(0, len(starts), DIGESTS):
+        part = slice(first, first + DIGESTS)
+        digests = b"".join(hashlib.shake_128(view[s:e]).digest(EXACT * 8)
+                           for s, e in zip(starts[part].tolist(), ends[part].tolist()))
+        heads = np.flatnonzero(np.diff(owner[part], prepend=-1))
+        sums[owner[part][heads]] += np.add.reduceat(np.frombuffer(digests, np.uint64).reshape(-1, EXACT), heads)
+    return sums
 
 
 def _vectors(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -30,8 +45,7 @@ def _vectors(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     ends = np.sort(np.concatenate((offsets[1:], breaks)), kind="stable")
     owner = np.repeat(np.arange(count), np.diff(np.searchsorted(breaks, offsets)) + 1)
     hashes = range_hashes(data, starts, ends)
-    heads = np.searchsorted(owner, np.arange(count))
-    exact = np.stack([np.add.reduceat(mix(hashes ^ lane), heads) for lane in _LANES], 1)
+    exact = _digest_sums(data, starts, ends, owner, count)
     near = np.zeros(count * NEAR, np.int64)
 
     def add(owners: np.ndarray, features: np.ndarray) -> None:
