@@ -96,7 +96,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_column: str = "url", defa
     table = spark.sparkContext.broadcast(build_filter(rules.select(F.xxhash64("host", "path").alias("key"))))
     # Bounded by the longest listed path.
     lengths = [row[0] for row in rules.select(F.length("path")).distinct().collect()]
-    others = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
+    others = [c for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")]
     pages = pages.select(*[F.col(f"`{c}`") for c in others], url_host(F.col(f"`{url_column}`")).alias("host"),
                          url_path(F.col(f"`{url_column}`")).alias("path"))
     places = pages.select("host", "path").where("host != ''").distinct()
@@ -114,5 +114,5 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_column: str = "url", defa
     decided = hits.join(rules, ["host", "path"]).groupBy("h", "p").agg(
         F.max_by(F.struct(F.concat("host", "path").alias("rule"), "verdict"), size).alias("found"))
     return (pages.join(decided, (pages.host == decided.h) & (pages.path == decided.p), "left")
-            .select(*[pages[f"`{c}`"] for c in others], pages.host, pages.path, "found.rule",
-                    F.coalesce("found.verdict", F.lit(default)).alias("verdict")))
+            .select(*[pages[f"`{c}`"] for c in others], pages.host, pages.path, decided.found["rule"].alias("rule"),
+                    F.coalesce(decided.found["verdict"], F.lit(default)).alias("verdict")))
