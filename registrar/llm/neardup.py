@@ -298,6 +298,22 @@ def _buckets(members: DataFrame) -> DataFrame:
     return ranked.where("size > 1").select("id", "band", "first", "rank")
 
 
+def _with_repeated_ids(texts: DataFrame, described: DataFrame, folder: str, words: int, percent: int,
+                       miss: float) -> DataFrame:
+    """The result of `near_duplicates` where ids have several texts: rows are compared under numbers of their own,
+    then the groups of rows that share an id are joined."""
+    rows = materialize(texts.where("id IS NOT NULL").select(F.monotonically_increasing_id().alias("row"), "id", "text"),
+                       folder, "numbered")
+    found = near_duplicates(rows, "row", "text", words, percent, miss).join(rows.select("row", "id"), "row")
+    found = materialize(found.select("id", "n_shingles", F.col("component_id").alias("group")), folder, "row-groups")
+    first = found.groupBy("group").agg(F.min("id").alias("b"))
+    components = connected_components(found.join(first, "group").select(F.col("id").alias("a"), "b"))
+    return (found.join(components, found.id == components.node)
+            .select("id", "n_shingles", F.col("component").alias("component_id"), (F.col("component") == F.col("id")).alias("kept"))
+            .unionByName(described.where("id IS NULL").select("id", "n_shingles", F.col("id").alias("component_id"),
+                                                              F.lit(True).alias("kept"))))
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5,
                     percent: int = 80, miss: float = 1e-5) -> DataFrame:
     """One row per document: id, ``n_shingles``, ``component_id``, ``kept``.
@@ -307,8 +323,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     document id, and that document is kept.  A text with fewer than `words`
     words is one shingle.  NULL, empty and blank texts have no shingles, are
     linked with nothing and are kept.  Rows that repeat an id are one document
-    with several texts; rows with a NULL id are returned with a NULL component
-    and kept.  Other columns are ignored.
+    with several texts, linked with whatever any of them resembles; rows with a
+    NULL id are returned with a NULL component and kept.  Other columns are
+    ignored.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "near-duplicates")
@@ -316,6 +333,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     described = materialize(texts.mapInArrow(_describe(words, band_rows(percent, miss)), (
         "id long, n_shingles long, low long, high long, signature binary, bands array<long>")), folder, "described")
     filled = described.where("n_shingles > 0 AND id IS NOT NULL")
+    texts_differ = "min(low) != max(low) OR min(high) != max(high)"
+    if filled.groupBy("id").agg(F.expr(texts_differ).alias("several")).where("several").head(1):
+        return _with_repeated_ids(texts, described, folder, words, percent, miss).withColumnRenamed("id", id_column)
     first = filled.groupBy("low", "high").agg(F.min("id").alias("b"))
     links = materialize(filled.select("low", "high", F.col("id").alias("a")).join(first, ["low", "high"]).select("a", "b"),
                         folder, "copies")

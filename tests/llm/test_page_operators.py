@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import time
 
@@ -36,13 +37,51 @@ def test_archives_return_the_payloads(spark):
     assert all(read[i] == d for i, d in enumerate(data) if last[d] == i)
 
 
+def test_an_id_may_come_with_several_payloads(spark):
+    rows = [(1, "a"), (1, "b"), (2, "b"), (2, "b"), (None, "a")]
+    pages = spark.createDataFrame(rows, "page_id long, html string").withColumn("url", F.lit("http://x"))
+    copies = warc.payload_copies(warc.payload_chunks(pages, "page_id", "html"), F.col("record_id").cast("long"))
+    path = run_folder(spark, "archive") + "/records"
+    warc.write_archive(pages, copies, path, "page_id", "url", "html")
+    found = warc.archived_payloads(warc.read_archive(spark, path)).collect()
+    digests = {t: base64.b32encode(hashlib.sha1(t.encode()).digest()).decode() for t in "ab"}
+    assert sorted((r.record_id, r.payload_digest, r.payload_bytes, r.record_type, r.refers_to) for r in found) == sorted([
+        ("1", digests["a"], 1, "response", None), ("1", digests["b"], 1, "revisit", "2"),
+        ("2", digests["b"], 1, "response", None), ("2", digests["b"], 1, "response", None),
+        ("", digests["a"], 1, "revisit", "1")])
+
+
+def test_archives_of_other_programs_are_read(spark, tmp_path):
+    # Made-up records as common crawlers write them, each a gzip member of its own.
+    body = b"<p>one\r\n\r\ntwo\n\xff</p>\r\n" + b"x" * 40_000
+    chunked = b"5;name=value\r\nab\r\nc\r\n0\r\nTrailer: x\r\n\r\n"
+    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n"
+    coded = http + b"Transfer-Encoding: chunked\r\n\r\n"
+    kinds = b"application/http; msgtype=response"
+    records = [("warcinfo", b"application/warc-fields", b"software: made up\r\n", b"software: made up\r\n"),
+               ("response", kinds, http + b"\r\n" + body, body), ("response", kinds, http + b"\r\n", b""),
+               ("response", kinds, coded + chunked, b"ab\r\nc"), ("response", kinds, coded + b"<p>decoded", b"<p>decoded"),
+               ("resource", b"text/plain", b"", b"")]
+    with open(tmp_path / "crawl.warc.gz", "wb") as file:
+        for i, (kind, content, block, _) in enumerate(records):
+            head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:{i}>\r\nContent-Length: {len(block)}\r\n"
+            file.write(gzip.compress(head.encode() + b"Content-Type: " + content + b"\r\n\r\n" + block + b"\r\n\r\n"))
+    chunks = warc.read_archive(spark, str(tmp_path)).collect()
+    for i, (kind, _, _, payload) in enumerate(records):
+        own = sorted((r for r in chunks if r.record_id == f"<urn:uuid:{i}>"), key=lambda r: r.chunk_no)
+        assert b"".join(r.data for r in own) == payload and own[-1].is_last and own[-1].record_type == kind
+        assert own[-1].digest_so_far == base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        assert max(len(r.data) for r in own) <= warc.CHUNK_BYTES
+
+
 def test_longest_url_rule_decides(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("shop.com", "/en/", "block"), ("www.shop.com", "/en/", "allow"),
                                    ("net", "/es", "block"), ("net", "/es", "allow")], "host string, path string, verdict string")
     cases = {"HTTP://SHOP.com/en/x": ("shop.com/en/", "block"), "http://www.shop.com/en/": ("www.shop.com/en/", "allow"),
              "x://notshop.com/en/": ("com/", "allow"), "x://com?/": (None, "allow"), "x://a.net/est": ("net/es", "block"),
              "nothing": (None, "allow"), None: (None, "allow"), "x://xcom/": (None, "allow")}
-    pages = spark.createDataFrame([(u, "clash") for u in cases], "url string, rule string")
+    pages = spark.createDataFrame([(u, "clash", "own", "own") for u in cases], "url string, rule string, found string, h string")
+    assert {r.found for r in judge_urls(pages, rules).collect()} == {"own"}
     assert {r.url: (r.rule, r.verdict) for r in judge_urls(pages, rules).collect()} == cases
     assert judge_urls(pages, rules.limit(0)).where("verdict = 'allow'").count() == len(cases)
 
@@ -69,6 +108,22 @@ def test_fingerprints_add_up_over_paragraphs(spark):
     assert 0.7 < near.select(fingerprints.likeness(f("a"), f("b"))).first()[0] < 1
 
 
+def test_texts_that_collide_under_polynomial_hashes_differ(spark):
+    # Two texts of 4,096 letters whose polynomial hashes modulo 2^64 are equal for every odd base.
+    letters = ["ab"[i.bit_count() % 2] for i in range(4096)]
+    texts = spark.createDataFrame([("".join(letters), "".join("ba"[c == "b"] for c in letters))], "a string, b string")
+    a, b = texts.select(fingerprints.fingerprint("a"), fingerprints.fingerprint("b")).first()
+    assert a[:fingerprints.EXACT * 8] != b[:fingerprints.EXACT * 8]
+
+
+def test_fingerprints_of_many_paragraphs_are_summed_in_parts(spark, monkeypatch):
+    data = np.frombuffer("\n".join(str(i % 7) for i in range(100)).encode() + b"end", np.uint8)
+    offsets = np.array([0, 0, 50, len(data)])
+    whole = fingerprints._vectors(data, offsets)
+    monkeypatch.setattr(fingerprints, "DIGESTS", 3)
+    assert (fingerprints._vectors(data, offsets) == whole).all()
+
+
 def test_quality_rules_separate_held_out_texts(spark):
     rng = np.random.default_rng(4)
 
@@ -112,6 +167,20 @@ def test_conversations_read_back_identical(spark):
         assert row.formatted.count("<|im_start|>") == row.formatted.count("<|im_end|>") == len(own)
 
 
+def test_learned_text_follows_the_loss_mask(spark, monkeypatch):
+    monkeypatch.setattr(chat, "BLOCK_CHARS", 7)
+    # Made-up turns; the mask is then moved by hand.
+    turns = [(1, 0, "user", "What is it?"), (1, 1, "assistant", "A small \U0001f600 test of masks"), (1, 2, "assistant", "")]
+    made = chat.format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    row = chat.read_conversations(made).first()
+    assert row.learned == [turns[1][3], ""]
+    moved = made.withColumn("loss_spans", F.expr("transform(loss_spans, s -> struct(s.turn, s.start - 20 AS start, s.end - 20 AS end))"))
+    start = row.formatted.index(turns[1][3]) - 20
+    assert chat.read_conversations(moved).first().learned[0] == row.formatted[start:start + len(turns[1][3])]
+    beyond = made.withColumn("loss_spans", F.expr("array(struct(1 AS turn, 9000L AS start, 9001L AS end))"))
+    assert chat.read_conversations(beyond).first().learned == [None]
+
+
 @pytest.mark.parametrize("html, text", [
     ("a<![foo]>b<![1x]>c", "abc"), ("a<!-->b<!--->c<!-- - -- > -->d", "abcd"), ("1 < 2 <3 &lt;b>", "1 < 2 <3 <b>"),
     ("a</>b</ x>c<?x>d<!y>e", "abcde"), ('<p title="a>b">c<p/hidden>d', "c"), ("<title>a<b></title>c", "c"),

@@ -54,6 +54,16 @@ def test_near_duplicates_are_the_components_of_exact_links(docs):
     assert found == {i: (len(sets[i]), c, c == i) for i, c in enumerate(component)}
 
 
+def test_an_id_with_several_texts_is_linked_through_each(spark):
+    rng = np.random.default_rng(6)
+    first, second, other = (" ".join(f"w{i}" for i in rng.integers(0, 900, 200)) for _ in range(3))
+    rows = [(11, first), (11, second), (11, None), (12, first + " end"), (13, second + " end"), (14, other),
+            (None, other), (None, first), (15, ""), (15, "")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in found) == sorted(
+        [(0, 0, True)] * 2 + [(11, 11, True)] * 3 + [(12, 11, False), (13, 11, False), (14, 14, True)] + [(15, 15, True)] * 2)
+
+
 def test_repeated_passages_match_a_scan_of_all_windows(docs):
     seen, expected, length = set(), {}, 100
     for number, text in enumerate(made_up_texts()):
