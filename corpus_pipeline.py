@@ -21,38 +21,55 @@ from registrar.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose quality score reaches the threshold; NULL and empty texts are scored like others."""
+    """Documents whose quality score reaches the threshold.
+
+    NULL and empty texts are scored like others; repeated rows get the same score.
+    """
     model = quality.fit_quality(docs, read_table(spark, folder, "labels"))
-    scored = docs.select("*", quality.text_statistics("text").alias("_statistics"))
-    return scored.where(model.score(F.col("_statistics")) >= plans.QUALITY_THRESHOLD).drop("_statistics")
+    scored = docs.select(F.struct("*").alias("doc"), quality.text_statistics("text").alias("statistics"))
+    return scored.where(model.score(F.col("statistics")) >= plans.QUALITY_THRESHOLD).select("doc.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group that shares 80 % of its five-word shingles: the one with the smallest id.
 
-    Of rows that repeat an id, the first by text stays.  Rows with a NULL id all stay.
+    Of rows that repeat an id, the first by text stays.  Rows with a NULL id
+    and documents without words all stay.
     """
     removed = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    copies = Window.partitionBy("doc_id").orderBy("text")
-    kept = docs.join(removed, "doc_id", "left_anti").withColumn("_copy", F.row_number().over(copies))
-    return kept.where("_copy = 1 OR doc_id IS NULL").select(*docs.columns)
+    # Rows with a NULL id are spread by their texts, as there may be many.
+    copies = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))).orderBy("text")
+    kept = docs.join(removed, "doc_id", "left_anti")
+    kept = kept.select(F.struct(*docs.columns).alias("doc"), F.row_number().over(copies).alias("copy"))
+    return kept.where("copy = 1 OR doc.doc_id IS NULL").select("doc.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the 100-byte strings that occur earlier, cut at whole characters."""
-    cut = without_repeats(docs, whole_characters=True)
+    """Documents without the 100-byte strings that occur earlier, cut at whole characters.
+
+    NULL and empty texts stay as they are, and so do documents of which nothing
+    is left, as empty texts.  Rows that repeat id and text are cut alike.
+    """
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    cut = without_repeats(docs.select("doc_id", "text", F.struct(*others).alias("others")), whole_characters=True)
     text = F.when(F.col("text").isNotNull(), F.col("kept").cast("string"))
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    columns = {"doc_id": F.col("doc_id"), "text": text, "n_chars": F.length(text).cast("long")}
+    return cut.select(*[columns.get(c, F.col("others")[c]).alias(c) for c in docs.columns])
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
-    found = contaminated_documents(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """Documents that contain no benchmark item.
+
+    Texts are told apart by their hashes, so rows with a NULL or repeated id are
+    judged by their own text.  NULL and empty texts contain nothing and stay.
+    """
+    texts = docs.select(F.xxhash64("text").alias("key"), "text")
+    found = contaminated_documents(texts, read_table(spark, folder, "benchmark"), "key").select("key").distinct()
+    return docs.join(found, F.xxhash64(docs["text"]) == found["key"], "left_anti")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document, beside its other columns."""
+    """Token ids of each document, beside its other columns; NULL and empty texts have none."""
     definition = bpe.read_definition(plans.tokenizer_file())
     return bpe.encode(docs, definition).withColumn("n_tokens", F.size("token_ids").cast("long"))
 
