@@ -69,7 +69,7 @@ def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, folder: str)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document, beside its other columns; NULL and empty texts have none."""
+    """Token ids in place of each document's text, beside its other columns; NULL and empty texts have none."""
     definition = bpe.read_definition(plans.tokenizer_file())
     return bpe.encode(docs, definition).withColumn("n_tokens", F.size("token_ids").cast("long"))
 
