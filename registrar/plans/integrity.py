@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,21 +44,27 @@ def exact_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
 def batch_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Keys of parsed batch rows repeated in the batch or already in the target table.
 
-    Keys of all tables come from one pass over the batch and one aggregation
-    on (table, key); target keys are the union of the typed tables' keys.
+    Keys of all tables come from one pass over the batch and meet the typed
+    tables' keys in one aggregation on the table's number and the key's parts,
+    so a task holds each key once, in few bytes.
     """
     t = Tables(spark, folder)
-    counts = (ingest.accepted_keys(batch_lines(spark, folder))
-              .groupBy("table_name", "key_values").agg(F.count("*").alias("n_rows")))
-    targets = [t[s.typed_table].where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in s.key]))
-               .select(F.lit(s.name).alias("table_name"),
-                       F.array(*[F.col(k).cast("long") for k in s.key]).alias("key_values"))
-               for s in S.OPERATIONAL if s.key and s.typed_table]
-    present = reduce(DataFrame.unionByName, targets).distinct().withColumn("_hit", F.lit(True))
-    flagged = counts.join(present, ["table_name", "key_values"], "left")
-    in_target = F.coalesce(F.col("_hit"), F.lit(False))
-    return flagged.where((F.col("n_rows") > 1) | in_target).select(
-        "table_name", "key_values", "n_rows", in_target.alias("in_target"))
+    keyed = [s for s in S.OPERATIONAL if s.key]
+    names, sizes = (F.array(*[F.lit(x) for x in values]) for values in ([s.name for s in keyed], [len(s.key) for s in keyed]))
+    parts = [f"part_{i}" for i in range(max(len(s.key) for s in keyed))]
+    rows = ingest.accepted_keys(batch_lines(spark, folder)).select(
+        F.array_position(names, F.col("table_name")).cast("int").alias("table"),
+        *[F.get("key_values", F.lit(i)).alias(part) for i, part in enumerate(parts)], F.lit(1).alias("n"), F.lit(False).alias("target"))
+    for number, spec in enumerate(keyed, 1):
+        if spec.typed_table:
+            own = [F.col(k).cast("long") for k in spec.key] + [F.lit(None).cast("long")] * (len(parts) - len(spec.key))
+            rows = rows.unionByName(t[spec.typed_table].dropna(subset=list(spec.key)).select(
+                F.lit(number).alias("table"), *[c.alias(part) for c, part in zip(own, parts)], F.lit(0).alias("n"),
+                F.lit(True).alias("target")))
+    counts = rows.groupBy("table", *parts).agg(F.sum("n").alias("n_rows"), F.max("target").alias("in_target"))
+    return counts.where("n_rows > 1 OR n_rows = 1 AND in_target").select(
+        F.element_at(names, F.col("table")).alias("table_name"),
+        F.slice(F.array(*parts), 1, F.element_at(sizes, F.col("table"))).alias("key_values"), "n_rows", "in_target")
 
 
 def foreign_key_orphans(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,3 +42,9 @@ def test_loads_do_not_shuffle(spark):
     text = plan(loading.load_users(spark, data_folder("sf0.001")))
     assert "Exchange" not in text
     assert "PushedFilters: [IsNotNull(file), StringEndsWith(file,/users.csv)]" in text
+
+
+def test_batch_keys_meet_the_tables_in_one_aggregation(spark):
+    text = plan(integrity.batch_key_conflicts(spark, data_folder("sf0.001")))
+    assert "Join" not in text
+    assert text.count(") Exchange") == 1
