@@ -48,3 +48,8 @@ def test_batch_keys_meet_the_tables_in_one_aggregation(spark):
     text = plan(integrity.batch_key_conflicts(spark, data_folder("sf0.001")))
     assert "Join" not in text
     assert text.count(") Exchange") == 1
+
+
+def test_grade_features_are_computed_once(spark):
+    text = plan(analytics.grade_prediction(spark, data_folder("sf0.001")))
+    assert "Join" not in text and "Exchange" not in text
