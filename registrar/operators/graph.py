@@ -17,6 +17,13 @@ from pyspark.sql import functions as F
 from registrar.runtime import materialize, run_folder
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each larger end has a single smaller end, which has none itself: its component's smallest node."""
+    ends = edges.selectExpr("stack(2, u, 1, 0, v, 0, 1) AS (node, below, above)")
+    nodes = ends.groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above"))
+    return not nodes.agg(F.count_if(F.col("below") + F.col("above") > 1)).first()[0]
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of the links between columns ``a`` and ``b``.
 
@@ -24,10 +31,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     a node linked only with itself is its own component.
     """
     folder = run_folder(links.sparkSession, "components")
-    links = materialize(links.where("a IS NOT NULL AND b IS NOT NULL").distinct(), folder, "links")
-    edges = links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-    state, step = None, 0
-    while True:
+    links = materialize(links.where("a IS NOT NULL AND b IS NOT NULL")
+                        .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), folder, "links")
+    edges, step = links.where("u != v"), 0
+    while not _are_stars(edges):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         larger = (both.join(lowest, "u").where("v > u")
@@ -35,14 +42,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         lowest = larger.groupBy("u").agg(F.min("v").alias("m"))
         smaller = (larger.join(lowest, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
                    .unionByName(lowest.select("u", F.col("m").alias("v"))).distinct())
-        edges = materialize(smaller, folder, f"round-{step}")
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
-        if now == state:
-            break
-        state, step = now, step + 1
-    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    return (nodes.join(edges, nodes.node == edges.u, "left")
-            .select("node", F.coalesce("v", "node").alias("component")))
+        edges, step = materialize(smaller, folder, f"round-{step}"), step + 1
+    nodes = links.select(F.explode(F.array("u", "v")).alias("node"))
+    return (nodes.select("node", F.col("node").alias("component")).unionByName(edges.toDF("node", "component"))
+            .groupBy("node").agg(F.min("component").alias("component")))
 
 
 def signup_links(signups: DataFrame) -> DataFrame:
@@ -52,7 +55,7 @@ def signup_links(signups: DataFrame) -> DataFrame:
     a busy moment's size; these links join the same students.
     """
     rows = (signups.where("user_id IS NOT NULL AND room_id IS NOT NULL AND datetime IS NOT NULL")
-            .select(F.col("user_id").cast("long").alias("a"), "room_id", "datetime").distinct())
+            .select(F.col("user_id").cast("long").alias("a"), "room_id", "datetime"))
     first = rows.groupBy("room_id", "datetime").agg(F.min("a").alias("b"))
     return rows.join(first, ["room_id", "datetime"]).select("a", "b")
 

@@ -54,3 +54,11 @@ def test_long_chain_in_falling_order(spark):
     rows = [(u, i, base) for i, pair in enumerate(zip(order, order[1:])) for u in pair]
     df = spark.createDataFrame(rows, "user_id long, room_id long, datetime timestamp")
     assert {tuple(r)[1:] for r in graph.student_room_components(df).collect()} == {(1, 300)}
+
+
+def test_links_that_already_form_stars_need_no_rounds(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(graph, "materialize", lambda df, folder, name: written.append(name) or df.localCheckpoint())
+    links = spark.createDataFrame([(2, 1), (3, 1), (1, 1), (5, 4), (6, 6), (7, None)], "a long, b long")
+    assert sorted(map(tuple, graph.connected_components(links).collect())) == [(1, 1), (2, 1), (3, 1), (4, 4), (5, 4), (6, 6)]
+    assert written == ["links"]
