@@ -182,25 +182,59 @@ def _promising(needed: list[int]):
     return run
 
 
+def matching_values(signatures: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """How many of a batch's signature values each row of `signatures` shares with one's own."""
+    same = np.ascontiguousarray(signatures == own).view(np.uint64)
+    # Each byte of a word counts its own column, then the product's highest byte adds them up.
+    return (same.sum(1, dtype=np.uint64) * np.uint64(0x0101010101010101) >> np.uint64(56)).astype(np.int64)
+
+
+class SmallestHashes:
+    """The smallest shingle hashes of a block's members, numbered so that one member is compared with many at once."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.sets = sets
+        self.lengths = np.array([len(s) for s in sets])
+        self.heads = np.concatenate(([0], np.cumsum(self.lengths)))
+        distinct, self.numbers = np.unique(np.concatenate(sets), return_inverse=True)
+        self.own = np.zeros(len(distinct), bool)
+
+    def similar(self, i: int, others: np.ndarray, percent: int, miss: float) -> np.ndarray:
+        """The members among `others` whose hashes allow the similarity with member `i`."""
+        if 4 * len(others) < len(self.sets) or self.lengths.max() >= SMALLEST:
+            return others[possibly_similar(self.sets[i], [self.sets[j] for j in others], percent, miss)]
+        mine = self.numbers[self.heads[i]:self.heads[i + 1]]
+        self.own[mine] = True
+        shared = np.add.reduceat(self.own[self.numbers], self.heads[:-1], dtype=np.int64)[others]
+        self.own[mine] = False
+        return others[100 * shared >= percent * (self.lengths[i] + self.lengths[others] - shared)]
+
+
 def _compare_blocks(percent: int, miss: float):
     """Likely links among the unconnected members of sorted groups, each one block or two blocks of a bucket."""
     needed = needed_matches(percent, miss)
 
     def likely(members: list[tuple[int, int, bytes, bytes]]) -> Iterator[tuple[int, int]]:
+        if not members:
+            return
         ids, components = (np.array([m[i] for m in members]) for i in (0, 1))
         values = np.frombuffer(b"".join(m[2] for m in members), np.uint8).reshape(-1, HASHES)
-        smallest = [np.frombuffer(m[3], np.uint32) for m in members]
-        for i in range(len(members) - 1):
-            others = i + 1 + np.flatnonzero(components[i + 1:] != components[i])
+        batches = [np.ascontiguousarray(values[:, k:k + BATCH]) for k in range(0, HASHES, BATCH)]
+        smallest = None
+        # One member of each unconnected pair is outside the largest component, so only those look for others.
+        _, numbers, counts = np.unique(components, return_inverse=True, return_counts=True)
+        inside = numbers == counts.argmax()
+        for i in np.flatnonzero(~inside).tolist():
+            others = np.flatnonzero((numbers != numbers[i]) & (inside | (np.arange(len(members)) > i)))
             matches = np.zeros(len(others), np.int64)
             for step, least in enumerate(needed):
-                part = slice(step * BATCH, (step + 1) * BATCH)
-                matches += np.count_nonzero(values[others, part] == values[i, part], axis=1)
+                matches += matching_values(batches[step][others], batches[step][i])
                 others, matches = others[matches >= least], matches[matches >= least]
                 if not len(others):
                     break
             if len(others):
-                others = others[possibly_similar(smallest[i], [smallest[j] for j in others], percent, miss)]
+                smallest = smallest or SmallestHashes([np.frombuffer(m[3], np.uint32) for m in members])
+                others = smallest.similar(i, others, percent, miss)
             for j in others.tolist():
                 yield max(ids[i], ids[j]), min(ids[i], ids[j])
 
@@ -291,11 +325,14 @@ def confirmed_links(likely: DataFrame, texts: DataFrame, width: int, percent: in
 
 
 def _buckets(members: DataFrame) -> DataFrame:
-    """The band keys that several members share, with each member's rank and the first member."""
+    """The band keys that several members share, with each member's rank and the first member.
+
+    At least one member must be ``own``; buckets without any repeat another one.
+    """
     band = Window.partitionBy("band")
     ranked = members.select("id", "band", F.count("*").over(band).alias("size"), F.min("id").over(band).alias("first"),
-                            (F.row_number().over(band.orderBy("id")) - 1).alias("rank"))
-    return ranked.where("size > 1").select("id", "band", "first", "rank")
+                            F.max("own").over(band).alias("own"), (F.row_number().over(band.orderBy("id")) - 1).alias("rank"))
+    return ranked.where("size > 1 AND own").select("id", "band", "first", "rank")
 
 
 def _with_repeated_ids(texts: DataFrame, described: DataFrame, folder: str, words: int, percent: int,
@@ -340,9 +377,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     links = materialize(filled.select("low", "high", F.col("id").alias("a")).join(first, ["low", "high"]).select("a", "b"),
                         folder, "copies")
     members = (filled.join(links.select(F.col("b").alias("id")).distinct(), "id", "left_semi")
-               .select("id", F.explode("bands").alias("band")).distinct())
+               .select("id", "bands").dropDuplicates(["id"]).select("id", F.explode("bands").alias("band"), F.lit(True).alias("own")))
     buckets = materialize(_buckets(members), folder, "related")
-    related = materialize(buckets.select("id").distinct(), folder, "related-ids")
+    related = buckets.select("id").distinct()
     # The filter's size is bounded; it keeps the texts of unrelated documents out of the shuffle.
     listed = possibly_listed(spark.sparkContext.broadcast(build_filter(related.select(F.xxhash64("id").alias("key")))))
     texts = materialize(texts.where("id IS NOT NULL").where(listed(F.xxhash64("id"))).join(related, "id", "left_semi"),
@@ -353,20 +390,21 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     able = materialize(filled.join(shared, "id").where(F.col("shared") * 100 >= F.col("n_shingles") * percent)
                        .select("id", "n_shingles", "signature"), folder, "able").dropDuplicates(["id"])
     # Similar sets have similar sizes: each bucket is cut into overlapping classes of sizes within the threshold.
+    # Sets of one class meet under its own number, so the next number only matters if sets of that class are there.
     size_class = F.floor(F.log("n_shingles") / F.lit(-log(percent / 100 - 1e-9))).cast("long")
     members = (buckets.join(able.select("id", "n_shingles"), "id")
                .withColumn("class", F.explode(F.array(size_class, size_class + 1)))
-               .select("id", F.xxhash64("band", "class").alias("band")))
+               .select("id", F.xxhash64("band", "class").alias("band"), (F.col("class") == size_class).alias("own")))
     buckets = materialize(_buckets(members), folder, "buckets")
     pairs = buckets.where("rank > 0").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
     likely = materialize(pivot_links(pairs, able, percent, miss), folder, "pivot-pairs")
-    links = links.unionByName(materialize(confirmed_links(likely, texts, words, percent), folder, "pivot-links"))
-    components = connected_components(links)
+    links = links.unionByName(confirmed_links(likely, texts, words, percent))
+    components = materialize(connected_components(links), folder, "components")
     smallest = texts.mapInArrow(_smallest_hashes(words), "id long, smallest binary").dropDuplicates(["id"])
     likely = materialize(likely_links(buckets, components, able.join(smallest, "id"), percent, miss), folder, "block-pairs")
     found = materialize(confirmed_links(likely, texts, words, percent), folder, "block-links")
     if found.head(1):
-        components = connected_components(links.unionByName(found))
+        components = connected_components(components.toDF("a", "b").unionByName(found))
     return (described.join(components, described.id == components.node, "left")
             .select(F.col("id").alias(id_column), "n_shingles",
                     F.coalesce("component", "id").alias("component_id"),

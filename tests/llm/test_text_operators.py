@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from registrar.llm import bpe, repeats
 from registrar.llm.contamination import common_subsequence, contaminated_documents
-from registrar.llm.neardup import SMALLEST, near_duplicates, possibly_similar
+from registrar.llm.neardup import (BATCH, SMALLEST, SmallestHashes, _buckets, matching_values, near_duplicates,
+                                   possibly_similar)
 from registrar.llm.repeats import without_repeats
 from registrar.llm.suffixes import common_prefixes, suffix_array
 
@@ -192,3 +193,22 @@ def test_smallest_shingle_hashes_never_rule_out_a_similar_pair():
         assert possible[similar].all()
         assert size >= SMALLEST or possible.tolist() == similar
         assert not possible[0]
+
+
+def test_one_member_is_compared_with_many_as_with_each():
+    rng = np.random.default_rng(3)
+    signatures = rng.integers(0, 2, (50, BATCH)).astype(np.uint8)
+    signatures[7] = signatures[0]
+    assert matching_values(signatures, signatures[0]).tolist() == (signatures == signatures[0]).sum(1).tolist()
+    base = np.sort(rng.choice(2**32, 90, replace=False).astype(np.uint32))
+    sets = [base[rng.random(90) < share] for share in np.linspace(0.7, 1, 40)]
+    for i in (0, 20, 39):
+        others = np.delete(np.arange(40), i)
+        expected = others[possibly_similar(sets[i], [sets[j] for j in others], 85, 1e-5)]
+        assert SmallestHashes(sets).similar(i, others, 85, 1e-5).tolist() == expected.tolist()
+
+
+def test_a_bucket_without_sets_of_its_own_size_class_is_left_out(spark):
+    rows = [(1, 10, True), (2, 10, True), (1, 11, False), (2, 11, False), (3, 12, True), (2, 12, False)]
+    found = _buckets(spark.createDataFrame(rows, "id long, band long, own boolean"))
+    assert {r["band"] for r in found.collect()} == {10, 12}
