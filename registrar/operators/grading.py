@@ -20,6 +20,8 @@ from registrar.runtime import materialize, run_folder
 #: Largest error left in a session's equation, in grades.
 TOLERANCE = 1e-11
 MOST_STEPS = 2000
+#: Up to this many sessions, every task gets all their values (some 100 MB), and grades stay where they are.
+SHARED_SESSIONS = 1 << 22
 
 
 class NotSolved(Exception):
@@ -39,21 +41,27 @@ def session_numbers(rows: DataFrame, sessions: DataFrame, folder: str) -> DataFr
     """
     # Students with a single grade fit any number of their session.
     several = F.count("*").over(Window.partitionBy("user_id")) > 1
-    rows = rows.withColumn("several", several).where("several").drop("several").persist()
+    # A task adds up its students' differences per session, so fewer and larger parts send fewer sums.
+    parts = max(2, rows.sparkSession.sparkContext.defaultParallelism)
+    rows = rows.repartition(parts, "user_id").withColumn("several", several).where("several").drop("several").persist()
+    share = F.broadcast if sessions.count() <= SHARED_SESSIONS else lambda values: values
     zero = F.lit(0.0)
     state = (sessions.join(_from_student_mean(rows, "grade"), "session_id", "left")
              .select("session_id", "n_grades", zero.alias("number"), F.coalesce("total", zero).alias("rest"))
              .withColumn("way", F.col("rest") / F.col("n_grades")))
     try:
+        state = materialize(state, folder, "start")
         for step in range(MOST_STEPS):
-            state = materialize(state, folder, f"start-{step}") if step == 0 else state
-            moved = _from_student_mean(rows.join(state.select("session_id", "way"), "session_id"), "way")
+            worst = state.agg(F.max(F.abs("rest") / F.col("n_grades"))).first()[0]
+            if not worst or worst <= TOLERANCE:
+                return state.select("session_id", "number")
+            moved = _from_student_mean(rows.join(share(state.select("session_id", "way")), "session_id"), "way")
             state = materialize(state.join(moved, "session_id", "left").withColumn("total", F.coalesce("total", zero)),
                                 folder, f"step-{step}")
             scaled = {"error": "rest * rest", "cross": "rest * total", "square": "total * total"}
-            sums = state.agg(F.max(F.abs("rest") / F.col("n_grades")).alias("worst"), F.sum(F.expr("way * total")).alias("curve"),
+            sums = state.agg(F.sum(F.expr("way * total")).alias("curve"),
                              *[F.sum(F.expr(f"{e} / n_grades")).alias(name) for name, e in scaled.items()]).first()
-            if not sums.worst or sums.worst <= TOLERANCE or not sums.curve:
+            if not sums.curve:
                 return state.select("session_id", "number")
             length = sums.error / sums.curve
             left = max(sums.error - 2 * length * sums.cross + length * length * sums.square, 0.0)
@@ -62,7 +70,7 @@ def session_numbers(rows: DataFrame, sessions: DataFrame, folder: str) -> DataFr
                                  rest.alias("rest"), (rest / F.col("n_grades") + left / sums.error * F.col("way")).alias("way"))
     finally:
         rows.unpersist()
-    raise NotSolved(f"an error of {sums.worst} is left after {MOST_STEPS} steps")
+    raise NotSolved(f"an error of {worst} is left after {MOST_STEPS} steps")
 
 
 def session_grading_leniency(grades: DataFrame, lowest: int = 1, highest: int = 10) -> DataFrame:

@@ -52,3 +52,11 @@ def test_matches_dense_solution(spark):
 def test_no_valid_grades(spark):
     df = spark.createDataFrame([(1, 1, 0), (1, 2, None)], "user_id long, session_id long, grade int")
     assert grading.session_grading_leniency(df).count() == 0
+
+
+def test_no_step_is_taken_once_the_numbers_fit(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(grading, "materialize", lambda df, folder, name: written.append(name) or df)
+    rows = spark.createDataFrame([(u, s, 7) for u in range(4) for s in range(3)], "user_id long, session_id long, grade int")
+    assert {r.adjusted_mean for r in grading.session_grading_leniency(rows).collect()} == {7.0}
+    assert not [name for name in written if name.startswith("step")]
