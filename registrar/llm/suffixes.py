@@ -1,79 +1,23 @@
-"""Suffix arrays by induced sorting, vectorized over the buckets of a text.
+"""Suffix arrays by prefix doubling.
 
-Suffixes are classed as smaller or larger than their successor.  The leftmost
-smaller ones ("heads") cut the text into short substrings, whose order is
-induced from their first bytes, named, and sorted recursively by pairing names.
-A second induction from the sorted heads orders all suffixes in time linear in
-the text.  Each induction step handles a whole first-byte bucket at once.
+Suffixes are sorted by their first seven bytes.  Those that agree are then
+sorted by the ranks of the suffixes that follow these bytes, which doubles the
+compared length each time.  Suffixes that differ early are settled early, so
+later steps sort only the repeated parts of a text.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_FIRST = 7
 
 
-def _scatter(suffixes: np.ndarray, found: np.ndarray, text: np.ndarray, free: np.ndarray, step: int) -> None:
-    """Put suffixes into their buckets in the given order, from the front (step 1) or the back (step -1)."""
-    letters = text[found]
-    order = np.argsort(letters, kind="stable")
-    letters = letters[order]
-    counts = np.bincount(letters, minlength=len(free))
-    rank = np.arange(len(order)) - (np.cumsum(counts) - counts)[letters]
-    suffixes[free[letters] + step * rank] = found[order]
-    free += step * counts
-
-
-def _induce(text: np.ndarray, smaller: np.ndarray, heads: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """All suffixes, sorted as far as the given order of the heads decides."""
-    starts = np.concatenate(([0], ends[:-1]))
-    suffixes = np.full(len(text), -1, np.int64)
-    back = ends - 1
-    _scatter(suffixes, heads[::-1], text, back, -1)
-    front = starts.copy()
-    for letter in range(len(ends)):
-        done = starts[letter]
-        while done < front[letter]:
-            wave, done = suffixes[done:front[letter]], front[letter]
-            before = wave[wave > 0] - 1
-            before = before[~smaller[before]]
-            if len(before):
-                _scatter(suffixes, before, text, front, 1)
-        wave = suffixes[back[letter] + 1:ends[letter]]
-        before = wave[wave > 0] - 1
-        if len(before):
-            _scatter(suffixes, before[~smaller[before]], text, front, 1)
-    back = ends - 1
-    for letter in range(len(ends) - 1, -1, -1):
-        done = ends[letter] - 1
-        while done > back[letter]:
-            wave, done = suffixes[back[letter] + 1:done + 1][::-1], back[letter]
-            before = wave[wave > 0] - 1
-            before = before[smaller[before]]
-            if len(before):
-                _scatter(suffixes, before, text, back, -1)
-        wave = suffixes[starts[letter]:front[letter]][::-1]
-        before = wave[wave > 0] - 1
-        before = before[smaller[before]]
-        if len(before):
-            _scatter(suffixes, before, text, back, -1)
-    return suffixes
-
-
-def _sorted_names(names: np.ndarray, covered: int, depth: int) -> np.ndarray:
-    """The order of the suffixes of a string of names, each of which stands for `covered` names of the text."""
-    order = np.argsort(names, kind="stable")
-    ranked = names[order]
-    if covered * 2 >= depth or not (ranked[1:] == ranked[:-1]).any():
-        return order
-    following = np.zeros(len(names), np.int64)
-    following[:-covered] = names[covered:] + 1
-    pairs = names * np.int64(len(names) + 2) + following
-    order = np.argsort(pairs, kind="stable")
-    renamed = np.empty(len(names), np.int64)
-    renamed[order] = np.cumsum(np.concatenate(([0], pairs[order][1:] != pairs[order][:-1])))
-    return _sorted_names(renamed, covered * 2, depth)
+def _groups(ranked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For sorted keys, where the run of equal ones around each starts, and whether it has others."""
+    opens = np.concatenate(([True], ranked[1:] != ranked[:-1]))
+    starts = np.maximum.accumulate(np.where(opens, np.arange(len(ranked)), 0))
+    return starts, ~(opens & np.append(opens[1:], True))
 
 
 def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
@@ -81,37 +25,26 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
 
     Suffixes that agree in all of those bytes are neighbours in any order.
     """
-    text = np.zeros(len(data) + 1, np.uint16)
-    text[:-1] = data
-    text[:-1] += 1
-    change = text[:-1] != text[1:]
-    at = np.where(change, np.arange(len(data)), len(data))
-    at = np.minimum.accumulate(at[::-1])[::-1]
-    smaller = np.ones(len(text), bool)
-    smaller[:-1] = text[at] < text[np.minimum(at + 1, len(data))]
-    is_head = np.zeros(len(text), bool)
-    is_head[1:] = smaller[1:] & ~smaller[:-1]
-    heads = np.flatnonzero(is_head)
-    ends = np.cumsum(np.bincount(text, minlength=257))
-    if len(heads) > 1:
-        found = _induce(text, smaller, heads, ends)
-        found = found[is_head[found]]
-        lengths = np.ones(len(text), np.int64)
-        lengths[heads[:-1]] = np.diff(heads) + 1
-        powers = np.multiply.accumulate(np.full(len(text) + 1, _GOLDEN))
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((text + np.uint64(1)) * powers[:-1])))
-        ranks = np.empty(len(found), np.int64)
-        a, b = found[:-1], found[1:]
-        same = lengths[a] == lengths[b]
-        left = (sums[a + lengths[a]] - sums[a]) * powers[np.maximum(b - a, 0)]
-        right = (sums[b + lengths[b]] - sums[b]) * powers[np.maximum(a - b, 0)]
-        # The earlier side is shifted to the later start, so equal strings give equal sums.
-        same &= left == right
-        place = np.empty(len(text), np.int64)
-        place[heads] = np.arange(len(heads))
-        ranks[place[found]] = np.cumsum(np.concatenate(([0], ~same)))
-        heads = heads[_sorted_names(ranks, 1, depth)]
-    return _induce(text, smaller, heads, ends)[1:]
+    size = len(data)
+    padded = np.concatenate((data, np.zeros(_FIRST, np.uint8))).astype(np.uint64)
+    # The lowest byte counts the real ones, so a text's end sorts before a zero byte.
+    keys = np.minimum(np.arange(size, 0, -1), _FIRST).astype(np.uint64)
+    for i in range(_FIRST):
+        keys |= padded[i:size + i] << np.uint64(56 - 8 * i)
+    suffixes = np.argsort(keys)
+    starts, tied = _groups(keys[suffixes])
+    ranks = np.full(size + 1, -1, np.int64)
+    ranks[suffixes] = starts
+    places, covered = np.flatnonzero(tied), _FIRST
+    while covered < depth and len(places):
+        found = suffixes[places]
+        keys = ranks[found] * (size + 1) + ranks[np.minimum(found + covered, size)] + 1
+        order = np.argsort(keys)
+        found = suffixes[places] = found[order]
+        starts, tied = _groups(keys[order])
+        ranks[found] = places[starts]
+        places, covered = places[tied], covered * 2
+    return suffixes
 
 
 def common_prefixes(data: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:

@@ -137,6 +137,12 @@ def test_suffix_arrays_sort_all_suffixes():
             assert agrees[after] == (len(text) - max(before, after) >= 8 and text[before:before + 8] == text[after:after + 8])
 
 
+def test_suffix_arrays_tell_zero_bytes_from_the_end():
+    for text in (b"", b"a", b"a\0\0", b"\0" * 20, b"ab\0ab\0\0ab"):
+        order = suffix_array(np.frombuffer(text, np.uint8), 100)
+        assert order.tolist() == sorted(range(len(text)), key=lambda i: text[i:])
+
+
 def test_token_ids_equal_the_tokenizers_library(spark, docs):
     from tokenizers import Tokenizer
 
