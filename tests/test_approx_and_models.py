@@ -131,3 +131,12 @@ def test_top_unseen_equals_walking_the_group_list(spark):
         picks = [(s, sc) for p, s, sc in lst if s not in seen_by.get(u, set())][:5]
         expected += [(u, s, sc, i) for i, (s, sc) in enumerate(picks, 1)]
     assert got == sorted(expected)
+
+
+def test_unseen_sessions_are_picked_without_sorting_candidates(spark):
+    ranked = spark.createDataFrame([(0, 5, 0.5, 1)], "group int, session_id long, score double, position int")
+    members = spark.createDataFrame([(1, 0)], "user_id long, group int")
+    seen = spark.createDataFrame([(1, 6)], "user_id long, session_id long")
+    found = learning.top_unseen(ranked, members, seen, 5)
+    assert [tuple(r) for r in found.collect()] == [(1, 5, 0.5, 1)]
+    assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
