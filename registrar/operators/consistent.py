@@ -43,9 +43,15 @@ def _k(name: str) -> str:
     return f"__k_{name}"
 
 
-def _existing_keys(existing: DataFrame, cols, names) -> DataFrame:
-    return (existing.select(*[F.col(c).cast("long").alias(n) for c, n in zip(cols, names)])
-            .dropna().distinct())
+def _taken_keys(keys: DataFrame, existing: DataFrame, cols) -> DataFrame:
+    """The rows of ``keys`` (distinct keys of a batch) that ``existing`` holds in its columns ``cols``.
+
+    A batch is small next to its target, so its keys are the hashed side: the
+    target's rows only pass by them, neither sorted nor made distinct.
+    """
+    names = keys.columns
+    held = existing.select(*[F.col(c).cast("long").alias(n) for c, n in zip(cols, names)]).dropna()
+    return held.join(keys.hint("shuffle_hash"), names, "left_semi").distinct()
 
 
 PARENTS = {r.parent for s in S.OPERATIONAL for r in s.references}
@@ -75,9 +81,10 @@ def check_table(parsed: DataFrame, spec: S.TableSpec, existing: dict[str, DataFr
         ok = checked.where(F.col("reason").isNull())
         counts = ok.groupBy(*keys).agg(F.count("*").alias("__n_batch"))
         if spec.typed_table and spec.typed_table in existing:
-            present = _existing_keys(existing[spec.typed_table], spec.key, keys).withColumn(
-                "__in_target", F.lit(True))
-            counts = counts.join(present, keys, "left")
+            # A repeated key is rejected as such, whether or not the target holds it.
+            single = counts.where(F.col("__n_batch") == 1).select(*keys)
+            taken = _taken_keys(single, existing[spec.typed_table], spec.key)
+            counts = counts.join(taken.withColumn("__in_target", F.lit(True)), keys, "left")
         else:
             counts = counts.withColumn("__in_target", F.lit(None).cast("boolean"))
         checked = checked.join(counts, keys, "left")
@@ -134,13 +141,14 @@ class ConsistentLoad:
     def stage(self) -> None:
         if not self.stage_here or "staged" in self._done():
             return
-        (ingest.classify(self.lines).drop("fields")
+        (ingest.classify(self.lines)
          .write.mode("overwrite").partitionBy("kind").parquet(f"{self.folder}/staged"))
         sinks.commit(self.spark, self.log, "load", "staged")
 
     def staged(self, spec: S.TableSpec) -> DataFrame:
         df = self.spark.read.parquet(self.staged_path).where(F.col("kind") == spec.file_name)
-        return df.withColumn("fields", ingest.FX.split_fields(F.col("clean")))
+        # Spark repeats the split for every rule that reads a field, so it is stored unless the lines were staged elsewhere.
+        return df if "fields" in df.columns else df.withColumn("fields", ingest.FX.split_fields(F.col("clean")))
 
     def outcome(self, spec: S.TableSpec) -> DataFrame:
         return self.spark.read.parquet(self._outcome_path(spec))

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from registrar import sinks
 from registrar import specs as S
+from registrar.runtime import materialize, run_folder
+
+CHANGES = ("n_before", "n_after", "n_added", "n_removed")
 
 
 def _long(name: str, alias: str | None = None) -> Column:
@@ -126,6 +129,21 @@ def wh_session_registration(bookings: DataFrame, classrooms: DataFrame) -> DataF
         _long("session_id"), F.col("_cid").alias("classroom_id"), "start_time", "end_time")
 
 
+def rows_by_row(tables: dict[str, DataFrame], classrooms: DataFrame) -> dict[str, DataFrame]:
+    """The large warehouse tables that hold one row per operational row, given all ``classrooms``."""
+    t = tables
+    return {
+        "user": wh_user(t["people"]),
+        "student": wh_student(t["people"]),
+        "teacher_rating": wh_teacher_rating(t["teacher_ratings"]),
+        "session": wh_session(t["sessions"]),
+        "student_grades": wh_student_grades(t["grades"]),
+        "session_rating": wh_session_rating(t["session_ratings"]),
+        "student_registration": wh_student_registration(t["room_signups"], classrooms),
+        "session_registration": wh_session_registration(t["session_bookings"], classrooms),
+    }
+
+
 def null_violations(df: DataFrame, name: str) -> Column:
     """Aggregate: NULL values in the warehouse table's NOT NULL columns, counted per value."""
     required = S.WAREHOUSE_BY_NAME[name].not_null
@@ -146,22 +164,14 @@ def warehouse_tables(tables: dict[str, DataFrame], school_rows: DataFrame,
     """All fifteen warehouse tables, in schema order."""
     t = tables
     classrooms = classroom_ids(t["rooms"], t["session_bookings"], t["room_signups"])
-    built = {
-        "user": wh_user(t["people"]),
+    built = rows_by_row(t, classrooms) | {
         "worker": wh_worker(t["staff"]),
         "organizer": wh_organizer(t["staff"]),
         "department": wh_department(t["departments"]),
         "teacher": wh_teacher(t["teachers"], t["staff"], t["people"]),
-        "student": wh_student(t["people"]),
-        "teacher_rating": wh_teacher_rating(t["teacher_ratings"]),
-        "session": wh_session(t["sessions"]),
-        "student_grades": wh_student_grades(t["grades"]),
-        "session_rating": wh_session_rating(t["session_ratings"]),
         "school": wh_school(school_rows),
         "room": wh_room(t["rooms"]),
         "classroom": wh_classroom(classrooms, capacities),
-        "student_registration": wh_student_registration(t["room_signups"], classrooms),
-        "session_registration": wh_session_registration(t["session_bookings"], classrooms),
     }
     return {w.name: built[w.name] for w in S.WAREHOUSE}
 
@@ -206,20 +216,69 @@ def current_warehouse(spark, out_folder: str) -> dict[str, DataFrame]:
     return {w.name: spark.read.parquet(f"{base}/{w.name}") for w in S.WAREHOUSE}
 
 
-def row_changes(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``n_before, n_after, n_added, n_removed``, comparing whole rows; copies are counted on each task before the shuffle."""
+    rows = (old.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
+            .groupBy(*old.columns).agg(F.count_if(~F.col("_new")).alias("a"), F.count_if("_new").alias("b")))
+    a, b, none = F.col("a"), F.col("b"), F.lit(0)
+    return rows.select(a.alias("n_before"), b.alias("n_after"), F.greatest(b - a, none).alias("n_added"),
+                       F.greatest(a - b, none).alias("n_removed")).groupBy().agg(*_totals())
+
+
+def _totals() -> list[Column]:
+    return [F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(n) for n in CHANGES]
+
+
+def _with_hash(rows: DataFrame, like: DataFrame) -> DataFrame:
+    """``rows`` in the types of ``like``, with a hash of each whole row and the one of 4,096 parts it falls into."""
+    rows = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in like.schema])
+    # The hash passes over NULLs, so it also takes where they stand.
+    rows = rows.withColumn("_hash", F.xxhash64(*rows.columns, *[F.isnull(c) for c in rows.columns]))
+    return rows.withColumn("_part", F.col("_hash").bitwiseAND(F.lit(4095)))
+
+
+def _compared_parts(before: dict[str, DataFrame], after: dict[str, DataFrame], added: dict[str, DataFrame]) -> DataFrame:
+    """Per table of ``added`` and part: rows before, after and added, and whether the first and last make up the second.
+
+    Every row enters the checksum of its part.
+    """
+    sides = [_with_hash(rows, before[name]).select(F.lit(name).alias("table_name"), "_part", "_hash", F.lit(side).alias("_side"))
+             for name in added for side, rows in (("old", before[name]), ("new", after[name]), ("added", added[name]))]
+    h, side = F.col("_hash"), F.col("_side")
+    sign = F.when(side == "new", F.lit(-1)).otherwise(F.lit(1))
+    # Two halves, so that sums stay within 64 bits.
+    parts = reduce(DataFrame.unionByName, sides).groupBy("table_name", "_part").agg(
+        F.count_if(side == "old").alias("n_before"), F.count_if(side == "new").alias("n_after"),
+        F.count_if(side == "added").alias("n_added"), F.lit(0).cast("long").alias("n_removed"),
+        F.sum(sign * F.shiftright(h, 32)).alias("high"), F.sum(sign * h.bitwiseAND(F.lit(0xFFFFFFFF))).alias("low"))
+    explained = (F.col("n_before") + F.col("n_added") == F.col("n_after")) & (F.col("high") == 0) & (F.col("low") == 0)
+    return parts.select("table_name", "_part", *CHANGES, explained.alias("explained"))
+
+
+def row_changes(before: dict[str, DataFrame], after: dict[str, DataFrame],
+                added: dict[str, DataFrame] | None = None) -> DataFrame:
     """How the rows of each table changed: ``table_name, n_before, n_after, n_added, n_removed``.
 
     Whole rows are compared, NULLs equal, and counted as often as they occur, so a changed row is one removed and one added.
-    Copies are counted on each task before rows are shuffled.
+    ``added`` may name the rows that some tables should have gained.  This only saves time: parts of a table whose checksum
+    agrees have gained these rows and lost none, and the rows of all other parts are shuffled and compared one by one.
     """
-    reports = []
+    reports, differing = [], set()
+    if added:
+        spark = next(iter(before.values())).sparkSession
+        parts = materialize(_compared_parts(before, after, added), run_folder(spark, "row-changes"), "parts")
+        differing = {r["table_name"] for r in parts.where(~F.col("explained")).select("table_name").distinct().collect()}
     for name, old in before.items():
-        columns = old.columns
-        both = old.withColumn("_old", F.lit(1)).withColumn("_new", F.lit(0)).unionByName(
-            after[name].withColumn("_old", F.lit(0)).withColumn("_new", F.lit(1)))
-        rows = both.groupBy(*columns).agg(F.sum("_old").alias("a"), F.sum("_new").alias("b"))
-        sums = {"n_before": F.sum("a"), "n_after": F.sum("b"), "n_added": F.sum(F.greatest(F.col("b") - F.col("a"), F.lit(0))),
-                "n_removed": F.sum(F.greatest(F.col("a") - F.col("b"), F.lit(0)))}
-        reports.append(rows.agg(*[F.coalesce(total, F.lit(0)).cast("long").alias(n) for n, total in sums.items()])
-                       .select(F.lit(name).alias("table_name"), "*"))
+        new = after[name]
+        if added and name in added:
+            own = parts.where(F.col("table_name") == name)
+            changes = own.where("explained").select(*CHANGES)
+            if name in differing:
+                other = F.broadcast(own.where(~F.col("explained")).select("_part"))
+                changes = changes.unionByName(_changes(*[_with_hash(rows, old).join(other, "_part", "left_semi")
+                                                         .drop("_part", "_hash") for rows in (old, new)]))
+            changes = changes.groupBy().agg(*_totals())
+        else:
+            changes = _changes(old, new)
+        reports.append(changes.select(F.lit(name).alias("table_name"), "*"))
     return reduce(DataFrame.unionByName, reports)

@@ -54,13 +54,13 @@ def warehouse_reload(spark: SparkSession, folder: str, out: str | None = None) -
     schools = load.survivors(S.SCHOOL)
     W.build_warehouse(tables, schools.limit(0), t.room_capacities, out, "1")
     before = W.current_warehouse(spark, out)
-    grown = {s.typed_table: tables[s.typed_table].unionByName(load.survivors(s).drop("file", "line_no"))
-             for s in S.OPERATIONAL if s.typed_table}
+    batch = {s.typed_table: load.survivors(s).drop("file", "line_no") for s in S.OPERATIONAL if s.typed_table}
+    grown = {name: tables[name].unionByName(rows) for name, rows in batch.items()}
     W.build_warehouse(grown, schools, t.room_capacities, out, "2")
     after = W.current_warehouse(spark, out)
     nulls = reduce(DataFrame.unionByName, [W.null_report(rows, name) for name, rows in after.items()])
     nulls.write.parquet(f"{out}/required_nulls")
-    return W.row_changes(before, after)
+    return W.row_changes(before, after, W.rows_by_row(batch, after["classroom"].select("room_id")))
 
 
 def wh_user(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,6 +57,24 @@ def test_row_changes_count_copies(spark):
     assert {tuple(r) for r in found.collect()} == {("t", 6, 6, 3, 3), ("u", 0, 6, 6, 0)}
 
 
+def test_row_changes_beyond_expected_rows(spark):
+    schema = "k int, m int, v string"
+    before = [(i, None, "a") for i in range(300)] + [(1, None, "a")] * 2 + [(None, 7, "b")]
+    added = [(i, 1, None) for i in range(300, 400)] + [(5, None, "a")]
+    # not as expected: a row changed, a copy fell away, a NULL moved to another column, an expected row is missing
+    after = [(2, None, "z") if row == (2, None, "a") else row for row in before[:-2]] + [(7, None, "b")] + added[1:]
+    frames = {name: spark.createDataFrame(rows, schema) for name, rows in
+              (("before", before), ("added", added), ("after", after), ("grown", before + added))}
+    old = {"as_expected": frames["before"], "otherwise": frames["before"], "empty": frames["before"].limit(0)}
+    new = {"as_expected": frames["grown"], "otherwise": frames["after"], "empty": frames["before"].limit(0)}
+    found = W.row_changes(old, new, {name: frames["added"] for name in old})
+    lost, gained = Counter(before) - Counter(after), Counter(after) - Counter(before)
+    assert {tuple(r) for r in found.collect()} == {
+        ("as_expected", len(before), len(before) + len(added), len(added), 0),
+        ("otherwise", len(before), len(after), gained.total(), lost.total()), ("empty", 0, 0, 0, 0)}
+    assert lost.total() == 3
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_reload_reports_what_it_wrote(spark, tmp_path, folder):
     path, out = data_folder(folder), str(tmp_path / "warehouse")
