Cleaning tables: copies and shared keys are found in one shuffle

Symptom: clean_operational_tables shuffled over eight times the size of the tables it splits.
Evidence: whole rows were shuffled twice to count copies, keys once more to find shared ones, and the rows again to join them back; 844 MB shuffled and 27.3 million rows read for 0.10 GB.
Fix: rows are shuffled once by their key and sorted there, so that copies and rows sharing the key stand side by side; only lookups of parents shuffle them again. Invalid rows are spread, so many without a key do not meet in one task.
Effect: at 1 GB of input CPU 1360 -> 860 s, shuffle 8.37 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.01 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 755 -> 688 MB; at 6 GB of input CPU 5679 -> 3170 s, shuffle 53.55 -> 23.19 GB, spill 0.03 -> 0.05 GB, read 11.57 -> 6.05 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 1276 -> 1175 MB; with hot keys, at 1 GB of input CPU 1252 -> 910 s, shuffle 7.86 -> 3.25 GB, spill 0.04 -> 0.04 GB, read 1.91 -> 1.00 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 1183 -> 1552 MB.

@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from registrar import specs as S
 from registrar.operators.graph import connected_components
@@ -93,31 +94,29 @@ KEPT, REPEATED, INVALID, CONFLICTING, ORPHANED = "kept", "repeated", "invalid",
 def _classified(rows: DataFrame, name: str, parents: dict[str, DataFrame]) -> DataFrame:
     """The rows of a table with their ``class``.
 
-    Equal rows are counted first, so further copies cost nothing later, and only keys that repeat meet the rows again.
+    Rows are shuffled once to meet those of their key, equal ones among them, and once per parent too large to broadcast.
     """
     spec = S.BY_TYPED[name]
     columns = rows.columns
-    distinct = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
     broken = [F.col(c).isNull() for c in spec.not_null] + [condition for _, _, condition in domain_rules(name)]
-    found = distinct.withColumn("_invalid", reduce(lambda a, b: a | b, broken, F.lit(False)))
-    conflict = orphan = F.lit(False)
+    found = rows.withColumn("_invalid", reduce(lambda a, b: a | b, broken, F.lit(False)))
+    lost = F.when(F.col("_invalid"), INVALID)
     if spec.key:
-        names = [f"_key{i}" for i in range(len(spec.key))]
-        shared = (found.where(~F.col("_invalid")).groupBy(*[F.col(k).alias(n) for k, n in zip(spec.key, names)])
-                  .agg(F.count("*").alias("_sharing")).where("_sharing > 1"))
-        same = reduce(lambda a, b: a & b, [F.col(k) == F.col(n) for k, n in zip(spec.key, names)])
-        found = found.join(shared, same, "left").drop(*names)
-        conflict = F.col("_sharing").isNotNull()
+        # Invalid rows only have to meet their copies, so many without a key do not end in one task.
+        place = [*spec.key, "_apart"]
+        found = found.withColumn("_apart", F.when(F.col("_invalid"), F.xxhash64(*columns))).repartition(*place)
+        equal = Window.partitionBy(*place, *[c for c in columns if c not in spec.key]).orderBy(F.lit(0))
+        found = found.withColumn("_copy", F.row_number().over(equal))
+        sharing = F.count_if(~F.col("_invalid") & (F.col("_copy") == 1)).over(Window.partitionBy(*place))
+        found = found.withColumn("_sharing", sharing)
+        lost = F.when(F.col("_copy") > 1, REPEATED).when(F.col("_invalid"), INVALID).when(F.col("_sharing") > 1, CONFLICTING)
+    found, orphan = found.select(*columns, lost.alias("_lost")), F.lit(False)
     for i, reference in enumerate(spec.references):
         keys = parents[reference.parent].select(F.col(reference.parent_column).cast("long").alias("_parent"),
                                                 F.lit(True).alias(f"_found{i}")).distinct()
         found = found.join(keys, F.col(reference.column).cast("long") == F.col("_parent"), "left").drop("_parent")
         orphan = orphan | (F.col(reference.column).isNotNull() & F.col(f"_found{i}").isNull())
-    first = (F.when(F.col("_invalid"), INVALID).when(conflict, CONFLICTING).when(orphan, ORPHANED).otherwise(KEPT))
-    copies = F.sequence(F.lit(1).cast("long"), F.col("_copies"))
-    further = first if not spec.key else F.lit(REPEATED)
-    return (found.select(*columns, first.alias("_first"), further.alias("_further"), F.explode(copies).alias("_copy"))
-            .select(*columns, F.when(F.col("_copy") == 1, F.col("_first")).otherwise(F.col("_further")).alias("class")))
+    return found.select(*columns, F.coalesce("_lost", F.when(orphan, ORPHANED).otherwise(KEPT)).alias("class"))
 
 
 def clean_tables(tables: dict[str, DataFrame], school_ids: DataFrame, out: str) -> DataFrame:

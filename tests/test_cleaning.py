@@ -12,6 +12,7 @@ from registrar.plans import integrity as jobs
 from registrar.plans.loading import batch_lines
 from registrar.sources import Tables
 from tests.conftest import data_folder
+from tests.test_plans import plan
 
 
 def rows_of(df) -> Counter:
@@ -68,3 +69,27 @@ def test_clean_tables_stay_clean(spark, tmp_path, folder):
     schools = ingest.parse_table(batch_lines(spark, path), S.SCHOOL).rows.select("school_id")
     for r in cleaning.clean_tables(kept, schools, str(tmp_path / "again")).collect():
         assert r.n_kept == r.n_rows == first[r.table_name].n_kept
+
+
+def test_classes_of_copies_shared_keys_and_missing_parents(spark):
+    ratings = {
+        (1, 7, 3): ["kept", "repeated", "repeated"], (2, 7, 3): ["conflicting", "repeated"], (2, 7, 4): ["conflicting"],
+        # An invalid row takes no key.
+        (3, 7, None): ["invalid", "repeated"], (3, 7, 5): ["kept"], (4, 7, 40000): ["invalid"],
+        (None, 7, 1): ["invalid", "repeated"], (None, 7, 2): ["invalid"], (None, None, None): ["invalid", "repeated"],
+        (9, 7, 1): ["orphaned", "repeated"], (1, 8, 1): ["orphaned"], (9, 8, 1): ["conflicting"], (9, 8, 2): ["conflicting"]}
+    rows = spark.createDataFrame([row for row, classes in ratings.items() for _ in classes],
+                                 "user_id long, teacher_id long, rating int")
+    parents = {"users": spark.createDataFrame([(i,) for i in (1, 2, 3, 4)], "user_id long"),
+               "teacher": spark.createDataFrame([(7,), (7,), (None,)], "user_id long")}
+    expected = Counter((*row, c) for row, classes in ratings.items() for c in classes)
+    assert rows_of(cleaning._classified(rows, "teacher_ratings", parents)) == expected
+    assert rows_of(cleaning._classified(rows.limit(0), "teacher_ratings", parents)) == Counter()
+    # Staff have no key, so none is repeated.
+    staff = spark.createDataFrame([(1, "1", "Dr", "t")] * 2 + [(1, "1", "Dr", "tt")], "user_id long, phone_number string, title string, role string")
+    assert Counter(r["class"] for r in cleaning._classified(staff, "staff", {}).collect()) == Counter(kept=2, invalid=1)
+
+
+def test_copies_and_shared_keys_are_found_in_one_shuffle(spark):
+    people = Tables(spark, data_folder("sf0.001")).people
+    assert plan(cleaning._classified(people, "people", {})).count(") Exchange") == 1
