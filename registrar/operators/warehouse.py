@@ -161,9 +161,13 @@ def null_report(df: DataFrame, name: str) -> DataFrame:
 
 def warehouse_tables(tables: dict[str, DataFrame], school_rows: DataFrame,
                      capacities: DataFrame) -> dict[str, DataFrame]:
-    """All fifteen warehouse tables, in schema order."""
-    t = tables
-    classrooms = classroom_ids(t["rooms"], t["session_bookings"], t["room_signups"])
+    """All fifteen warehouse tables, in schema order.
+
+    Three of them need the classrooms, so these are found once and written: it takes a pass over all sign-ups.
+    """
+    t, spark = tables, school_rows.sparkSession
+    classrooms = materialize(classroom_ids(t["rooms"], t["session_bookings"], t["room_signups"]),
+                             run_folder(spark, "classrooms"), "ids")
     built = rows_by_row(t, classrooms) | {
         "worker": wh_worker(t["staff"]),
         "organizer": wh_organizer(t["staff"]),

@@ -13,6 +13,7 @@ from registrar.plans import consistent, warehouse
 from registrar.runtime import run_folder
 from registrar.sources import Tables
 from tests.conftest import data_folder
+from tests.test_plans import plan
 
 
 def test_causes_of_lost_lines(spark):
@@ -89,3 +90,16 @@ def test_reload_reports_what_it_wrote(spark, tmp_path, folder):
     assert report["student_grades"][1] == t.grades.count() + loaded["student_grades"]
     nulls = {(r.table_name, r.column_name) for r in spark.read.parquet(f"{out}/required_nulls").collect()}
     assert ("classroom", "capacity") in nulls
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_classrooms_are_found_once_for_all_tables(spark, folder):
+    t = Tables(spark, data_folder(folder))
+    schools = spark.createDataFrame([], "school_id int, location string, name string")
+    built = W.warehouse_tables(t.typed(), schools, t.room_capacities)
+    # Only the sign-ups themselves are read, not again for the classrooms of each table that needs them.
+    assert [name for name, rows in built.items() for _ in range(plan(rows).count("/room_signups.parquet]"))] == ["student_registration"]
+    classrooms = {r.room_id for r in W.classroom_ids(t.rooms, t.session_bookings, t.room_signups).collect()}
+    assert Counter(r.room_id for r in built["classroom"].collect()) == Counter(classrooms)
+    expected = Counter(r.room_id if r.room_id in classrooms else None for r in t.room_signups.collect())
+    assert Counter(r.classroom_id for r in built["student_registration"].collect()) == expected
